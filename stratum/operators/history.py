@@ -17,15 +17,21 @@ from stratum.operators.changelog import top_per_key
 from stratum.operators.sequence import next_in_sequence
 
 
-def build_history(changes: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
-    """One row per version: key, payload, ``valid_from``, ``valid_to`` (NULL if current)."""
+def standing_records(changes: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """Per key and commit time, the last record; each with the next commit time (``_next_ts``)."""
     standing = top_per_key(
-        changes.select(key, *payload, "__ts_ms", "__file", "__pos", "__deleted"),
-        [key, "__ts_ms"],
+        changes.select(*keys, *payload, "__ts_ms", "__file", "__pos", "__deleted"),
+        [*keys, "__ts_ms"],
         [F.col("__file").desc(), F.col("__pos").try_cast("decimal(38,0)").desc()])
-    chained = next_in_sequence(standing, key, "__ts_ms", "_next_ts")
+    return next_in_sequence(standing, list(keys), "__ts_ms", "_next_ts")
+
+
+def build_history(changes: DataFrame, key: str | Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """One row per version: key, payload, ``valid_from``, ``valid_to`` (NULL if current)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    chained = standing_records(changes, keys, payload)
     return (chained.where(F.col("__deleted") != F.lit("true"))
-            .select(key, *payload,
+            .select(*keys, *payload,
                     F.timestamp_millis("__ts_ms").alias("valid_from"),
                     F.timestamp_millis("_next_ts").alias("valid_to")))
 

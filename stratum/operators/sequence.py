@@ -15,21 +15,26 @@ range bounds come from sampling, which is not repeatable after a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.session import ensure_checkpoint_dir
 
 
-def next_in_sequence(df: DataFrame, key: str, order: str, out: str,
+def next_in_sequence(df: DataFrame, keys: str | Sequence[str], order: str, out: str,
                      num_partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = the next ``order`` value of the same ``key`` (NULL for the last).
+    """Add ``out`` = the next ``order`` value of the same key (NULL for the last).
 
-    ``(key, order)`` must be unique and non-NULL.
+    ``(keys, order)`` must be unique, ``order`` non-NULL.
     """
     spark = SparkSession.getActiveSession() or df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ensure_checkpoint_dir(spark)
+    key_cols = [keys] if isinstance(keys, str) else list(keys)
+    key = "_seq_key"
+    df = df.withColumn(key, F.struct(*key_cols))
     ranged = (df.repartitionByRange(n, F.col(key), F.col(order))
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
@@ -44,4 +49,4 @@ def next_in_sequence(df: DataFrame, key: str, order: str, out: str,
     fixed = within.join(F.broadcast(following), "_part", "left").withColumn(
         out, F.when(F.col(out).isNotNull(), F.col(out))
         .when(F.col("_next_key") == F.col(key), F.col("_next_order")))
-    return fixed.drop("_part", "_next_key", "_next_order")
+    return fixed.drop("_part", "_next_key", "_next_order", key)
