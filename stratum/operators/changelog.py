@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from stratum.functions.expressions import landing_key, local_epoch
 
-RANK_DESC: list[Column] = [
-    F.col("__ts_ms").desc(),
-    F.col("__file").desc(),
-    F.col("__pos").try_cast("decimal(38,0)").desc(),
-]
+def rank_desc() -> list[Column]:
+    """Change-record order, newest first: commit time, binlog file, numeric position."""
+    return [F.col("__ts_ms").desc(), F.col("__file").desc(),
+            F.col("__pos").try_cast("decimal(38,0)").desc()]
 
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int = 1,
@@ -37,7 +36,7 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n:
 
 def latest_records(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The winning change record per key, deletes included (with ``is_deleted``)."""
-    return (top_per_key(changes, keys, RANK_DESC)
+    return (top_per_key(changes, keys, rank_desc())
             .withColumn("is_deleted", F.col("__deleted") == F.lit("true")))
 
 

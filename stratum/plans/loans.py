@@ -90,12 +90,14 @@ def _report_measures(term: int | None, suffix: str) -> list[Column]:
     ]
 
 
-REPORT_MEASURES = [*_report_measures(None, ""), *_report_measures(3, "t"), *_report_measures(6, "s")]
+def report_measures() -> list[Column]:
+    """The report's fifteen measures: overall, 3 terms (``_t_``) and 6 terms (``_s_``)."""
+    return [*_report_measures(None, ""), *_report_measures(3, "t"), *_report_measures(6, "s")]
 
 
 def loan_report(daily: DataFrame, key: str) -> DataFrame:
     """Report rows per ``key`` plus a total row, distinct counts recomputed for the total."""
-    agg = daily.rollup(key).agg(*REPORT_MEASURES, F.grouping(key).alias("_total"))
+    agg = daily.rollup(key).agg(*report_measures(), F.grouping(key).alias("_total"))
     return agg.select(F.when(F.col("_total") == 1, F.lit(TOTAL_LABEL)).otherwise(F.col(key)).alias(key),
                       *[c for c in agg.columns if c not in (key, "_total")])
 

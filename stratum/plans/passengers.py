@@ -302,3 +302,134 @@ def days_on_which(intervals: DataFrame, time_col: str, first_day: str, last_day:
               (F.col("to_day").isNull() | (d < F.col("to_day"))) &
               (d >= first_day) & (d <= last_day))
     return intervals.where(inside).select(d.alias("dt"), "passenger_id")
+
+
+# --- reference SQL (DuckDB, raw tables as views under their names) ------------------------
+
+_RANKED_CHANGES = """
+SELECT *, row_number() OVER (PARTITION BY id ORDER BY __ts_ms DESC, __file DESC,
+       CAST(__pos AS DECIMAL(38,0)) DESC) AS rn
+FROM passenger_changes"""
+
+PASSENGER_LATEST_STATE_SQL = f"""
+SELECT id, take_order, avg_score, bonus, balance, city_id, language, register_time, login_time,
+       protocol_time, updated_at, __ts_ms
+FROM ({_RANKED_CHANGES}) r WHERE rn = 1 AND __deleted = 'false'
+"""
+
+PASSENGER_HOURLY_CLEAN_SQL = """
+SELECT id, take_order, avg_score, bonus, balance, city_id, language,
+       CASE WHEN register_time = 0 THEN 0 ELSE register_time + 3600 END AS register_time,
+       CASE WHEN login_time = 0 THEN 0 ELSE login_time + 3600 END AS login_time,
+       CASE WHEN protocol_time = 0 THEN 0 ELSE protocol_time + 3600 END AS protocol_time,
+       strftime(try_strptime(updated_at, '%Y-%m-%dT%H:%M:%SZ') + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S')
+           AS updated_time,
+       'nal' AS country_code, dt, lpad(hour, 2, '0') AS hour
+FROM (SELECT *, row_number() OVER (PARTITION BY dt, lpad(hour, 2, '0'), id ORDER BY __ts_ms DESC,
+             __file DESC, CAST(__pos AS DECIMAL(38,0)) DESC) AS rn
+      FROM passenger_changes) r
+WHERE rn = 1 AND __deleted = 'false'
+"""
+
+PASSENGER_DAILY_CHANGES_SQL = """
+WITH tagged AS (
+  SELECT *, strftime(strptime(dt || ' ' || lpad(hour, 2, '0'), '%Y-%m-%d %H') + INTERVAL 1 HOUR,
+                     '%Y-%m-%d') AS d
+  FROM passenger_changes),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY d, id ORDER BY __ts_ms DESC, __file DESC,
+            CAST(__pos AS DECIMAL(38,0)) DESC) AS rn
+  FROM tagged WHERE d BETWEEN '2024-12-20' AND '2025-01-11')
+SELECT d AS dt, id, take_order, avg_score, bonus, balance, city_id, language, register_time,
+       login_time, protocol_time, updated_at, __deleted = 'true' AS is_deleted, __ts_ms
+FROM ranked WHERE rn = 1
+"""
+
+PASSENGER_SNAPSHOT_MERGE_SQL = """
+WITH net AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY __ts_ms DESC, __file DESC,
+              CAST(__pos AS DECIMAL(38,0)) DESC) AS rn
+    FROM passenger_changes
+    WHERE dt || ' ' || lpad(hour, 2, '0') BETWEEN '2024-12-19 23' AND '2024-12-20 22') r
+  WHERE rn = 1 AND __deleted = 'false'),
+old AS (SELECT * FROM passenger_base WHERE dt = '2024-12-19')
+SELECT coalesce(n.id, o.passenger_id) AS passenger_id,
+       coalesce(n.take_order, o.take_order) AS take_order,
+       coalesce(n.avg_score, o.avg_score) AS avg_score,
+       coalesce(n.bonus, o.bonus) AS bonus, coalesce(n.balance, o.balance) AS balance,
+       coalesce(n.city_id, o.city_id) AS city_id, coalesce(n.language, o.language) AS language,
+       coalesce(CASE WHEN n.register_time = 0 THEN 0 ELSE n.register_time + 3600 END, o.register_time)
+           AS register_time,
+       coalesce(CASE WHEN n.login_time = 0 THEN 0 ELSE n.login_time + 3600 END, o.login_time) AS login_time,
+       coalesce(CASE WHEN n.protocol_time = 0 THEN 0 ELSE n.protocol_time + 3600 END, o.protocol_time)
+           AS protocol_time,
+       coalesce(n.updated_at, o.updated_at) AS updated_at,
+       'nal' AS country_code, '2024-12-20' AS dt
+FROM old o FULL OUTER JOIN net n ON o.passenger_id = n.id
+"""
+
+_CLOSE_AT = """
+WITH win AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY __ts_ms DESC, __file DESC,
+              CAST(__pos AS DECIMAL(38,0)) DESC) AS rn
+    FROM passenger_changes WHERE dt || ' ' || lpad(hour, 2, '0') <= '{cut}') r WHERE rn = 1)
+SELECT passenger_id, take_order, avg_score, bonus, balance, city_id, language, register_time,
+       login_time, protocol_time, updated_at, 'nal' AS country_code, '{day}' AS dt{extra}
+FROM passenger_base b WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.id = b.passenger_id)
+UNION ALL
+SELECT id, take_order, avg_score, bonus, balance, city_id, language,
+       CASE WHEN register_time = 0 THEN 0 ELSE register_time + 3600 END,
+       CASE WHEN login_time = 0 THEN 0 ELSE login_time + 3600 END,
+       CASE WHEN protocol_time = 0 THEN 0 ELSE protocol_time + 3600 END,
+       updated_at, 'nal', '{day}'{extra}
+FROM win WHERE __deleted = 'false'
+"""
+
+PASSENGER_DAILY_CLOSE_SQL = _CLOSE_AT.format(cut="2025-01-05 22", day="2025-01-05", extra="")
+PASSENGER_HOURLY_FULL_SQL = _CLOSE_AT.format(cut="2025-01-05 10", day="2025-01-05",
+                                             extra=", '10' AS hour")
+
+PASSENGER_DIMENSION_SQL = f"""
+WITH close AS ({PASSENGER_DAILY_CLOSE_SQL})
+SELECT c.passenger_id, c.city_id, ci.city_name, ci.country_code AS city_country,
+       CASE WHEN c.register_time <> 0 THEN strftime(make_timestamp(c.register_time * 1000000),
+            '%Y-%m-%d %H:%M:%S') END AS register_time,
+       CASE WHEN c.register_time <> 0 THEN strftime(make_timestamp(c.register_time * 1000000),
+            '%Y-%m-%d') END AS register_date,
+       CASE WHEN c.login_time <> 0 THEN strftime(make_timestamp(c.login_time * 1000000),
+            '%Y-%m-%d %H:%M:%S') END AS login_time,
+       CASE WHEN c.login_time <> 0 THEN strftime(make_timestamp(c.login_time * 1000000),
+            '%Y-%m-%d') END AS login_date,
+       c.take_order, c.avg_score, c.balance, c.language, c.country_code, c.dt
+FROM close c LEFT JOIN cities ci ON c.city_id = ci.city_id
+"""
+
+_HISTORY = """
+WITH standing AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, __ts_ms ORDER BY __file DESC,
+              CAST(__pos AS DECIMAL(38,0)) DESC) AS rn
+    FROM passenger_changes) s WHERE rn = 1),
+chained AS (
+  SELECT *, lead(__ts_ms) OVER (PARTITION BY id ORDER BY __ts_ms) AS next_ts FROM standing)
+SELECT id, take_order, avg_score, bonus, balance, city_id, language, register_time, login_time,
+       protocol_time, updated_at, epoch_ms(__ts_ms) AS valid_from, epoch_ms(next_ts) AS valid_to
+FROM chained WHERE __deleted <> 'true'
+"""
+
+PASSENGER_HISTORY_SQL = _HISTORY
+PASSENGER_HISTORY_AS_OF_SQL = f"""
+SELECT * FROM ({_HISTORY}) h
+WHERE valid_from <= TIMESTAMP '2025-01-05 12:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2025-01-05 12:00:00')
+"""
+PASSENGER_HISTORY_CURRENT_SQL = f"""
+SELECT * EXCLUDE (valid_to) FROM ({_HISTORY}) h WHERE valid_to IS NULL
+"""
+PASSENGER_HISTORY_DAY_CHANGES_SQL = f"""
+SELECT strftime(valid_from + INTERVAL 1 HOUR, '%Y-%m-%d') AS change_date, *
+FROM ({_HISTORY}) h
+WHERE valid_from >= TIMESTAMP '2024-12-19 23:00:00' AND valid_from < TIMESTAMP '2025-01-11 23:00:00'
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stratum.operators.changelog import RANK_DESC, top_per_key
+from stratum.operators.changelog import rank_desc, top_per_key
 
 VERSION_PREFIX = "version="
 
@@ -51,9 +51,9 @@ def read_state(spark: SparkSession, state_dir: str, schema: T.StructType,
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str,
                 keys: Sequence[str]) -> None:
     """Merge one micro-batch into the state and write it as version ``batch_id``."""
-    winners = top_per_key(batch, keys, RANK_DESC)
+    winners = top_per_key(batch, keys, rank_desc())
     prev = read_state(spark, state_dir, batch.schema, before=batch_id)
-    merged = winners if prev is None else top_per_key(prev.unionByName(winners), keys, RANK_DESC)
+    merged = winners if prev is None else top_per_key(prev.unionByName(winners), keys, rank_desc())
     merged.write.mode("overwrite").parquet(f"{state_dir}/{VERSION_PREFIX}{batch_id}")
 
 
