@@ -122,14 +122,14 @@ def week_start(d: str | Column) -> Column:
 def week_label(d: str | Column, end_offset: int = 5) -> Column:
     """``'Monday_Saturday'`` label of a date's week (end_offset=6 gives Sunday)."""
     ws = week_start(d)
-    return F.concat_ws("_", F.date_format(ws, "yyyy-MM-dd"),
-                       F.date_format(F.date_add(ws, end_offset), "yyyy-MM-dd"))
+    return F.concat(F.date_format(ws, "yyyy-MM-dd"), F.lit("_"),
+                    F.date_format(F.date_add(ws, end_offset), "yyyy-MM-dd"))
 
 
 def week_range_label(start: str | Column) -> Column:
     """Seven-day ``'MMdd-MMdd'`` label starting at a date."""
     s = F.to_date(col_(start))
-    return F.concat_ws("-", F.date_format(s, "MMdd"), F.date_format(F.date_add(s, 6), "MMdd"))
+    return F.concat(F.date_format(s, "MMdd"), F.lit("-"), F.date_format(F.date_add(s, 6), "MMdd"))
 
 
 def format_half_up(x: str | Column, places: int = 0) -> Column:

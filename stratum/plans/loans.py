@@ -218,3 +218,121 @@ def loan_calendar_fill_job(spark: SparkSession, root: str, first_day: str = "202
     return spine.join(daily, "day", "left").select(
         "day", F.coalesce("applicants", F.lit(0)).cast("long").alias("applicants"),
         F.coalesce("disbursed", F.lit(0)).cast("long").alias("disbursed"))
+
+
+# --- reference SQL (DuckDB, raw tables as views under their names) ------------------------
+
+_USD = "CAST(loan_amount AS DECIMAL(38,6)) / 100 * 0.2712 / 100"
+_WEEK_LABEL = ("strftime(date_trunc('week', CAST({d} AS DATE)), '%Y-%m-%d') || '_' || "
+               "strftime(date_trunc('week', CAST({d} AS DATE)) + INTERVAL 5 DAY, '%Y-%m-%d')")
+
+LOAN_DAILY_SQL = f"""
+SELECT terms, customer_id, date_of_entry AS date_entry, substr(date_of_entry, 1, 7) AS month_entry,
+       {_WEEK_LABEL.format(d="date_of_entry")} AS week_entry,
+       count(DISTINCT CASE WHEN order_status = 81 THEN customer_id END) AS loan_count,
+       sum(CASE WHEN order_status = 81 AND loan_amount IS NOT NULL THEN {_USD} ELSE 0 END)::DOUBLE
+           AS loan_amount_usd,
+       'nal' AS country_code, '2025-01-11' AS dt
+FROM loan_orders WHERE dt = '2025-01-11'
+GROUP BY terms, customer_id, date_of_entry
+"""
+
+
+def _report_sql(key: str, where: str) -> str:
+    def block(cond: str, n: str, c: str, r: str, u: str, a: str) -> str:
+        return f"""
+       count(DISTINCT CASE WHEN {cond} THEN customer_id END) AS {n},
+       sum(CASE WHEN {cond} THEN loan_count END) AS {c},
+       CAST(round(sum(CASE WHEN {cond} THEN loan_count END)
+            / nullif(count(DISTINCT CASE WHEN {cond} THEN customer_id END), 0) * 100, 2) AS VARCHAR) || '%'
+           AS {r},
+       round(sum(CASE WHEN {cond} THEN loan_amount_usd END), 2) AS {u},
+       round(sum(CASE WHEN {cond} THEN loan_amount_usd END)
+             / nullif(sum(CASE WHEN {cond} THEN loan_count END), 0), 2) AS {a}"""
+    return f"""
+WITH daily AS ({LOAN_DAILY_SQL})
+SELECT CASE WHEN grouping({key}) = 1 THEN '合计' ELSE {key} END AS {key},
+       {block("TRUE", "in_entries", "loan_count", "business_rate", "loan_amount_usd", "average_usd")},
+       {block("terms = 3", "in_t_entries", "loan_t_count", "business_t_rate", "loan_amount_t_usd",
+              "average_t_usd")},
+       {block("terms = 6", "in_s_entries", "loan_s_count", "business_s_rate", "loan_amount_s_usd",
+              "average_s_usd")}
+FROM daily WHERE {where}
+GROUP BY ROLLUP ({key})
+HAVING count(*) > 0
+"""
+
+
+LOAN_MONTH_TO_DATE_REPORT_SQL = _report_sql("date_entry", "date_entry BETWEEN '2025-01-01' AND '2025-01-10'")
+LOAN_MONTHLY_REPORT_SQL = _report_sql("month_entry", "date_entry IS NOT NULL")
+
+LOAN_WEEKLY_FUNNEL_SQL = f"""
+WITH s AS (
+  SELECT *, strftime(date_trunc('week', CAST(date_of_entry AS DATE)), '%Y-%m-%d') AS week_start
+  FROM loan_orders
+  WHERE dt = '2025-01-11'
+    AND date_trunc('week', CAST(date_of_entry AS DATE)) BETWEEN DATE '2024-12-16' AND DATE '2025-01-06')
+SELECT CASE WHEN grouping(terms) = 1 THEN -10000 ELSE terms END AS terms, week_start,
+       strftime(CAST(min(date_of_entry) AS DATE), '%m%d') || '-' ||
+       strftime(CAST(min(date_of_entry) AS DATE) + INTERVAL 6 DAY, '%m%d') AS dateweek_of_entry,
+       count(DISTINCT customer_id) AS entry_cnt,
+       count(DISTINCT CASE WHEN order_status = 81 THEN customer_id END) AS loan_cnt,
+       coalesce(sum(CASE WHEN order_status = 81 THEN coalesce({_USD}, 0) ELSE 0 END), 0)::DOUBLE
+           AS loan_amount_usd,
+       count(DISTINCT CASE WHEN order_status NOT IN (10, 12, 13, 99) THEN customer_id END) AS pre_amount,
+       count(DISTINCT CASE WHEN order_status NOT IN (10, 11, 12, 13, 30, 32, 99) THEN customer_id END)
+           AS review_amount,
+       'nal' AS country_code, '2025-01-11' AS dt
+FROM s GROUP BY GROUPING SETS ((week_start), (terms, week_start))
+"""
+
+LOAN_WEEKLY_WIDE_REPORT_SQL = f"""
+WITH f AS ({LOAN_WEEKLY_FUNNEL_SQL}),
+a AS (SELECT * FROM f WHERE terms = -10000), t AS (SELECT * FROM f WHERE terms = 3),
+s AS (SELECT * FROM f WHERE terms = 6),
+w AS (SELECT DISTINCT week_start FROM f)
+SELECT w.week_start,
+       a.entry_cnt AS entry_cnt_all, a.loan_cnt AS loan_cnt_all,
+       format('{{:,}}', CAST(round(CAST(a.loan_amount_usd AS DECIMAL(38,6)), 0) AS BIGINT))
+           AS loan_amount_usd_all,
+       t.entry_cnt AS entry_cnt_3, t.loan_cnt AS loan_cnt_3,
+       format('{{:,}}', CAST(round(CAST(t.loan_amount_usd AS DECIMAL(38,6)), 0) AS BIGINT)) AS loan_amount_usd_3,
+       s.entry_cnt AS entry_cnt_6, s.loan_cnt AS loan_cnt_6,
+       format('{{:,}}', CAST(round(CAST(s.loan_amount_usd AS DECIMAL(38,6)), 0) AS BIGINT)) AS loan_amount_usd_6
+FROM w LEFT JOIN a USING (week_start) LEFT JOIN t USING (week_start) LEFT JOIN s USING (week_start)
+"""
+
+LOAN_MULTIGRAIN_SQL = f"""
+WITH k AS (
+  SELECT *, {_WEEK_LABEL.format(d="date_of_entry")} AS week_of_entry,
+         substr(date_of_entry, 1, 7) AS month_of_entry
+  FROM loan_orders WHERE dt = '2025-01-11')
+SELECT CASE WHEN grouping(date_of_entry) = 0 THEN 'day' WHEN grouping(week_of_entry) = 0 THEN 'week'
+            ELSE 'month' END AS grain,
+       terms, date_of_entry, week_of_entry, month_of_entry,
+       count(DISTINCT customer_id) AS applicants,
+       count(DISTINCT CASE WHEN order_status = 81 THEN customer_id END) AS loans,
+       round(sum(CASE WHEN order_status = 81 AND loan_amount IS NOT NULL THEN {_USD} ELSE 0 END), 2)::DOUBLE
+           AS loan_amount_usd,
+       'nal' AS country_code, '2025-01-11' AS dt
+FROM k
+GROUP BY GROUPING SETS ((date_of_entry), (date_of_entry, terms), (week_of_entry), (week_of_entry, terms),
+                        (month_of_entry), (month_of_entry, terms))
+"""
+
+LOAN_DUPLICATE_DISBURSALS_SQL = """
+SELECT customer_id, count(*) AS disbursed_orders, min(date_of_entry) AS first_entry,
+       max(date_of_entry) AS last_entry
+FROM loan_orders WHERE dt = '2025-01-11' AND order_status = 81
+GROUP BY customer_id HAVING count(*) >= 2
+"""
+
+LOAN_CALENDAR_FILL_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day
+              FROM generate_series(DATE '2023-10-01', DATE '2025-01-11', INTERVAL 1 DAY) g(d)),
+c AS (SELECT CAST(date_of_entry AS DATE) AS day, count(DISTINCT customer_id) AS applicants,
+             count(DISTINCT CASE WHEN order_status = 81 THEN customer_id END) AS disbursed
+      FROM loan_orders WHERE dt = '2025-01-11' AND date_of_entry IS NOT NULL GROUP BY 1)
+SELECT days.day, coalesce(applicants, 0) AS applicants, coalesce(disbursed, 0) AS disbursed
+FROM days LEFT JOIN c USING (day)
+"""

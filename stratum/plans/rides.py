@@ -336,3 +336,180 @@ def ride_orders_partition_load_job(spark: SparkSession, root: str,
         load_ride_day(spark, orders.where(F.col("dt") == day), path)
     load_ride_day(spark, orders.where(F.col("dt") == reload_day), path)
     return read_partitioned(spark, path, SCHEMAS["ride_orders"]).select(*RIDE_COLS)
+
+
+# --- reference SQL (DuckDB, raw tables as views under their names) ------------------------
+
+def _cube_sql(day: str) -> str:
+    dim = P.PASSENGER_DIMENSION_SQL.replace("2025-01-05", day)
+    return f"""
+WITH o AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY update_time DESC) AS rn
+                 FROM ride_orders
+                 WHERE dt = '{day}' AND city_id <> 999001 AND driver_id <> 1) x WHERE rn = 1),
+fd AS (SELECT passenger_id, min(create_date) AS fdd FROM ride_orders WHERE status IN (4, 5) GROUP BY 1),
+dim AS ({dim}),
+f AS (
+  SELECT o.*, o.status IN (4, 5) AS done, (fd.fdd IS NULL OR fd.fdd >= '{day}') AS first,
+         o.passenger_id IN (SELECT passenger_id FROM dim WHERE register_date = '{day}') AS new
+  FROM o LEFT JOIN fd USING (passenger_id) WHERE o.country_code IS NOT NULL),
+c AS (
+  SELECT country_code,
+         CASE WHEN grouping(city_id) = 1 THEN -10000 ELSE city_id END AS city_id,
+         CASE WHEN grouping(product_id) = 1 THEN -10000 ELSE product_id END AS product_id,
+         CASE WHEN grouping(driver_serv_type) = 1 THEN -10000 ELSE driver_serv_type END AS driver_serv_type,
+         count(DISTINCT passenger_id) AS ord_users,
+         count(DISTINCT CASE WHEN done THEN passenger_id END) AS finished_users,
+         count(DISTINCT CASE WHEN done AND first THEN passenger_id END) AS first_finished_users,
+         count(DISTINCT CASE WHEN done AND NOT first THEN passenger_id END) AS old_finished_users,
+         count(CASE WHEN new THEN 1 END) AS new_user_ord_cnt,
+         count(CASE WHEN new AND done THEN 1 END) AS new_user_finished_cnt,
+         coalesce(sum(CASE WHEN new AND done THEN price END), 0) AS new_user_gmv,
+         count(DISTINCT CASE WHEN pay_status = 1 THEN passenger_id END) AS paid_users,
+         count(DISTINCT CASE WHEN pay_status = 1 AND pay_mode IN (2, 3) THEN passenger_id END)
+             AS online_paid_users
+  FROM f
+  GROUP BY GROUPING SETS ((country_code), (country_code, city_id), (country_code, product_id),
+                          (country_code, driver_serv_type), (country_code, city_id, product_id),
+                          (country_code, city_id, driver_serv_type),
+                          (country_code, product_id, driver_serv_type),
+                          (country_code, city_id, product_id, driver_serv_type))),
+u AS (
+  SELECT 'nal' AS country_code, -10000 AS city_id, -10000 AS product_id, -10000 AS driver_serv_type,
+         count(CASE WHEN register_date = '{day}' THEN 1 END) AS new_users,
+         count(CASE WHEN login_date = '{day}' THEN 1 END) AS act_users
+  FROM dim)
+SELECT '{day}' AS dt, coalesce(c.country_code, u.country_code) AS country_code,
+       coalesce(c.city_id, u.city_id) AS city_id, coalesce(c.product_id, u.product_id) AS product_id,
+       coalesce(c.driver_serv_type, u.driver_serv_type) AS driver_serv_type,
+       coalesce(u.new_users, 0) AS new_users, coalesce(u.act_users, 0) AS act_users,
+       coalesce(ord_users, 0) AS ord_users, coalesce(finished_users, 0) AS finished_users,
+       coalesce(first_finished_users, 0) AS first_finished_users,
+       coalesce(old_finished_users, 0) AS old_finished_users,
+       coalesce(new_user_ord_cnt, 0) AS new_user_ord_cnt,
+       coalesce(new_user_finished_cnt, 0) AS new_user_finished_cnt,
+       coalesce(new_user_gmv, 0) AS new_user_gmv, coalesce(paid_users, 0) AS paid_users,
+       coalesce(online_paid_users, 0) AS online_paid_users, 0 AS fraud_user_cnt
+FROM c FULL OUTER JOIN u ON c.country_code = u.country_code AND c.city_id = u.city_id
+     AND c.product_id = u.product_id AND c.driver_serv_type = u.driver_serv_type
+"""
+
+
+PASSENGER_CUBE_SQL = _cube_sql(P.RUN_DAY)
+
+PASSENGER_FIRST_FINISH_SQL = """
+WITH done AS (SELECT * FROM ride_orders WHERE status IN (4, 5)),
+firsts AS (
+  SELECT passenger_id, create_time, order_id,
+         row_number() OVER (PARTITION BY passenger_id ORDER BY create_time, order_id) AS rn
+  FROM done)
+SELECT f.passenger_id, f.create_time AS first_finish_time, substr(f.create_time, 1, 10) AS first_finish_date,
+       f.order_id AS first_finish_order_id, n.finished_orders
+FROM firsts f JOIN (SELECT passenger_id, count(DISTINCT order_id) AS finished_orders FROM done GROUP BY 1) n
+  USING (passenger_id)
+WHERE f.rn = 1
+"""
+
+USER_ACTIVITY_SQL = """
+WITH days AS (SELECT strftime(d, '%Y-%m-%d') AS dt
+              FROM generate_series(DATE '2024-12-20', DATE '2025-01-11', INTERVAL 1 DAY) g(d)),
+win AS (
+  SELECT * FROM (
+    SELECT days.dt AS run_day, c.*,
+           row_number() OVER (PARTITION BY days.dt, c.id ORDER BY c.__ts_ms DESC, c.__file DESC,
+                              CAST(c.__pos AS DECIMAL(38,0)) DESC) AS rn
+    FROM days JOIN passenger_changes c ON c.dt || ' ' || lpad(c.hour, 2, '0') <= days.dt || ' 22') r
+  WHERE rn = 1),
+state AS (
+  SELECT days.dt AS run_day, b.register_time, b.login_time
+  FROM days CROSS JOIN passenger_base b
+  WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.run_day = days.dt AND w.id = b.passenger_id)
+  UNION ALL
+  SELECT run_day, CASE WHEN register_time = 0 THEN 0 ELSE register_time + 3600 END,
+         CASE WHEN login_time = 0 THEN 0 ELSE login_time + 3600 END
+  FROM win WHERE __deleted = 'false')
+SELECT days.dt, 'nal' AS country_code,
+       count(CASE WHEN s.register_time <> 0 AND strftime(make_timestamp(s.register_time * 1000000),
+                  '%Y-%m-%d') = days.dt THEN 1 END) AS new_users,
+       count(CASE WHEN s.login_time <> 0 AND strftime(make_timestamp(s.login_time * 1000000),
+                  '%Y-%m-%d') = days.dt THEN 1 END) AS act_users
+FROM days LEFT JOIN state s ON s.run_day = days.dt
+GROUP BY days.dt
+"""
+
+ONLINE_REVENUE_SQL = """
+SELECT dt, country_code, city_id, product_id,
+       sum(CASE WHEN is_finished_pay = 1 AND is_succ_pay = 1 AND pay_mode NOT IN (0, 1) AND status = 5
+                     AND product_id IN (1, 2, 3, 4)
+                THEN coalesce(price, 0) + coalesce(tip, 0) + coalesce(surcharge, 0)
+                     + coalesce(pax_insurance_price, 0)
+                ELSE 0 END)::DOUBLE AS online_pay_amount
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id, dt ORDER BY update_time DESC) AS rn
+      FROM ride_orders
+      WHERE city_id IS NOT NULL AND city_id NOT IN (999001, 99901) AND product_id <> 99) x
+WHERE rn = 1
+GROUP BY dt, country_code, city_id, product_id
+"""
+
+PLATFORM_TAKE_SQL = """
+SELECT dt, product_id, sum(amount + coupon_amount - driver_price) AS take_amount
+FROM (SELECT DISTINCT o.dt, o.product_id, o.order_id, o.price, o.driver_price, p.amount, p.coupon_amount
+      FROM ride_orders o JOIN ride_payments p ON o.order_id = p.id) t
+GROUP BY dt, product_id
+"""
+
+DRIVER_REWARD_DAILY_SQL = """
+WITH drivers AS (
+  SELECT DISTINCT dt, driver_id FROM ride_orders
+  WHERE dt BETWEEN '2024-12-20' AND '2025-01-11' AND driver_id IS NOT NULL),
+r AS (
+  SELECT dt, driver_id, sum(amount) AS reward_amount FROM driver_rewards
+  WHERE strftime(make_timestamp((create_time + 3600) * 1000000), '%Y-%m-%d') = dt
+  GROUP BY dt, driver_id)
+SELECT d.dt, d.driver_id, CAST(r.reward_amount AS DECIMAL(28,2)) AS reward_amount
+FROM drivers d LEFT JOIN r USING (dt, driver_id)
+"""
+
+RIDE_ORDER_WIDE_SQL = """
+SELECT o.*, c.n AS driver_click_times, p.n AS pay_count, p.amt AS paid_amount,
+       b.register_time AS passenger_register_time
+FROM ride_orders o
+LEFT JOIN (SELECT order_id, dt, count(*) AS n FROM order_clicks GROUP BY 1, 2) c USING (order_id, dt)
+LEFT JOIN (SELECT id, count(*) AS n, sum(amount) AS amt FROM ride_payments GROUP BY 1) p ON p.id = o.order_id
+LEFT JOIN passenger_base b ON b.passenger_id = o.passenger_id
+"""
+
+RIDE_ORDERS_CURRENT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY update_time DESC) AS rn
+  FROM ride_orders WHERE dt <= '2025-01-05') x
+WHERE rn = 1
+"""
+
+RIDE_FINANCE_DAILY_SQL = f"""
+WITH rev AS (SELECT dt, product_id, sum(online_pay_amount) AS online_pay_amount
+             FROM ({ONLINE_REVENUE_SQL}) r GROUP BY 1, 2),
+take AS ({PLATFORM_TAKE_SQL}),
+fin AS (SELECT dt, product_id, count(DISTINCT order_id) AS finished_orders FROM ride_orders
+        WHERE status = 5 GROUP BY 1, 2),
+keys AS (SELECT dt, product_id FROM rev UNION SELECT dt, product_id FROM take
+         UNION SELECT dt, product_id FROM fin)
+SELECT k.dt, k.product_id, rev.online_pay_amount, take.take_amount, fin.finished_orders
+FROM keys k
+LEFT JOIN rev ON rev.dt = k.dt AND rev.product_id IS NOT DISTINCT FROM k.product_id
+LEFT JOIN take ON take.dt = k.dt AND take.product_id IS NOT DISTINCT FROM k.product_id
+LEFT JOIN fin ON fin.dt = k.dt AND fin.product_id IS NOT DISTINCT FROM k.product_id
+"""
+
+ORDER_LOCAL_TIMES_SQL = """
+WITH o AS (SELECT DISTINCT order_id, update_time, city_id, create_time FROM ride_orders),
+c AS (SELECT city_id, country_code, time_zone FROM cities WHERE time_zone IS NOT NULL)
+SELECT o.order_id, o.update_time, o.city_id, c.country_code AS city_country, c.time_zone,
+       strftime(timezone(c.time_zone, timezone('UTC', strptime(o.create_time, '%Y-%m-%d %H:%M:%S')
+                - INTERVAL 1 HOUR)), '%Y-%m-%d %H:%M:%S') AS local_create_time,
+       substr(strftime(timezone(c.time_zone, timezone('UTC', strptime(o.create_time, '%Y-%m-%d %H:%M:%S')
+                - INTERVAL 1 HOUR)), '%Y-%m-%d %H:%M:%S'), 1, 10) AS local_create_date
+FROM o LEFT JOIN c ON o.city_id = c.city_id
+"""
+
+RIDE_ORDERS_PARTITION_LOAD_SQL = "SELECT * FROM ride_orders"

@@ -243,3 +243,112 @@ def risk_summary(rep: DataFrame, as_of: str = AS_OF) -> DataFrame:
 
 def risk_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return risk_summary(_repayments(spark, root))
+
+
+# --- reference SQL (DuckDB, raw tables as views under their names) ------------------------
+
+_STATUS = """
+SELECT *, (real_repayment_time IS NULL OR real_repayment_time > DATE '2025-01-11') AS unpaid,
+       DATE '2025-01-11' - repayment_time AS age
+FROM repayments"""
+
+REPAYMENT_SCHEDULE_SQL = """
+SELECT order_id, CAST(p.period AS INTEGER) AS period, customer_id, terms,
+       CAST(CAST(date_of_entry AS DATE) + to_months(CAST(p.period AS INTEGER)) AS DATE) AS due_date
+FROM loan_orders, LATERAL (SELECT unnest(range(1, CAST(terms AS BIGINT) + 1)) AS period) p
+WHERE order_status = 81 AND date_of_entry IS NOT NULL
+"""
+
+REPAYMENT_PLAN_RECONCILE_SQL = f"""
+WITH e AS ({REPAYMENT_SCHEDULE_SQL}),
+a AS (SELECT DISTINCT order_id, current_period AS period, repayment_time FROM repayments),
+j AS (SELECT coalesce(e.order_id, a.order_id) AS order_id, e.period AS ep, a.period AS ap,
+             e.due_date, a.repayment_time
+      FROM e FULL OUTER JOIN a ON e.order_id = a.order_id AND e.period = a.period)
+SELECT order_id, count(ep) AS expected_periods, count(ap) AS actual_periods,
+       count(CASE WHEN ap IS NULL THEN 1 END) AS missing_periods,
+       count(CASE WHEN ep IS NULL THEN 1 END) AS extra_periods,
+       count(CASE WHEN ep IS NOT NULL AND ap IS NOT NULL AND due_date IS DISTINCT FROM repayment_time
+             THEN 1 END) AS due_date_mismatches
+FROM j GROUP BY order_id
+HAVING count(CASE WHEN ap IS NULL THEN 1 END) + count(CASE WHEN ep IS NULL THEN 1 END)
+       + count(CASE WHEN ep IS NOT NULL AND ap IS NOT NULL AND due_date IS DISTINCT FROM repayment_time
+               THEN 1 END) > 0
+"""
+
+_PORTFOLIO = """
+       CAST(coalesce(sum(CASE WHEN unpaid THEN due_capital_amount END), 0) AS DECIMAL(28,2))
+           AS outstanding_amount,
+       CAST(coalesce(sum(CASE WHEN unpaid AND age > 0 THEN due_capital_amount END), 0) AS DECIMAL(28,2))
+           AS overdue_amount,
+       count(DISTINCT CASE WHEN unpaid THEN order_id END) AS unsettled_loans,
+       count(DISTINCT CASE WHEN unpaid AND age > 0 THEN order_id END) AS overdue_loans,
+       count(DISTINCT CASE WHEN unpaid AND age > 0 THEN order_id END)
+           / nullif(count(DISTINCT CASE WHEN unpaid THEN order_id END), 0) AS loan_overdue_rate,
+       CAST(coalesce(sum(CASE WHEN unpaid AND age > 0 THEN due_capital_amount END), 0) AS DOUBLE)
+           / nullif(CAST(coalesce(sum(CASE WHEN unpaid THEN due_capital_amount END), 0) AS DOUBLE), 0)
+           AS amount_overdue_rate"""
+
+PORTFOLIO_RISK_SQL = f"""
+SELECT DATE '2025-01-11' AS as_of, {_PORTFOLIO} FROM ({_STATUS}) s
+"""
+
+LOAN_COHORT_RISK_SQL = f"""
+WITH c AS (SELECT order_id, strftime(min(repayment_time) - INTERVAL 1 MONTH, '%Y-%m') AS cohort
+           FROM repayments GROUP BY 1)
+SELECT cohort, count(DISTINCT order_id) AS loans, {_PORTFOLIO}
+FROM ({_STATUS}) s JOIN c USING (order_id) GROUP BY cohort
+"""
+
+CPD_RATES_SQL = f"""
+WITH per AS (SELECT order_id, max(CASE WHEN unpaid THEN age END) AS mo, max(age) AS ma
+             FROM ({_STATUS}) s GROUP BY 1),
+x AS (SELECT unnest([0, 1, 3, 7, 15, 30]) AS x),
+c AS (SELECT x, count(CASE WHEN mo >= greatest(x, 1) THEN 1 END) AS overdue_contracts,
+             count(CASE WHEN ma >= greatest(x, 1) THEN 1 END) AS due_contracts
+      FROM x CROSS JOIN per GROUP BY x)
+SELECT CAST(x AS INTEGER) AS x, overdue_contracts, due_contracts,
+       overdue_contracts / nullif(due_contracts, 0) AS cpd_rate,
+       coalesce(CAST(round(overdue_contracts / nullif(due_contracts, 0) * 100, 2) AS VARCHAR) || '%', '')
+           AS cpd_text
+FROM c
+"""
+
+OVERDUE_AMOUNT_RATE_SQL = f"""
+WITH a AS (
+  SELECT CAST(coalesce(sum(CASE WHEN unpaid AND age > 0 THEN due_capital_amount END), 0) AS DECIMAL(28,2)) AS op,
+         CAST(sum(CASE WHEN age > 0 THEN due_capital_amount END) AS DECIMAL(28,2)) AS dp
+  FROM ({_STATUS}) s)
+SELECT DATE '2025-01-11' AS as_of, op AS overdue_principal, dp AS due_principal,
+       CAST(op AS DOUBLE) / nullif(CAST(dp AS DOUBLE), 0) AS rate,
+       CAST(round(CAST(op AS DOUBLE) / nullif(CAST(dp AS DOUBLE), 0) * 100, 2) AS VARCHAR) || '%' AS rate_text
+FROM a
+"""
+
+FIRST_PAYMENT_OVERDUE_SQL = """
+WITH f AS (
+  SELECT order_id,
+         max(CASE WHEN real_repayment_time IS NOT NULL AND real_repayment_time <= DATE '2025-01-11'
+                  THEN real_repayment_time - repayment_time ELSE DATE '2025-01-11' - repayment_time END)
+             AS late,
+         max(DATE '2025-01-11' - repayment_time) AS age
+  FROM repayments WHERE current_period = 1 GROUP BY 1),
+x AS (SELECT unnest([0, 1, 3, 7, 15, 30]) AS x)
+SELECT CAST(x AS INTEGER) AS x, count(CASE WHEN late >= greatest(x, 1) THEN 1 END) AS fpd_loans,
+       count(CASE WHEN age >= greatest(x, 1) THEN 1 END) AS due_loans,
+       count(CASE WHEN late >= greatest(x, 1) THEN 1 END)
+           / nullif(count(CASE WHEN age >= greatest(x, 1) THEN 1 END), 0) AS fpd_rate
+FROM x CROSS JOIN f GROUP BY x
+"""
+
+RISK_SUMMARY_SQL = f"""
+WITH p AS ({PORTFOLIO_RISK_SQL}), c AS ({CPD_RATES_SQL}), t AS ({OVERDUE_AMOUNT_RATE_SQL}),
+f AS ({FIRST_PAYMENT_OVERDUE_SQL})
+SELECT p.as_of, p.outstanding_amount, p.overdue_amount,
+       coalesce(CAST(round(p.loan_overdue_rate * 100, 2) AS VARCHAR) || '%', '') AS loan_overdue_text,
+       coalesce(CAST(round(p.amount_overdue_rate * 100, 2) AS VARCHAR) || '%', '') AS amount_overdue_text,
+       (SELECT cpd_text FROM c WHERE x = 0) AS cpd0_text, (SELECT cpd_text FROM c WHERE x = 3) AS cpd3_text,
+       (SELECT cpd_text FROM c WHERE x = 30) AS cpd30_text, coalesce(t.rate_text, '') AS t1_text,
+       coalesce((SELECT CAST(round(fpd_rate * 100, 2) AS VARCHAR) || '%' FROM f WHERE x = 1), '') AS fpd1_text
+FROM p, t
+"""
