@@ -256,3 +256,86 @@ def partition_audit_job(spark: SparkSession, root: str) -> DataFrame:
     tables = {n: read_table(spark, root, n).select("dt", "hour")
               for n in ("passenger_changes", "payment_changes", "client_log")}
     return partition_audit(spark, tables, "2024-12-20", L.EXTRACT_DAY)
+
+
+# --- reference SQL (DuckDB, raw tables as views under their names) ------------------------
+
+def _gate_sql(table: str, keys: list[str]) -> str:
+    cols = ", ".join(keys)
+    any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+    none_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return f"""
+SELECT '{table}' AS table_name, '{",".join(keys)}' AS key_columns, count(*) AS row_count,
+       count(CASE WHEN {any_null} THEN 1 END) AS null_key_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table} WHERE {none_null}) d) AS distinct_keys,
+       count(*) - count(CASE WHEN {any_null} THEN 1 END)
+         - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table} WHERE {none_null}) d) AS duplicate_rows,
+       count(*) - count(CASE WHEN {any_null} THEN 1 END)
+         - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table} WHERE {none_null}) d) = 0
+         AND count(CASE WHEN {any_null} THEN 1 END) = 0 AS passed
+FROM {table}"""
+
+
+KEY_UNIQUENESS_GATE_SQL = "\nUNION ALL\n".join(_gate_sql(t, k) for t, k in KEY_GATES)
+
+PARTITION_AUDIT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, coalesce(s.dt, c.dt) AS dt, coalesce(s.hour, c.hour) AS hour,
+       coalesce(c.n, 0) AS row_count,
+       CASE WHEN s.dt IS NULL THEN 'unexpected' WHEN c.n IS NULL THEN 'missing' ELSE 'ok' END AS status
+FROM (SELECT strftime(h, '%Y-%m-%d') AS dt, strftime(h, '%H') AS hour
+      FROM generate_series(TIMESTAMP '2024-12-20 00:00:00', TIMESTAMP '2025-01-11 23:00:00',
+                           INTERVAL 1 HOUR) g(h)) s
+FULL OUTER JOIN (SELECT dt, hour, count(*) AS n FROM {t} GROUP BY 1, 2) c
+  ON s.dt = c.dt AND s.hour = c.hour""" for t in ("passenger_changes", "payment_changes", "client_log"))
+
+CHANGELOG_LANDING_INGEST_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS source, dt, hour, count(*) AS rows_read,
+       count(CASE WHEN NOT bad THEN 1 END) AS rows_accepted, count(CASE WHEN bad THEN 1 END) AS rows_quarantined
+FROM (SELECT dt, hour,
+             (__ts_ms IS NULL OR NOT coalesce(regexp_full_match(__pos, '[0-9]+'), FALSE)
+              OR NOT coalesce(__deleted IN ('true', 'false'), FALSE)
+              OR NOT coalesce(regexp_full_match(dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                              AND try_strptime(dt, '%Y-%m-%d') IS NOT NULL, FALSE)
+              OR NOT coalesce(regexp_full_match(hour, '([01][0-9]|2[0-3])'), FALSE)) AS bad
+      FROM {t}) x
+GROUP BY dt, hour""" for t in ("passenger_changes", "payment_changes"))
+
+LOAN_EXTRACT_INGEST_SQL = "SELECT * FROM loan_orders WHERE dt = '2025-01-11'"
+
+TABLE_PROMOTE_SQL = "SELECT * EXCLUDE (dt), 'nal' AS country_code, '2025-01-11' AS dt FROM loan_orders"
+
+LOAN_ORDERS_INCREMENT_SQL = """
+SELECT * FROM (
+  SELECT DISTINCT d AS dt, order_id, customer_id, user_id, terms, order_status, loan_amount, down_payment,
+         product_name, date_of_entry, create_time, update_time
+  FROM (SELECT *, strftime(strptime(create_time, '%Y-%m-%d %H:%M:%S') + INTERVAL 1 HOUR, '%Y-%m-%d') AS d
+        FROM loan_orders
+        UNION ALL
+        SELECT *, strftime(strptime(update_time, '%Y-%m-%d %H:%M:%S') + INTERVAL 1 HOUR, '%Y-%m-%d')
+        FROM loan_orders) x) y
+WHERE dt BETWEEN '2024-12-20' AND '2025-01-11'
+"""
+
+LOAN_RESTATE_PARTITIONS_SQL = """
+SELECT * EXCLUDE (dt),
+       coalesce(date_of_entry, strftime(strptime(create_time, '%Y-%m-%d %H:%M:%S') + INTERVAL 1 HOUR,
+                '%Y-%m-%d')) AS dt
+FROM loan_orders WHERE dt = '2025-01-11'
+"""
+
+
+def _evolution_sql() -> str:
+    daily = L.LOAN_DAILY_SQL
+    return f"""
+SELECT '2025-01-10' AS dt, terms, customer_id, date_entry, month_entry, week_entry, loan_count,
+       CAST(CAST(trunc(loan_amount_usd) AS BIGINT) AS DOUBLE) AS loan_amount_usd, NULL::VARCHAR AS remark,
+       country_code
+FROM ({daily}) a
+UNION ALL
+SELECT '2025-01-11', terms, customer_id, date_entry, month_entry, week_entry, loan_count, loan_amount_usd,
+       NULL::VARCHAR, country_code
+FROM ({daily}) b
+"""
+
+
+LOAN_DAILY_SCHEMA_EVOLUTION_SQL = _evolution_sql()

@@ -259,3 +259,116 @@ def topup_extract_diff(extract: DataFrame, rebuilt: DataFrame, first_day: str =
 
 def topup_extract_diff_job(spark: SparkSession, root: str) -> DataFrame:
     return topup_extract_diff(_extract(spark, root), topup_extract_rebuild(_changes(spark, root)))
+
+
+# --- reference SQL (DuckDB, raw tables as views under their names) ------------------------
+
+_DAYS = """days AS (SELECT strftime(d, '%Y-%m-%d') AS D
+              FROM generate_series(DATE '2024-12-20', DATE '2025-01-11', INTERVAL 1 DAY) g(d))"""
+_HOURS = """hours AS (SELECT h AS L FROM generate_series(TIMESTAMP '2024-12-20 00:00:00',
+               TIMESTAMP '2025-01-11 23:00:00', INTERVAL 1 HOUR) g(h))"""
+_RANK = "ORDER BY __ts_ms DESC, __file DESC, CAST(__pos AS DECIMAL(38,0)) DESC"
+
+PAYMENT_LATEST_STATE_SQL = f"""
+SELECT id, __table, order_no, user_id, order_status, actual_pay_amount, create_time, update_time, __ts_ms
+FROM (SELECT *, row_number() OVER (PARTITION BY id, __table {_RANK}) AS rn FROM payment_changes) r
+WHERE rn = 1 AND __deleted = 'false'
+"""
+
+_DAILY_LIVE = f"""
+{_DAYS},
+w AS (SELECT days.D, c.* FROM days JOIN payment_changes c
+      ON c.dt || ' ' || lpad(c.hour, 2, '0')
+         BETWEEN strftime(CAST(days.D AS DATE) - INTERVAL 1 DAY, '%Y-%m-%d') || ' 23' AND days.D || ' 23'),
+r AS (SELECT *, row_number() OVER (PARTITION BY D, id, __table {_RANK}) AS rn FROM w),
+live AS (SELECT *, order_status = 'SUCCESS' AS ok,
+                strftime(epoch_ms(TRY_CAST(create_time AS BIGINT)) + INTERVAL 1 HOUR, '%Y-%m-%d') = D AS today
+         FROM r WHERE rn = 1 AND __deleted = 'false')"""
+
+TOPUP_DAILY_SUCCESS_CHANGELOG_SQL = f"""
+WITH {_DAILY_LIVE}
+SELECT days.D AS dt, count(CASE WHEN ok AND today THEN 1 END) AS success_count,
+       coalesce(sum(CASE WHEN ok AND today THEN actual_pay_amount END), 0) AS success_amount
+FROM days LEFT JOIN live ON live.D = days.D GROUP BY days.D
+"""
+
+TOPUP_FILTER_WATERFALL_SQL = f"""
+WITH {_DAILY_LIVE},
+agg AS (
+  SELECT days.D AS dt, count(live.id) AS n1, coalesce(sum(actual_pay_amount), 0) AS a1,
+         count(CASE WHEN ok THEN 1 END) AS n2, coalesce(sum(CASE WHEN ok THEN actual_pay_amount END), 0) AS a2,
+         count(CASE WHEN ok AND today THEN 1 END) AS n3,
+         coalesce(sum(CASE WHEN ok AND today THEN actual_pay_amount END), 0) AS a3
+  FROM days LEFT JOIN live ON live.D = days.D GROUP BY days.D)
+SELECT dt, 1 AS step_no, 'latest_live' AS step_name, n1 AS row_count, a1 AS amount FROM agg
+UNION ALL SELECT dt, 2, 'success', n2, a2 FROM agg
+UNION ALL SELECT dt, 3, 'local_day', n3, a3 FROM agg
+"""
+
+TOPUP_DAILY_SUCCESS_EXTRACT_SQL = f"""
+WITH {_DAYS}
+SELECT days.D AS dt, count(e.order_no) AS extract_rows, count(DISTINCT e.order_no) AS extract_orders,
+       coalesce(sum(e.actual_pay_amount), 0) AS success_amount
+FROM days LEFT JOIN payment_extract e
+  ON e.dt = days.D AND e.order_status = 'SUCCESS'
+ AND strftime(strptime(e.create_time, '%Y-%m-%d %H:%M:%S') + INTERVAL 1 HOUR, '%Y-%m-%d') = days.D
+GROUP BY days.D
+"""
+
+TOPUP_FEED_RECONCILE_SQL = f"""
+WITH a AS ({TOPUP_DAILY_SUCCESS_CHANGELOG_SQL}), b AS ({TOPUP_DAILY_SUCCESS_EXTRACT_SQL})
+SELECT a.dt, a.success_count AS changelog_count, a.success_amount AS changelog_amount, b.extract_rows,
+       b.extract_orders, b.success_amount AS extract_amount, b.extract_orders - a.success_count AS count_gap,
+       b.success_amount - a.success_amount AS amount_gap
+FROM a JOIN b USING (dt)
+"""
+
+TOPUP_HOURLY_ORDERS_CHANGELOG_SQL = f"""
+WITH {_HOURS},
+c AS (SELECT *, strptime(dt || ' ' || lpad(hour, 2, '0'), '%Y-%m-%d %H') AS lt FROM payment_changes),
+w AS (SELECT hours.L, c.* FROM hours JOIN c ON c.lt = hours.L - INTERVAL 1 HOUR OR c.lt = hours.L),
+r AS (SELECT *, row_number() OVER (PARTITION BY L, id, __table {_RANK}) AS rn FROM w),
+hits AS (SELECT L, order_no FROM r
+         WHERE rn = 1 AND __deleted = 'false'
+           AND epoch_ms(TRY_CAST(create_time AS BIGINT)) + INTERVAL 1 HOUR >= L
+           AND epoch_ms(TRY_CAST(create_time AS BIGINT)) + INTERVAL 1 HOUR < L + INTERVAL 1 HOUR)
+SELECT strftime(hours.L, '%Y-%m-%d') AS dt, strftime(hours.L, '%H') AS hour,
+       count(DISTINCT hits.order_no) AS order_count
+FROM hours LEFT JOIN hits ON hits.L = hours.L GROUP BY hours.L
+"""
+
+TOPUP_HOURLY_ORDERS_EXTRACT_SQL = f"""
+WITH {_HOURS},
+e AS (SELECT order_no, date_trunc('hour', strptime(create_time, '%Y-%m-%d %H:%M:%S')) AS c,
+             date_trunc('hour', strptime(update_time, '%Y-%m-%d %H:%M:%S')) AS u FROM payment_extract)
+SELECT strftime(hours.L, '%Y-%m-%d') AS dt, strftime(hours.L, '%H') AS hour,
+       count(DISTINCT e.order_no) AS order_count
+FROM hours LEFT JOIN e ON e.c = e.u AND e.c + INTERVAL 1 HOUR = hours.L GROUP BY hours.L
+"""
+
+TOPUP_EXTRACT_REBUILD_SQL = f"""
+WITH {_DAYS},
+w AS (SELECT days.D, c.* FROM days JOIN payment_changes c
+      ON c.__ts_ms < epoch_ms(CAST(days.D AS DATE) + INTERVAL 1 DAY + INTERVAL 30 MINUTE)),
+r AS (SELECT *, row_number() OVER (PARTITION BY D, id, __table {_RANK}) AS rn FROM w)
+SELECT D AS dt, id, __table, order_no, user_id, order_status, actual_pay_amount,
+       strftime(epoch_ms(TRY_CAST(create_time AS BIGINT)), '%Y-%m-%d %H:%M:%S') AS create_time,
+       strftime(epoch_ms(TRY_CAST(update_time AS BIGINT)), '%Y-%m-%d %H:%M:%S') AS update_time
+FROM r
+WHERE rn = 1 AND __deleted = 'false'
+  AND (strftime(epoch_ms(TRY_CAST(create_time AS BIGINT)), '%Y-%m-%d') = D
+       OR strftime(epoch_ms(TRY_CAST(update_time AS BIGINT)), '%Y-%m-%d') = D)
+"""
+
+TOPUP_EXTRACT_DIFF_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM payment_extract WHERE dt BETWEEN '2024-12-20' AND '2025-01-11'),
+c AS ({TOPUP_EXTRACT_REBUILD_SQL})
+SELECT coalesce(e.dt, c.dt) AS dt, coalesce(e.order_no, c.order_no) AS order_no,
+       e.order_no IS NOT NULL AS in_extract, c.order_no IS NOT NULL AS in_changelog,
+       e.order_status AS extract_status, c.order_status AS changelog_status,
+       e.actual_pay_amount AS extract_amount, c.actual_pay_amount AS changelog_amount
+FROM e FULL OUTER JOIN c ON e.dt = c.dt AND e.order_no = c.order_no
+WHERE NOT (e.order_no IS NOT NULL AND c.order_no IS NOT NULL
+           AND e.order_status IS NOT DISTINCT FROM c.order_status
+           AND e.actual_pay_amount IS NOT DISTINCT FROM c.actual_pay_amount)
+"""
