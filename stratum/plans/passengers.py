@@ -433,3 +433,78 @@ SELECT strftime(valid_from + INTERVAL 1 HOUR, '%Y-%m-%d') AS change_date, *
 FROM ({_HISTORY}) h
 WHERE valid_from >= TIMESTAMP '2024-12-19 23:00:00' AND valid_from < TIMESTAMP '2025-01-11 23:00:00'
 """
+
+# The chain's closed form: on day D each column holds the latest non-NULL value among the
+# base row and the live daily winners of days up to D (times of changes shifted to UTC+1).
+_CHAIN = """
+WITH days AS (SELECT strftime(d, '%Y-%m-%d') AS D
+              FROM generate_series(DATE '2024-12-20', DATE '2025-01-11', INTERVAL 1 DAY) g(d)),
+net AS (
+  SELECT * FROM (
+    SELECT *, strftime(strptime(dt || ' ' || lpad(hour, 2, '0'), '%Y-%m-%d %H') + INTERVAL 1 HOUR,
+                       '%Y-%m-%d') AS day,
+           row_number() OVER (PARTITION BY strftime(strptime(dt || ' ' || lpad(hour, 2, '0'), '%Y-%m-%d %H')
+                              + INTERVAL 1 HOUR, '%Y-%m-%d'), id
+                              ORDER BY __ts_ms DESC, __file DESC, CAST(__pos AS DECIMAL(38,0)) DESC) AS rn
+    FROM passenger_changes) r
+  WHERE rn = 1 AND __deleted = 'false' AND day BETWEEN '2024-12-20' AND '2025-01-11'),
+cand AS (
+  SELECT passenger_id, '2024-12-19' AS day, take_order, avg_score, bonus, balance, city_id, language,
+         register_time, login_time, protocol_time, updated_at
+  FROM passenger_base WHERE dt = '2024-12-19'
+  UNION ALL
+  SELECT id, day, take_order, avg_score, bonus, balance, city_id, language,
+         CASE WHEN register_time = 0 THEN 0 ELSE register_time + 3600 END,
+         CASE WHEN login_time = 0 THEN 0 ELSE login_time + 3600 END,
+         CASE WHEN protocol_time = 0 THEN 0 ELSE protocol_time + 3600 END, updated_at
+  FROM net)
+SELECT days.D AS dt, c.passenger_id,
+       arg_max(take_order, c.day) FILTER (WHERE take_order IS NOT NULL) AS take_order,
+       arg_max(avg_score, c.day) FILTER (WHERE avg_score IS NOT NULL) AS avg_score,
+       arg_max(bonus, c.day) FILTER (WHERE bonus IS NOT NULL) AS bonus,
+       arg_max(balance, c.day) FILTER (WHERE balance IS NOT NULL) AS balance,
+       arg_max(city_id, c.day) FILTER (WHERE city_id IS NOT NULL) AS city_id,
+       arg_max(language, c.day) FILTER (WHERE language IS NOT NULL) AS language,
+       arg_max(register_time, c.day) FILTER (WHERE register_time IS NOT NULL) AS register_time,
+       arg_max(login_time, c.day) FILTER (WHERE login_time IS NOT NULL) AS login_time,
+       arg_max(protocol_time, c.day) FILTER (WHERE protocol_time IS NOT NULL) AS protocol_time,
+       arg_max(updated_at, c.day) FILTER (WHERE updated_at IS NOT NULL) AS updated_at,
+       'nal' AS country_code
+FROM days JOIN cand c ON c.day <= days.D
+GROUP BY days.D, c.passenger_id
+"""
+
+PASSENGER_SNAPSHOT_CHAIN_SQL = _CHAIN
+
+SNAPSHOT_GROWTH_SQL = f"""
+WITH counts AS (
+  SELECT dt, count(*) AS row_count FROM passenger_base WHERE dt = '2024-12-19' GROUP BY dt
+  UNION ALL
+  SELECT dt, count(*) FROM ({_CHAIN}) c GROUP BY dt)
+SELECT dt, row_count, lag(row_count) OVER (ORDER BY dt) AS prev_count,
+       row_count - lag(row_count) OVER (ORDER BY dt) AS growth
+FROM counts
+"""
+
+SNAPSHOT_SIZE_RECONCILE_SQL = f"""
+WITH days AS (SELECT strftime(d, '%Y-%m-%d') AS D
+              FROM generate_series(DATE '2024-12-20', DATE '2025-01-11', INTERVAL 1 DAY) g(d)),
+win AS (
+  SELECT * FROM (
+    SELECT days.D, c.id, c.__deleted,
+           row_number() OVER (PARTITION BY days.D, c.id ORDER BY c.__ts_ms DESC, c.__file DESC,
+                              CAST(c.__pos AS DECIMAL(38,0)) DESC) AS rn
+    FROM days JOIN passenger_changes c ON c.dt || ' ' || lpad(c.hour, 2, '0') <= days.D || ' 22') r
+  WHERE rn = 1),
+close AS (
+  SELECT days.D AS dt, b.passenger_id FROM days CROSS JOIN passenger_base b
+  WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.D = days.D AND w.id = b.passenger_id)
+  UNION ALL SELECT D, id FROM win WHERE __deleted = 'false'),
+merge AS (SELECT dt, passenger_id FROM ({_CHAIN}) c),
+j AS (SELECT coalesce(m.dt, c.dt) AS dt, m.passenger_id AS m, c.passenger_id AS c
+      FROM merge m FULL OUTER JOIN close c ON m.dt = c.dt AND m.passenger_id = c.passenger_id)
+SELECT dt, count(m) AS merge_rows, count(c) AS close_rows, count(CASE WHEN c IS NULL THEN 1 END) AS only_in_merge,
+       count(CASE WHEN m IS NULL THEN 1 END) AS only_in_close,
+       count(CASE WHEN m IS NOT NULL AND c IS NOT NULL THEN 1 END) AS in_both
+FROM j GROUP BY dt
+"""
