@@ -513,3 +513,6 @@ FROM o LEFT JOIN c ON o.city_id = c.city_id
 """
 
 RIDE_ORDERS_PARTITION_LOAD_SQL = "SELECT * FROM ride_orders"
+
+PASSENGER_CUBE_BACKFILL_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_cube_sql(d)}) c{i}" for i, d in enumerate(P.days("2024-12-21", "2025-01-11")))

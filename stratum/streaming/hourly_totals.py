@@ -67,3 +67,14 @@ def close_open_hours(spark: SparkSession, source: DataFrame, sink_dir: str) -> D
     if last is not None:
         rest = rest.where(F.col("window_start") > F.lit(last))
     return emitted.unionByName(rest)
+
+
+# Reference SQL (DuckDB) for the same totals over the whole table.
+HOURLY_TOTALS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, epoch_ms(__ts_ms)) AS window_start, count(*) AS changes,
+       count(CASE WHEN order_status = 'SUCCESS' AND __deleted = 'false' THEN 1 END) AS success_changes,
+       coalesce(sum(CASE WHEN order_status = 'SUCCESS' AND __deleted = 'false' THEN actual_pay_amount END), 0)
+           AS success_amount
+FROM (SELECT DISTINCT * FROM payment_changes) c
+GROUP BY 1
+"""
