@@ -148,6 +148,38 @@ def passenger_snapshot_chain_job(spark: SparkSession, root: str) -> DataFrame:
     return out.select("dt", "passenger_id", *PAYLOAD, "country_code")
 
 
+def passenger_snapshot_one_pass(base: DataFrame, changes: DataFrame, first_day: str = FIRST_DAY,
+                                last_day: str = LAST_DAY) -> DataFrame:
+    """All daily merged snapshots of a range in one job, equal to the day-by-day chain.
+
+    Merging with "a NULL never clears a value" and "deletes are ignored" means
+    that on day D each column holds the latest non-NULL value among the base
+    row and the live daily winners up to D. Per passenger there is at most one
+    candidate row per day, so the window below stays small even for a
+    passenger with many changes; each state is then repeated until the next
+    day with changes.
+    """
+    net = (passenger_daily_changes(changes, first_day, last_day).where(~F.col("is_deleted"))
+           .select(F.col("id").alias("passenger_id"), F.col("dt").alias("_day"),
+                   *[(local_epoch(c) if c in TIME_COLS else F.col(c)).alias(c) for c in PAYLOAD]))
+    cand = base.select("passenger_id", F.lit(BASE_DAY).alias("_day"), *PAYLOAD).unionByName(net)
+    w = Window.partitionBy("passenger_id").orderBy("_day")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = cand.select("passenger_id", "_day", F.lead("_day").over(w).alias("_next"),
+                        *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in PAYLOAD])
+    start = F.greatest(F.to_date("_day"), F.to_date(F.lit(first_day)))
+    end = F.coalesce(F.date_sub(F.to_date("_next"), 1), F.to_date(F.lit(last_day)))
+    days_col = F.explode(F.when(end >= start, F.sequence(start, end))).alias("_d")
+    return (state.select("passenger_id", *PAYLOAD, days_col)
+            .select(F.date_format("_d", "yyyy-MM-dd").alias("dt"), "passenger_id", *PAYLOAD,
+                    F.lit("nal").alias("country_code")))
+
+
+def passenger_snapshot_one_pass_job(spark: SparkSession, root: str) -> DataFrame:
+    base = read_table(spark, root, "passenger_base").where(F.col("dt") == BASE_DAY)
+    return passenger_snapshot_one_pass(base, _changes(spark, root))
+
+
 # --- closing-hour snapshots -----------------------------------------------------------
 
 def passenger_at_cut(base: DataFrame, changes: DataFrame, cut: str) -> DataFrame:

@@ -372,3 +372,23 @@ WHERE NOT (e.order_no IS NOT NULL AND c.order_no IS NOT NULL
            AND e.order_status IS NOT DISTINCT FROM c.order_status
            AND e.actual_pay_amount IS NOT DISTINCT FROM c.actual_pay_amount)
 """
+
+
+def payment_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of top-up records: one row per version with ``[valid_from, valid_to)``."""
+    from stratum.operators.history import build_history
+    return build_history(_changes(spark, root), KEY, PAYLOAD)
+
+
+PAYMENT_HISTORY_SQL = """
+WITH standing AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, __table, __ts_ms ORDER BY __file DESC,
+              CAST(__pos AS DECIMAL(38,0)) DESC) AS rn
+    FROM payment_changes) s WHERE rn = 1),
+chained AS (
+  SELECT *, lead(__ts_ms) OVER (PARTITION BY id, __table ORDER BY __ts_ms) AS next_ts FROM standing)
+SELECT id, __table, order_no, user_id, order_status, actual_pay_amount, create_time, update_time,
+       epoch_ms(__ts_ms) AS valid_from, epoch_ms(next_ts) AS valid_to
+FROM chained WHERE __deleted <> 'true'
+"""

@@ -39,7 +39,8 @@ def duck_views(root: str) -> duckdb.DuckDBPyConnection:
 
 @pytest.fixture(scope="session")
 def small_root() -> str:
-    return data_root("sf0.01")
+    """The data set the comparisons run on: sf0.01, or another one named by STRATUM_TEST_SET."""
+    return data_root(os.environ.get("STRATUM_TEST_SET", "sf0.01"))
 
 
 @pytest.fixture(scope="session")
