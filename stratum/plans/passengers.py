@@ -303,7 +303,8 @@ def passenger_state_intervals(base: DataFrame, changes: DataFrame,
                .select("passenger_id", F.col("_day").alias("from_day"),
                        F.col("_until").alias("to_day"),
                        *[F.col(f"_state.{c}").alias(c) for c in PAYLOAD]))
-    first_change = net.groupBy("passenger_id").agg(F.min("_day").alias("to_day"))
+    first_change = net.groupBy("passenger_id").agg(
+        F.date_format(F.min(F.to_date("_day")), "yyyy-MM-dd").alias("to_day"))
     base_rows = (base.join(first_change, "passenger_id", "left")
                  .select("passenger_id", F.lit(None).cast("string").alias("from_day"),
                          "to_day", *PAYLOAD))
@@ -323,17 +324,23 @@ def passenger_states(base: DataFrame, changes: DataFrame, first_day: str = FIRST
             .select(F.date_format("_d", "yyyy-MM-dd").alias("dt"), "passenger_id", *PAYLOAD))
 
 
-def days_on_which(intervals: DataFrame, time_col: str, first_day: str, last_day: str) -> DataFrame:
-    """(dt, passenger_id) where the state of day dt has ``time_col``'s local date equal to dt.
+def activity_days(intervals: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """(dt, passenger_id, registered, active) for passengers registering or logging in on dt.
 
-    Used for "registered today" and "logged in today": the only day that can
-    match is the state's own date, so no day expansion is needed.
+    "Registered on D" means the closing state of D has a registration date of
+    D, so only a state's own registration and login dates can match: each
+    state interval yields at most two rows and no day expansion is needed.
     """
-    d = F.substring(epoch_text(time_col), 1, 10)
-    inside = ((F.col("from_day").isNull() | (d >= F.col("from_day"))) &
-              (F.col("to_day").isNull() | (d < F.col("to_day"))) &
-              (d >= first_day) & (d <= last_day))
-    return intervals.where(inside).select(d.alias("dt"), "passenger_id")
+    reg = F.substring(epoch_text("register_time"), 1, 10)
+    login = F.substring(epoch_text("login_time"), 1, 10)
+    cand = intervals.select("passenger_id", "from_day", "to_day", reg.alias("_reg"), login.alias("_login"),
+                            F.explode(F.array_distinct(F.array_compact(F.array(reg, login)))).alias("dt"))
+    inside = ((F.col("from_day").isNull() | (F.col("dt") >= F.col("from_day"))) &
+              (F.col("to_day").isNull() | (F.col("dt") < F.col("to_day"))) &
+              (F.col("dt") >= first_day) & (F.col("dt") <= last_day))
+    return cand.where(inside).select("dt", "passenger_id",
+                                     F.coalesce(F.col("_reg") == F.col("dt"), F.lit(False)).alias("registered"),
+                                     F.coalesce(F.col("_login") == F.col("dt"), F.lit(False)).alias("active"))
 
 
 # --- reference SQL (DuckDB, raw tables as views under their names) ------------------------

@@ -47,7 +47,7 @@ def latest_order_rows(orders: DataFrame, keys=("dt", "order_id")) -> DataFrame:
 def first_done_dates(orders: DataFrame) -> DataFrame:
     """Per passenger, the earliest create_date of a done (status 4 or 5) order row."""
     return (orders.where(F.col("status").isin(*DONE))
-            .groupBy("passenger_id").agg(F.min("create_date").alias("_first_done")))
+            .groupBy("passenger_id").agg(F.min(F.to_date("create_date")).alias("_first_done")))
 
 
 def passenger_cube(day_orders: DataFrame, first_done: DataFrame, registered: DataFrame,
@@ -72,7 +72,7 @@ def passenger_cube(day_orders: DataFrame, first_done: DataFrame, registered: Dat
          .join(new_mark, ["dt", "passenger_id"], "left")
          .select("dt", *CUBE_KEYS, "passenger_id", "price",
                  F.col("status").isin(*DONE).alias("_done"),
-                 (F.col("_first_done").isNull() | (F.col("_first_done") >= F.col("dt")))
+                 (F.col("_first_done").isNull() | (F.col("_first_done") >= F.to_date("dt")))
                  .alias("_first"),
                  F.coalesce(F.col("_new"), F.lit(False)).alias("_new"),
                  (F.col("pay_status") == 1).alias("_paid"),
@@ -113,8 +113,10 @@ def passenger_cube(day_orders: DataFrame, first_done: DataFrame, registered: Dat
         *[F.when(F.col(f"_g_{k}") == 1, F.lit(ALL_VALUES).cast(t)).otherwise(F.col(k)).alias(k)
           for k, t in (("city_id", "long"), ("product_id", "int"), ("driver_serv_type", "int"))],
         *[c for c in cube.columns if c not in ("dt", *CUBE_KEYS, *g)])
-    totals = (registered.groupBy("dt").agg(F.count(F.lit(1)).alias("new_users"))
-              .join(active.groupBy("dt").agg(F.count(F.lit(1)).alias("act_users")), "dt", "full")
+    marks = (registered.select("dt", "passenger_id", F.lit(1).alias("_r"), F.lit(None).cast("int").alias("_a"))
+             .unionByName(active.select("dt", "passenger_id", F.lit(None).cast("int").alias("_r"),
+                                        F.lit(1).alias("_a"))))
+    totals = (marks.groupBy("dt").agg(F.count("_r").alias("new_users"), F.count("_a").alias("act_users"))
               .select("dt", F.lit("nal").alias("country_code"),
                       F.lit(ALL_VALUES).cast("long").alias("city_id"),
                       F.lit(ALL_VALUES).cast("int").alias("product_id"),
@@ -159,9 +161,9 @@ def passenger_cube_range(spark: SparkSession, root: str, first_day: str, last_da
     orders = _orders(spark, root)
     changes = P._changes(spark, root)
     base = read_table(spark, root, "passenger_base")
-    iv = P.passenger_state_intervals(base, changes, last_day)
-    registered = P.days_on_which(iv, "register_time", first_day, last_day)
-    active = P.days_on_which(iv, "login_time", first_day, last_day)
+    marks = P.activity_days(P.passenger_state_intervals(base, changes, last_day), first_day, last_day)
+    registered = marks.where("registered").select("dt", "passenger_id")
+    active = marks.where("active").select("dt", "passenger_id")
     return passenger_cube(cube_orders(orders, first_day, last_day), first_done_dates(orders),
                           registered, active)
 
@@ -193,12 +195,11 @@ def user_activity_job(spark: SparkSession, root: str) -> DataFrame:
     changes = P._changes(spark, root)
     base = read_table(spark, root, "passenger_base")
     iv = P.passenger_state_intervals(base, changes, P.LAST_DAY)
-    reg = P.days_on_which(iv, "register_time", P.FIRST_DAY, P.LAST_DAY).groupBy("dt").agg(
-        F.count(F.lit(1)).alias("new_users"))
-    act = P.days_on_which(iv, "login_time", P.FIRST_DAY, P.LAST_DAY).groupBy("dt").agg(
-        F.count(F.lit(1)).alias("act_users"))
+    counts = P.activity_days(iv, P.FIRST_DAY, P.LAST_DAY).groupBy("dt").agg(
+        F.count(F.when(F.col("registered"), 1)).alias("new_users"),
+        F.count(F.when(F.col("active"), 1)).alias("act_users"))
     spine = date_spine(spark, P.FIRST_DAY, P.LAST_DAY, "dt", as_text=True)
-    return (spine.join(reg, "dt", "left").join(act, "dt", "left")
+    return (spine.join(counts, "dt", "left")
             .select("dt", F.lit("nal").alias("country_code"),
                     F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
                     F.coalesce("act_users", F.lit(0)).cast("long").alias("act_users")))
