@@ -53,14 +53,17 @@ def daily_window_winners(changes: DataFrame, first_day: str, last_day: str) -> D
     """Live winners per (day, id, shard) over each local day's 25 landing hours.
 
     Local day D reads landing hours ``'D-1 23'`` to ``'D 23'``, so hour 23 of
-    each UTC day serves two local days; those rows are emitted for both and
-    every other row for one, in a single pass.
+    each UTC day serves two local days. Each landing hour is first reduced to
+    its winner per record (deletes included, as they still compete); only
+    those winners are emitted for every day whose window holds the hour, and
+    ranked again per day.
     """
+    scoped = changes.where((F.col("dt") >= _prev(first_day)) & (F.col("dt") <= last_day))
+    hourly = cl.latest_records(scoped, ["dt", "hour", *KEY]).drop("is_deleted")
     lt = landing_time()
     day = _day_text(_plus_hours(lt, 1))
     also = F.when(F.hour(lt) == 23, _day_text(lt))
-    tagged = (changes.where((F.col("dt") >= _prev(first_day)) & (F.col("dt") <= last_day))
-              .withColumn("_D", F.explode(F.array_compact(F.array(day, also))))
+    tagged = (hourly.withColumn("_D", F.explode(F.array_compact(F.array(day, also))))
               .where((F.col("_D") >= first_day) & (F.col("_D") <= last_day)))
     return cl.latest_state(tagged, ["_D", *KEY])
 
@@ -165,14 +168,16 @@ def topup_hourly_orders_changelog(changes: DataFrame, spark: SparkSession,
     """Distinct orders created in each local hour, from the landing hours U and U+1.
 
     Local hour L reads UTC landing hours ``L-1h`` and ``L``; every landing
-    hour therefore serves two local hours and each row is emitted for both.
+    hour therefore serves two local hours. Each landing hour is first reduced
+    to its winner per record, and only those winners are emitted for both.
     """
+    scoped = changes.where((F.col("dt") >= _prev(first_day)) & (F.col("dt") <= last_day))
+    hourly = cl.latest_records(scoped, ["dt", "hour", *KEY]).drop("is_deleted")
     lt = landing_time()
     local_hours = F.array(_plus_hours(lt, 1), lt)
     lo = F.to_timestamp(F.lit(first_day))
     hi = F.to_timestamp(F.lit(last_day)) + F.make_interval(days=F.lit(1))
-    tagged = (changes.where((F.col("dt") >= _prev(first_day)) & (F.col("dt") <= last_day))
-              .withColumn("_L", F.explode(local_hours))
+    tagged = (hourly.withColumn("_L", F.explode(local_hours))
               .where((F.col("_L") >= lo) & (F.col("_L") < hi)))
     live = cl.latest_state(tagged, ["_L", *KEY])
     created_local = _plus_hours(millis_to_ts("create_time"), 1)
