@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -81,3 +81,45 @@ def key_overlap(a: DataFrame, b: DataFrame, group: Sequence[str], key: str,
         F.count(F.when(F.col("_a").isNull(), 1)).alias(f"only_in_{b_name}"),
         F.count(F.when(F.col("_a").isNotNull() & F.col("_b").isNotNull(), 1)).alias("in_both"),
     )
+
+
+def filter_waterfall(df: DataFrame, group: Sequence[str], steps: Sequence[tuple[str, Column]],
+                     amount: str) -> DataFrame:
+    """Rows and amount left after each successive filter, per group, in one aggregate.
+
+    ``steps`` are (name, predicate) pairs; step k keeps the rows passing the
+    first k predicates, so counts never rise from one step to the next. The
+    result has one row per group and step: step_no (from 1), step_name,
+    row_count and amount (NULL amounts ignored, 0 when none).
+    """
+    aggs, cond = [], F.lit(True)
+    for i, (_, pred) in enumerate(steps, start=1):
+        cond = cond & pred
+        aggs += [F.count(F.when(cond, 1)).alias(f"_n{i}"),
+                 F.coalesce(F.sum(F.when(cond, F.col(amount))), F.lit(0)).alias(f"_a{i}")]
+    wide = df.groupBy(*group).agg(*aggs)
+    stack = ", ".join(f"{i}, '{name}', _n{i}, _a{i}" for i, (name, _) in enumerate(steps, start=1))
+    return wide.selectExpr(*[f"`{g}`" for g in group],
+                           f"stack({len(steps)}, {stack}) as (step_no, step_name, row_count, amount)")
+
+
+def reconcile(a: DataFrame, b: DataFrame, keys: Sequence[str],
+              gaps: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Measures of two feeds side by side per key, with ``gap = b - a`` columns.
+
+    ``gaps`` are (name, column of a, column of b). Keys missing on one side
+    keep NULL measures there; nothing is reconciled away.
+    """
+    j = a.join(b, list(keys), "full")
+    return j.select("*", *[(F.col(cb) - F.col(ca)).alias(name) for name, ca, cb in gaps])
+
+
+def exclude_test_rows(df: DataFrame, rules: dict[str, Sequence]) -> DataFrame:
+    """Drop rows whose column holds a test value; a NULL in a ruled column drops the row too.
+
+    The caller supplies the lists (test cities, drivers, products differ between jobs).
+    """
+    cond = F.lit(True)
+    for c, values in rules.items():
+        cond = cond & ~F.col(c).isin(*values)
+    return df.where(cond)

@@ -14,6 +14,7 @@ from stratum.functions.expressions import ALL_VALUES, local_text_in_zone
 from stratum.operators.aggregates import date_spine, stack_and_collapse
 from stratum.operators.changelog import top_per_key
 from stratum.operators.joins import attach_aggregate, join_small
+from stratum.operators.quality import exclude_test_rows
 from stratum.plans import passengers as P
 from stratum.session import job_dir, use_utc
 from stratum.sources.sinks import (overwrite_partitions, partition_counts, read_partitioned,
@@ -134,8 +135,8 @@ def passenger_cube(day_orders: DataFrame, first_done: DataFrame, registered: Dat
 
 def cube_orders(orders: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Run-day orders without test cities and drivers, one row per (dt, order_id)."""
-    scoped = orders.where((F.col("dt") >= first_day) & (F.col("dt") <= last_day) &
-                          (F.col("city_id") != TEST_CITY) & (F.col("driver_id") != TEST_DRIVER))
+    scoped = exclude_test_rows(orders.where((F.col("dt") >= first_day) & (F.col("dt") <= last_day)),
+                               {"city_id": [TEST_CITY], "driver_id": [TEST_DRIVER]})
     return latest_order_rows(scoped)
 
 
@@ -209,8 +210,7 @@ def user_activity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def online_revenue(orders: DataFrame) -> DataFrame:
     """Online-paid revenue of finished rides by day, country, city and product."""
-    scoped = orders.where(F.col("city_id").isNotNull() & ~F.col("city_id").isin(TEST_CITY, 99901) &
-                          (F.col("product_id") != TEST_PRODUCT))
+    scoped = exclude_test_rows(orders, {"city_id": [TEST_CITY, 99901], "product_id": [TEST_PRODUCT]})
     rows = latest_order_rows(scoped)
     paid = ((F.col("is_finished_pay") == 1) & (F.col("is_succ_pay") == 1) &
             ~F.col("pay_mode").isin(0, 1) & (F.col("status") == 5) &

@@ -15,6 +15,7 @@ from stratum.functions.expressions import landing_time, millis_to_ts, utc_text_t
 from stratum.operators import changelog as cl
 from stratum.operators.aggregates import date_spine
 from stratum.operators.history import standing_records
+from stratum.operators.quality import filter_waterfall, reconcile
 from stratum.session import use_utc
 from stratum.sources.tables import read_table
 
@@ -80,22 +81,15 @@ def _created_on_local_day() -> Column:
 def topup_filter_waterfall(changes: DataFrame, spark: SparkSession, first_day: str = FIRST_DAY,
                            last_day: str = LAST_DAY) -> DataFrame:
     """Rows and amount left after each filter of the daily success count, per day."""
-    w = daily_window_winners(changes, first_day, last_day)
-    success = F.col("order_status") == SUCCESS
-    local = success & _created_on_local_day()
-    amt = F.col("actual_pay_amount")
-    agg = w.groupBy(F.col("_D").alias("dt")).agg(
-        F.count(F.lit(1)).alias("n1"), F.sum(amt).alias("a1"),
-        F.count(F.when(success, 1)).alias("n2"), F.sum(F.when(success, amt)).alias("a2"),
-        F.count(F.when(local, 1)).alias("n3"), F.sum(F.when(local, amt)).alias("a3"))
+    w = daily_window_winners(changes, first_day, last_day).drop("dt", "hour").withColumnRenamed("_D", "dt")
     spine = date_spine(spark, first_day, last_day, "dt", as_text=True)
-    full = spine.join(agg, "dt", "left")
-    steps = full.selectExpr(
-        "dt", "stack(3, 1, 'latest_live', n1, a1, 2, 'success', n2, a2, 3, 'local_day', n3, a3)"
-              " as (step_no, step_name, row_count, amount)")
-    return steps.select("dt", F.col("step_no").cast("int"), "step_name",
-                        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
-                        F.coalesce("amount", F.lit(0)).cast("long").alias("amount"))
+    rows = spine.join(w, "dt", "left")
+    present = F.col("id").isNotNull()
+    steps = [("latest_live", present), ("success", F.col("order_status") == SUCCESS),
+             ("local_day", _day_text(_plus_hours(millis_to_ts("create_time"), 1)) == F.col("dt"))]
+    out = filter_waterfall(rows, ["dt"], steps, "actual_pay_amount")
+    return out.select("dt", F.col("step_no").cast("int"), "step_name",
+                      F.col("row_count").cast("long"), F.col("amount").cast("long"))
 
 
 def topup_filter_waterfall_job(spark: SparkSession, root: str) -> DataFrame:
@@ -145,11 +139,8 @@ def topup_feed_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
         F.col("success_amount").alias("changelog_amount"))
     b = topup_daily_success_extract(_extract(spark, root), spark).select(
         "dt", "extract_rows", "extract_orders", F.col("success_amount").alias("extract_amount"))
-    j = a.join(b, "dt", "full")
-    return j.select("dt", "changelog_count", "changelog_amount", "extract_rows", "extract_orders",
-                    "extract_amount",
-                    (F.col("extract_orders") - F.col("changelog_count")).alias("count_gap"),
-                    (F.col("extract_amount") - F.col("changelog_amount")).alias("amount_gap"))
+    return reconcile(a, b, ["dt"], [("count_gap", "changelog_count", "extract_orders"),
+                                    ("amount_gap", "changelog_amount", "extract_amount")])
 
 
 # --- hourly order counts ---------------------------------------------------------------

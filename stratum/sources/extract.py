@@ -31,6 +31,18 @@ def read_jdbc_ranges(spark: SparkSession, url: str, table: str, key: str, num_ra
                            properties=props)
 
 
+def read_jdbc_increment(spark: SparkSession, url: str, table: str, time_cols: Sequence[str],
+                        start: str, end: str, properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Rows created or updated in ``[start, end)``, with the time range pushed to the database.
+
+    Each time column gets its own pushed-down predicate, so the database can
+    use an index per column.
+    """
+    preds = [f"{c} >= '{start}' AND {c} < '{end}'" for c in time_cols]
+    rows = spark.read.jdbc(url, table, predicates=preds, properties=dict(properties or {}))
+    return rows.dropDuplicates()
+
+
 def in_key_ranges(df: DataFrame, key: str, num_ranges: int) -> DataFrame:
     """Split an already readable source into contiguous ranges of ``key``."""
     return df.repartitionByRange(num_ranges, F.col(key))
