@@ -79,6 +79,15 @@ def utc_text_to_ts(c: str | Column) -> Column:
     return F.try_to_timestamp(col_(c), F.lit("yyyy-MM-dd HH:mm:ss"))
 
 
+def text_to_epoch(c: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text (a trailing fraction such as ``.0`` allowed) to epoch seconds.
+
+    Junk and the text ``'null'`` give NULL instead of an error.
+    """
+    text = F.regexp_replace(col_(c), r"\.[0-9]*$", "")
+    return F.unix_seconds(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
 def local_text_in_zone(local_text: str | Column, zone: str | Column,
                        stored_offset_hours: int = 1) -> Column:
     """Text stored at a fixed UTC offset, shown in another named zone."""

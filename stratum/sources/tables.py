@@ -78,3 +78,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
+
+
+def read_day(spark: SparkSession, root: str, name: str, dt: str) -> DataFrame:
+    """One daily partition of a table (``dt`` compared as text, so it prunes)."""
+    from pyspark.sql import functions as F
+    return read_table(spark, root, name).where(F.col("dt") == dt)
+
+
+def read_days(spark: SparkSession, root: str, name: str, days: list[str]) -> DataFrame:
+    """Several daily partitions, such as a snapshot day and its archive partition ``'his'``."""
+    from pyspark.sql import functions as F
+    return read_table(spark, root, name).where(F.col("dt").isin(*days))
+
+
+def read_hour(spark: SparkSession, root: str, name: str, dt: str, hour: str) -> DataFrame:
+    """One hourly partition; the hour is compared as two-digit text."""
+    from pyspark.sql import functions as F
+    return read_table(spark, root, name).where(
+        (F.col("dt") == dt) & (F.lpad(F.col("hour"), 2, "0") == hour.zfill(2)))

@@ -73,3 +73,17 @@ def test_zone_display(spark):
         == "2025-01-05 09:00:00"
     assert one(spark, X.local_text_in_zone(F.lit("2025-01-05 10:00:00"), F.lit("Africa/Lagos"))) \
         == "2025-01-05 10:00:00"
+
+
+def test_text_to_epoch_accepts_fraction_and_rejects_junk(spark):
+    a = one(spark, X.text_to_epoch(F.lit("2019-12-28 14:55:28.0")))
+    b = one(spark, X.text_to_epoch(F.lit("2019-12-28 14:55:28")))
+    assert a == b == 1577544928
+    assert one(spark, X.text_to_epoch(F.lit("null"))) is None
+    assert one(spark, X.epoch_text(F.lit(a + 3600))) == "2019-12-28 15:55:28"
+
+
+def test_regex_group_extract(spark):
+    s = F.lit("hitdecisiondlist")
+    assert [one(spark, F.regexp_extract(s, "(i)(.*?)(e)", i)) for i in (0, 1, 2)] == ["itde", "i", "td"]
+    assert one(spark, F.regexp_extract(F.lit("x=a3&x=18abc&x=2&y=3&x=4"), "x=([0-9]+)([a-z]+)", 2)) == "abc"

@@ -33,3 +33,18 @@ def test_backfill_day_equals_single_day_run(spark, small_root):
     def key(r):
         return tuple((v is None, v) for v in r)
     assert sorted(one.collect(), key=key) == sorted(many.select(*one.columns).collect(), key=key)
+
+
+def test_closing_hour_snapshot_equals_daily_close(spark, small_root):
+    from pyspark.sql import functions as F
+    day = "2025-01-05"
+    hourly = passengers.passenger_hourly_full_job(spark, small_root, day, "22").drop("hour")
+    daily = passengers.passenger_daily_close_job(spark, small_root, day)
+    assert hourly.exceptAll(daily).count() == 0 and daily.exceptAll(hourly).count() == 0
+    assert hourly.where(F.col("dt") != day).count() == 0
+
+
+def test_reading_one_hour_uses_text_hours(spark, small_root):
+    from stratum.sources.tables import read_hour
+    df = read_hour(spark, small_root, "passenger_changes", "2025-01-05", "4")
+    assert df.count() > 0 and {r.hour for r in df.select("hour").distinct().collect()} == {"04"}
