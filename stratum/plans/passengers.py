@@ -112,9 +112,18 @@ def passenger_snapshot_merge_job(spark: SparkSession, root: str, day: str = FIRS
 
 
 def write_snapshot(spark: SparkSession, snap: DataFrame, path: str) -> None:
-    """Gate on key uniqueness, then replace the snapshot's dt partition."""
-    require_unique(snap, ["passenger_id"], "passenger snapshot")
-    overwrite_partitions(snap, path, ["dt"])
+    """Gate on key uniqueness, then replace the snapshot's dt partition.
+
+    The merged rows are persisted for the two passes (gate, write), so the
+    merge join runs once. The result is one dt partition already spread by
+    the join key, so it is written without another shuffle.
+    """
+    snap = snap.persist()
+    try:
+        require_unique(snap, ["passenger_id"], "passenger snapshot")
+        overwrite_partitions(snap, path, ["dt"], rebalance=False)
+    finally:
+        snap.unpersist()
 
 
 def passenger_snapshot_chain(spark: SparkSession, base: DataFrame, changes: DataFrame,
@@ -255,10 +264,14 @@ def passenger_history_day_changes_job(spark: SparkSession, root: str) -> DataFra
 # --- snapshot checks ----------------------------------------------------------------
 
 def snapshot_growth_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per daily merged snapshot and the change from the day before.
+
+    The daily snapshots come from the one-pass form, which gives the same
+    rows as the day-by-day chain without 23 sequential writes.
+    """
     from stratum.operators.quality import snapshot_growth
     base = read_table(spark, root, "passenger_base").where(F.col("dt") == BASE_DAY)
-    chain = passenger_snapshot_chain(spark, base, _changes(spark, root),
-                                     job_dir(spark, "passenger_chain"))
+    chain = passenger_snapshot_one_pass(base, _changes(spark, root))
     both = base.select("dt", "passenger_id").unionByName(chain.select("dt", "passenger_id"))
     return snapshot_growth(both, "dt")
 
@@ -268,7 +281,7 @@ def snapshot_size_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
     from stratum.operators.quality import key_overlap
     changes = _changes(spark, root)
     base = read_table(spark, root, "passenger_base").where(F.col("dt") == BASE_DAY)
-    chain = passenger_snapshot_chain(spark, base, changes, job_dir(spark, "passenger_chain"))
+    chain = passenger_snapshot_one_pass(base, changes)
     close = passenger_states(base, changes).select("dt", "passenger_id")
     return key_overlap(chain.select("dt", "passenger_id"), close, ["dt"], "passenger_id",
                        "merge", "close")

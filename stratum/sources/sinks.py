@@ -15,16 +15,19 @@ from pyspark.sql import types as T
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                         fmt: str = "parquet", compression: str = "snappy") -> None:
+                         fmt: str = "parquet", compression: str = "snappy",
+                         rebalance: bool = True) -> None:
     """Write ``df`` under ``path``, replacing only the partitions it contains.
 
     Rows are clustered by the partition columns first, so each task writes
     whole partitions instead of every task opening a file in every partition.
     The ``rebalance`` hint lets adaptive execution split a partition that
-    holds a large share of the rows over several tasks and files.
+    holds a large share of the rows over several tasks and files. A result
+    that fills a single partition and is already evenly spread (the output of
+    a join on a key) can skip that shuffle with ``rebalance=False``.
     """
-    (df.hint("rebalance", *partition_cols)
-     .write.mode("overwrite")
+    source = df.hint("rebalance", *partition_cols) if rebalance else df
+    (source.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", compression)
      .partitionBy(*partition_cols)
