@@ -110,3 +110,13 @@ def test_history_laws(spark):
     at = {r.id: r.v for r in history_at(h, "1970-01-01 00:00:02.2").collect()}
     upto = {r.id: r.v for r in cl.latest_state(df.where("__ts_ms <= 2200"), ["id"]).collect()}
     assert at == upto == {2: "z"}
+
+
+def test_latest_state_ignores_order_and_is_idempotent(spark, small_root):
+    from stratum.sources.tables import read_table
+    changes = read_table(spark, small_root, "passenger_changes")
+    a = cl.latest_state(changes, ["id"])
+    b = cl.latest_state(changes.repartition(13).orderBy(F.rand(7)), ["id"])
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    again = cl.latest_state(a.withColumn("__deleted", F.lit("false")), ["id"])
+    assert again.drop("__deleted").exceptAll(a.drop("__deleted")).count() == 0
