@@ -16,10 +16,14 @@ def date_spine(spark: SparkSession, first_day: str, last_day: str, name: str = "
     return spine.select(F.date_format(name, "yyyy-MM-dd").alias(name)) if as_text else spine
 
 
-def label_totals(key: str, label, cast: str | None = None) -> Column:
-    """The key's value, or ``label`` on rows where the key is rolled up."""
+def label_totals(key: str, grouping_col: str, label, cast: str | None = None) -> Column:
+    """The key's value, or ``label`` on rows where ``grouping_col`` (a ``grouping(key)`` result) is 1.
+
+    A real NULL key stays NULL and stays apart from the rolled-up row.
+    """
     value = F.col(key) if cast is None else F.col(key).cast(cast)
-    return F.when(F.grouping(key) == 1, F.lit(label)).otherwise(value).alias(key)
+    lit = F.lit(label) if cast is None else F.lit(label).cast(cast)
+    return F.when(F.col(grouping_col) == 1, lit).otherwise(value).alias(key)
 
 
 def stack_and_collapse(parts: Sequence[DataFrame], keys: Sequence[str],

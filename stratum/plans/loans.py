@@ -98,7 +98,7 @@ def report_measures() -> list[Column]:
 def loan_report(daily: DataFrame, key: str) -> DataFrame:
     """Report rows per ``key`` plus a total row, distinct counts recomputed for the total."""
     agg = daily.rollup(key).agg(*report_measures(), F.grouping(key).alias("_total"))
-    return agg.select(F.when(F.col("_total") == 1, F.lit(TOTAL_LABEL)).otherwise(F.col(key)).alias(key),
+    return agg.select(label_totals(key, "_total", TOTAL_LABEL),
                       *[c for c in agg.columns if c not in (key, "_total")])
 
 
@@ -137,7 +137,7 @@ def loan_weekly_funnel(loans: DataFrame, run_day: str = EXTRACT_DAY, weeks: int
         F.count_distinct(F.when(_status_not_in(FAILED_SECOND_REVIEW), F.col("customer_id"))).alias("review_amount"),
         F.grouping("terms").alias("_all_terms"))
     return agg.select(
-        F.when(F.col("_all_terms") == 1, F.lit(ALL_VALUES).cast("long")).otherwise(F.col("terms")).alias("terms"),
+        label_totals("terms", "_all_terms", ALL_VALUES, "long"),
         "week_start", week_range_label("_first_entry").alias("dateweek_of_entry"),
         "entry_cnt", "loan_cnt", F.coalesce("loan_amount_usd", F.lit(0.0)).alias("loan_amount_usd"),
         "pre_amount", "review_amount",

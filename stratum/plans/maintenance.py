@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from stratum.functions.expressions import utc_text_to_ts
 from stratum.operators.quality import key_stats, require_unique
 from stratum.plans import loans as L
-from stratum.plans.passengers import days
 from stratum.session import job_dir, use_utc
 from stratum.sources.extract import in_key_ranges, ingest_full
 from stratum.sources.sinks import (overwrite_partitions, partition_counts, read_partitioned,

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.expressions import ALL_VALUES, local_text_in_zone
-from stratum.operators.aggregates import date_spine, stack_and_collapse
+from stratum.operators.aggregates import date_spine, label_totals, stack_and_collapse
 from stratum.operators.changelog import top_per_key
-from stratum.operators.joins import attach_aggregate, join_small
+from stratum.operators.joins import attach_aggregate, flag_exists, join_small
 from stratum.operators.quality import exclude_test_rows
 from stratum.plans import passengers as P
 from stratum.session import job_dir, use_utc
@@ -67,17 +67,16 @@ def passenger_cube(day_orders: DataFrame, first_done: DataFrame, registered: Dat
     distinct measure, and the per-passenger step is partially aggregated
     before the shuffle, so a passenger with many orders stays cheap.
     """
-    new_mark = registered.select("dt", "passenger_id").distinct().withColumn("_new", F.lit(True))
-    o = (day_orders.where(F.col("country_code").isNotNull())
-         .join(first_done, "passenger_id", "left")
-         .join(new_mark, ["dt", "passenger_id"], "left")
-         .select("dt", *CUBE_KEYS, "passenger_id", "price",
+    o = flag_exists(day_orders.where(F.col("country_code").isNotNull())
+                    .join(first_done, "passenger_id", "left"),
+                    registered, ["dt", "passenger_id"], "_new")
+    o = o.select("dt", *CUBE_KEYS, "passenger_id", "price",
                  F.col("status").isin(*DONE).alias("_done"),
                  (F.col("_first_done").isNull() | (F.col("_first_done") >= F.to_date("dt")))
                  .alias("_first"),
-                 F.coalesce(F.col("_new"), F.lit(False)).alias("_new"),
+                 "_new",
                  (F.col("pay_status") == 1).alias("_paid"),
-                 ((F.col("pay_status") == 1) & F.col("pay_mode").isin(2, 3)).alias("_online")))
+                 ((F.col("pay_status") == 1) & F.col("pay_mode").isin(2, 3)).alias("_online"))
     sub = [[], ["city_id"], ["product_id"], ["driver_serv_type"], ["city_id", "product_id"],
            ["city_id", "driver_serv_type"], ["product_id", "driver_serv_type"],
            ["city_id", "product_id", "driver_serv_type"]]
@@ -111,7 +110,7 @@ def passenger_cube(day_orders: DataFrame, first_done: DataFrame, registered: Dat
     )
     labelled = cube.select(
         "dt", "country_code",
-        *[F.when(F.col(f"_g_{k}") == 1, F.lit(ALL_VALUES).cast(t)).otherwise(F.col(k)).alias(k)
+        *[label_totals(k, f"_g_{k}", ALL_VALUES, t)
           for k, t in (("city_id", "long"), ("product_id", "int"), ("driver_serv_type", "int"))],
         *[c for c in cube.columns if c not in ("dt", *CUBE_KEYS, *g)])
     marks = (registered.select("dt", "passenger_id", F.lit(1).alias("_r"), F.lit(None).cast("int").alias("_a"))
