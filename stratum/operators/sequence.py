@@ -27,7 +27,10 @@ def next_in_sequence(df: DataFrame, keys: str | Sequence[str], order: str, out:
                      num_partitions: int | None = None) -> DataFrame:
     """Add ``out`` = the next ``order`` value of the same key (NULL for the last).
 
-    ``(keys, order)`` must be unique, ``order`` non-NULL.
+    ``(keys, order)`` must be unique, ``order`` non-NULL. ``num_partitions``
+    is the number of key ranges; by default it follows
+    ``spark.sql.shuffle.partitions``, which a large job sizes for its data
+    like every other shuffle (roughly input bytes / 200 MB).
     """
     spark = SparkSession.getActiveSession() or df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

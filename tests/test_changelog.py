@@ -120,3 +120,12 @@ def test_latest_state_ignores_order_and_is_idempotent(spark, small_root):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     again = cl.latest_state(a.withColumn("__deleted", F.lit("false")), ["id"])
     assert again.drop("__deleted").exceptAll(a.drop("__deleted")).count() == 0
+
+
+def test_a_key_with_a_third_of_the_rows_spans_several_range_partitions(spark):
+    hot = [(0, i) for i in range(3000)]
+    cold = [(k, t) for k in range(1, 2001) for t in (1, 2, 3)]
+    df = spark.createDataFrame(hot + cold, "k long, t long")
+    parts = (df.repartitionByRange(8, "k", "t").withColumn("p", F.spark_partition_id())
+             .where("k = 0").select("p").distinct().count())
+    assert parts >= 2
