@@ -62,11 +62,13 @@ def _ddl_columns(schema: T.StructType) -> str:
 
 
 def create_detail_table(spark: SparkSession, name: str, source_schema: T.StructType,
-                        location: str, partitions=("country_code", "dt"), fmt: str = "parquet") -> None:
-    """Create (if missing) a table with the source's columns, then text partition columns."""
+                        location: str, partitions=("country_code", "dt"), fmt: str = "parquet",
+                        compression: str = "snappy") -> None:
+    """Create (if missing) a table with the source's columns and comments, then text partition columns."""
     body = [f for f in source_schema.fields if f.name not in partitions]
     cols = _ddl_columns(T.StructType(body)) + ", " + ", ".join(f"`{p}` string" for p in partitions)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt} "
+              f"OPTIONS (compression '{compression}') "
               f"PARTITIONED BY ({', '.join(partitions)}) LOCATION '{location}'")
 
 
@@ -165,17 +167,19 @@ def loan_daily_schema_evolution_job(spark: SparkSession, root: str) -> DataFrame
     old_cols = ("terms bigint, customer_id bigint, date_entry string, month_entry string, "
                 "week_entry string, loan_count bigint, loan_amount_usd bigint")
     spark.sql(f"CREATE TABLE {table} ({old_cols}, country_code string, dt string) USING orc "
-              f"PARTITIONED BY (country_code, dt) LOCATION '{location}'")
+              f"OPTIONS (compression 'snappy') PARTITIONED BY (country_code, dt) LOCATION '{location}'")
     old_rows = daily.withColumn("loan_amount_usd", F.col("loan_amount_usd").cast("long")) \
         .withColumn("dt", F.lit("2025-01-10"))
     _insert_dynamic(spark, old_rows, table)
     # Type changes are not supported in place on file tables: redefine the table
     # over the same files with the wider type and the new column.
     spark.sql(f"DROP TABLE {table}")
-    new_cols = old_cols.replace("loan_amount_usd bigint", "loan_amount_usd double") + ", remark string"
-    spark.sql(f"CREATE TABLE {table} ({new_cols}, country_code string, dt string) USING orc "
-              f"PARTITIONED BY (country_code, dt) LOCATION '{location}'")
+    wider = old_cols.replace("loan_amount_usd bigint", "loan_amount_usd double")
+    spark.sql(f"CREATE TABLE {table} ({wider}, country_code string, dt string) USING orc "
+              f"OPTIONS (compression 'snappy') PARTITIONED BY (country_code, dt) LOCATION '{location}'")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    # Adding a column is supported in place; files written before it read it as NULL.
+    spark.sql(f"ALTER TABLE {table} ADD COLUMNS (remark string)")
     new_rows = daily.withColumn("remark", F.lit(None).cast("string")).withColumn("dt", F.lit("2025-01-11"))
     _insert_dynamic(spark, new_rows, table)
     return spark.table(table).select(*EVOLVED_COLS)
