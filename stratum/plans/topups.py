@@ -388,3 +388,60 @@ SELECT id, __table, order_no, user_id, order_status, actual_pay_amount, create_t
        epoch_ms(__ts_ms) AS valid_from, epoch_ms(next_ts) AS valid_to
 FROM chained WHERE __deleted <> 'true'
 """
+
+
+# --- hourly and daily snapshots of the top-up table ----------------------------------------
+
+def _local_ms_text(c: str) -> Column:
+    return F.date_format(_plus_hours(millis_to_ts(c), 1), "yyyy-MM-dd HH:mm:ss")
+
+
+def payment_hourly_clean(changes: DataFrame) -> DataFrame:
+    """Per landing hour: the latest live record per (id, shard), times as UTC+1 text."""
+    winners = cl.latest_state(changes.withColumn("hour", F.lpad("hour", 2, "0")), ["dt", "hour", *KEY])
+    return winners.select(*KEY, "order_no", "user_id", "order_status", "actual_pay_amount",
+                          _local_ms_text("create_time").alias("create_time"),
+                          _local_ms_text("update_time").alias("update_time"),
+                          F.lit("nal").alias("country_code"), "dt", "hour")
+
+
+def payment_hourly_clean_job(spark: SparkSession, root: str) -> DataFrame:
+    from stratum.session import job_dir
+    from stratum.sources.sinks import overwrite_partitions, read_partitioned
+    out = payment_hourly_clean(_changes(spark, root))
+    path = job_dir(spark, "payment_hourly_clean")
+    overwrite_partitions(out, path, ["country_code", "dt", "hour"])
+    return read_partitioned(spark, path, out.schema).select(*out.columns)
+
+
+def payment_daily_close(changes: DataFrame, day: str) -> DataFrame:
+    """The whole top-up table after the landing hour that closes local day ``day`` (UTC 22)."""
+    live = cl.latest_state(cl.landed_between(changes, None, f"{day} 22"), KEY)
+    return live.select(*KEY, "order_no", "user_id", "order_status", "actual_pay_amount",
+                       _local_ms_text("create_time").alias("create_time"),
+                       _local_ms_text("update_time").alias("update_time"), F.lit(day).alias("dt"))
+
+
+def payment_daily_close_job(spark: SparkSession, root: str, day: str = "2025-01-05") -> DataFrame:
+    return payment_daily_close(_changes(spark, root), day)
+
+
+PAYMENT_HOURLY_CLEAN_SQL = f"""
+SELECT id, __table, order_no, user_id, order_status, actual_pay_amount,
+       strftime(epoch_ms(TRY_CAST(create_time AS BIGINT)) + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S') AS create_time,
+       strftime(epoch_ms(TRY_CAST(update_time AS BIGINT)) + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S') AS update_time,
+       'nal' AS country_code, dt, lpad(hour, 2, '0') AS hour
+FROM (SELECT *, row_number() OVER (PARTITION BY dt, lpad(hour, 2, '0'), id, __table {_RANK}) AS rn
+      FROM payment_changes) r
+WHERE rn = 1 AND __deleted = 'false'
+"""
+
+PAYMENT_DAILY_CLOSE_SQL = f"""
+SELECT id, __table, order_no, user_id, order_status, actual_pay_amount,
+       strftime(epoch_ms(TRY_CAST(create_time AS BIGINT)) + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S') AS create_time,
+       strftime(epoch_ms(TRY_CAST(update_time AS BIGINT)) + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S') AS update_time,
+       '2025-01-05' AS dt
+FROM (SELECT *, row_number() OVER (PARTITION BY id, __table {_RANK}) AS rn
+      FROM payment_changes WHERE dt || ' ' || lpad(hour, 2, '0') <= '2025-01-05 22') r
+WHERE rn = 1 AND __deleted = 'false'
+"""
