@@ -90,9 +90,12 @@ def promote(spark: SparkSession, source: DataFrame, table: str, location: str, d
         out.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
-    counts = partition_counts(out, ["country_code", "dt"])
-    write_success_markers(spark, location, counts, ["country_code", "dt"])
-    return int(counts.agg(F.sum("count")).first()[0] or 0)
+    counts = partition_counts(spark.table(table).where(F.col("dt") == dt), ["country_code", "dt"]).cache()
+    try:
+        write_success_markers(spark, location, counts, ["country_code", "dt"])
+        return int(counts.agg(F.sum("count")).first()[0] or 0)
+    finally:
+        counts.unpersist()
 
 
 def table_promote_job(spark: SparkSession, root: str, dt: str = L.EXTRACT_DAY) -> DataFrame:
@@ -109,8 +112,7 @@ def loan_extract_ingest_job(spark: SparkSession, root: str, dt: str = L.EXTRACT_
                             num_ranges: int = 8) -> DataFrame:
     """Full extract of the loan order table into raw partition dt, gated on order_id."""
     use_utc(spark)
-    source = in_key_ranges(read_table(spark, root, "loan_orders").where(F.col("dt") == dt),
-                           "order_id", num_ranges)
+    source = in_key_ranges(read_table(spark, root, "loan_orders"), "order_id", num_ranges)
     path = job_dir(spark, "loan_extract")
     ingest_full(source, ["order_id"], path, dt)
     return read_partitioned(spark, path, SCHEMAS["loan_orders"]).where(F.col("dt") == dt).select(*LOAN_COLS)
@@ -303,7 +305,7 @@ FROM (SELECT dt, hour,
       FROM {t}) x
 GROUP BY dt, hour""" for t in ("passenger_changes", "payment_changes"))
 
-LOAN_EXTRACT_INGEST_SQL = "SELECT * FROM loan_orders WHERE dt = '2025-01-11'"
+LOAN_EXTRACT_INGEST_SQL = "SELECT * EXCLUDE (dt), '2025-01-11' AS dt FROM loan_orders"
 
 TABLE_PROMOTE_SQL = "SELECT * EXCLUDE (dt), 'nal' AS country_code, '2025-01-11' AS dt FROM loan_orders"
 
