@@ -52,13 +52,14 @@ def first_done_dates(orders: DataFrame) -> DataFrame:
 
 
 def passenger_cube(day_orders: DataFrame, first_done: DataFrame, registered: DataFrame,
-                   active: DataFrame) -> DataFrame:
+                   active: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Twelve measures by country with every subset of city, product and service type.
 
     ``day_orders``: the run days' orders (column ``dt``), test rows removed,
     one row per (dt, order_id). ``first_done``: per passenger the first
     create_date of a done order. ``registered`` / ``active``: (dt, passenger_id)
     of passengers registering / logging in on dt, from that day's dimension.
+    Every run day from ``first_day`` to ``last_day`` gets its user-totals row.
 
     Distinct passenger counts are computed without one distinct aggregate per
     measure: the eight grouping sets are requested with the passenger as an
@@ -113,22 +114,21 @@ def passenger_cube(day_orders: DataFrame, first_done: DataFrame, registered: Dat
         *[label_totals(k, f"_g_{k}", ALL_VALUES, t)
           for k, t in (("city_id", "long"), ("product_id", "int"), ("driver_serv_type", "int"))],
         *[c for c in cube.columns if c not in ("dt", *CUBE_KEYS, *g)])
-    marks = (registered.select("dt", "passenger_id", F.lit(1).alias("_r"), F.lit(None).cast("int").alias("_a"))
-             .unionByName(active.select("dt", "passenger_id", F.lit(None).cast("int").alias("_r"),
-                                        F.lit(1).alias("_a"))))
-    totals = (marks.groupBy("dt").agg(F.count("_r").alias("new_users"), F.count("_a").alias("act_users"))
-              .select("dt", F.lit("nal").alias("country_code"),
-                      F.lit(ALL_VALUES).cast("long").alias("city_id"),
-                      F.lit(ALL_VALUES).cast("int").alias("product_id"),
-                      F.lit(ALL_VALUES).cast("int").alias("driver_serv_type"),
-                      "new_users", "act_users"))
-    run_days = day_orders.select("dt").distinct()
-    totals = totals.join(run_days, "dt", "left_semi")
-    joined = labelled.join(totals, ["dt", *CUBE_KEYS], "full")
+    marks = (registered.select("dt", F.lit(1).alias("_r"), F.lit(None).cast("int").alias("_a"))
+             .unionByName(active.select("dt", F.lit(None).cast("int").alias("_r"), F.lit(1).alias("_a"))))
+    counts = marks.groupBy("dt").agg(F.count("_r").alias("new_users"), F.count("_a").alias("act_users"))
+    spine = date_spine(day_orders.sparkSession, first_day, last_day, "dt", as_text=True)
+    totals = spine.join(counts, "dt", "left").select(
+        "dt", F.lit("nal").alias("country_code"), F.lit(ALL_VALUES).cast("long").alias("city_id"),
+        F.lit(ALL_VALUES).cast("int").alias("product_id"),
+        F.lit(ALL_VALUES).cast("int").alias("driver_serv_type"), "new_users", "act_users")
+    # Cube rows and user-totals rows share at most one key, so one aggregate merges them.
+    measures = {c: "long" for c in CUBE_COLUMNS[5:-1]}
+    merged = stack_and_collapse([labelled, totals], ["dt", *CUBE_KEYS], measures)
     zero = F.lit(0).cast("long")
-    return joined.select(
+    return merged.select(
         "dt", *CUBE_KEYS,
-        *[F.coalesce(F.col(c).cast("long"), zero).alias(c) for c in CUBE_COLUMNS[5:-1]],
+        *[F.coalesce(F.col(c), zero).alias(c) for c in CUBE_COLUMNS[5:-1]],
         zero.alias("fraud_user_cnt"))
 
 
@@ -145,7 +145,7 @@ def passenger_cube_job(spark: SparkSession, root: str, day: str = P.RUN_DAY) ->
     registered = dim.where(F.col("register_date") == day).select(F.lit(day).alias("dt"), "passenger_id")
     active = dim.where(F.col("login_date") == day).select(F.lit(day).alias("dt"), "passenger_id")
     cube = passenger_cube(cube_orders(orders, day, day), first_done_dates(orders),
-                          registered, active)
+                          registered, active, day, day)
     path = job_dir(spark, "passenger_cube")
     overwrite_partitions(cube, path, ["country_code", "dt"])
     return read_partitioned(spark, path, cube.schema).where(F.col("dt") == day).select(*CUBE_COLUMNS)
@@ -165,7 +165,7 @@ def passenger_cube_range(spark: SparkSession, root: str, first_day: str, last_da
     registered = marks.where("registered").select("dt", "passenger_id")
     active = marks.where("active").select("dt", "passenger_id")
     return passenger_cube(cube_orders(orders, first_day, last_day), first_done_dates(orders),
-                          registered, active)
+                          registered, active, first_day, last_day)
 
 
 def passenger_cube_backfill_job(spark: SparkSession, root: str, first_day: str = "2024-12-21",

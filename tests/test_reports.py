@@ -46,10 +46,11 @@ def test_cube_keeps_real_null_keys_apart_from_totals(spark):
         "passenger_id long, status int, pay_status int, pay_mode int, price long")
     empty_days = spark.createDataFrame([], "dt string, passenger_id long")
     first = spark.createDataFrame([], "passenger_id long, _first_done string")
-    cube = R.passenger_cube(orders, first, empty_days, empty_days)
+    cube = R.passenger_cube(orders, first, empty_days, empty_days, "2025-01-05", "2025-01-05")
     cities = {r.city_id for r in cube.collect()}
     assert None in cities and -10000 in cities
-    assert cube.count() == 8
+    # Eight grouping sets for NG plus the user-totals row of 'nal'.
+    assert cube.count() == 9
 
 
 def test_a_single_duplicate_fails_the_gate(spark):
