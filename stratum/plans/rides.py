@@ -39,8 +39,13 @@ def _orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_order_rows(orders: DataFrame, keys=("dt", "order_id")) -> DataFrame:
-    """One row per key: the row with the latest update_time (ties are copies)."""
-    return top_per_key(orders, list(keys), [F.col("update_time").desc()])
+    """One row per key: the row with the latest update_time (ties are copies).
+
+    When update_time is itself a key, the earliest dt wins, so the row keeps
+    the day the version was first delivered.
+    """
+    order = [F.col("update_time").desc()] if "update_time" not in keys else [F.col("dt").asc()]
+    return top_per_key(orders, list(keys), order)
 
 
 # --- passenger cube -----------------------------------------------------------------
@@ -516,3 +521,33 @@ RIDE_ORDERS_PARTITION_LOAD_SQL = "SELECT * FROM ride_orders"
 
 PASSENGER_CUBE_BACKFILL_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM ({_cube_sql(d)}) c{i}" for i, d in enumerate(P.days("2024-12-21", "2025-01-11")))
+
+
+def ride_order_history(orders: DataFrame) -> DataFrame:
+    """Type-2 history of ride orders from the daily increments.
+
+    Each distinct (order_id, update_time) is one version, valid from its
+    update time until the order's next update (NULL while current). Times
+    stay UTC+1 text as stored; the next update is found with range
+    partitioning, so an order with many updates does not make a hot task.
+    """
+    from stratum.operators.sequence import next_in_sequence
+    versions = latest_order_rows(orders, ["order_id", "update_time"]).select(*RIDE_COLS)
+    chained = next_in_sequence(versions, "order_id", "update_time", "valid_to")
+    return chained.select(*[c for c in RIDE_COLS if c != "dt"], F.col("dt").alias("first_seen_dt"),
+                          F.col("update_time").alias("valid_from"), "valid_to")
+
+
+def ride_order_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return ride_order_history(_orders(spark, root))
+
+
+RIDE_ORDER_HISTORY_SQL = """
+WITH v AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, update_time ORDER BY dt) AS rn FROM ride_orders) x
+  WHERE rn = 1)
+SELECT * EXCLUDE (dt), dt AS first_seen_dt, update_time AS valid_from,
+       lead(update_time) OVER (PARTITION BY order_id ORDER BY update_time) AS valid_to
+FROM v
+"""
