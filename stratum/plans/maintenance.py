@@ -19,8 +19,8 @@ from stratum.operators.quality import key_stats, require_unique
 from stratum.plans import loans as L
 from stratum.session import job_dir, use_utc
 from stratum.sources.extract import in_key_ranges, ingest_full
-from stratum.sources.sinks import (overwrite_partitions, partition_counts, read_partitioned,
-                                   write_success_markers)
+from stratum.sources.sinks import (insert_partitions, overwrite_partitions, partition_counts,
+                                   read_partitioned, write_success_markers)
 from stratum.sources.tables import SCHEMAS, read_table
 
 LOAN_COLS = [f.name for f in SCHEMAS["loan_orders"].fields]
@@ -84,12 +84,7 @@ def promote(spark: SparkSession, source: DataFrame, table: str, location: str, d
     create_detail_table(spark, table, body.schema, location)
     require_unique(body, key, table)
     out = body.withColumns({"country_code": F.lit(country), "dt": F.lit(dt)})
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+    insert_partitions(spark, out, table)
     counts = partition_counts(spark.table(table).where(F.col("dt") == dt), ["country_code", "dt"]).cache()
     try:
         write_success_markers(spark, location, counts, ["country_code", "dt"])
@@ -172,7 +167,7 @@ def loan_daily_schema_evolution_job(spark: SparkSession, root: str) -> DataFrame
               f"OPTIONS (compression 'snappy') PARTITIONED BY (country_code, dt) LOCATION '{location}'")
     old_rows = daily.withColumn("loan_amount_usd", F.col("loan_amount_usd").cast("long")) \
         .withColumn("dt", F.lit("2025-01-10"))
-    _insert_dynamic(spark, old_rows, table)
+    insert_partitions(spark, old_rows, table)
     # Type changes are not supported in place on file tables: redefine the table
     # over the same files with the wider type and the new column.
     spark.sql(f"DROP TABLE {table}")
@@ -183,19 +178,10 @@ def loan_daily_schema_evolution_job(spark: SparkSession, root: str) -> DataFrame
     # Adding a column is supported in place; files written before it read it as NULL.
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS (remark string)")
     new_rows = daily.withColumn("remark", F.lit(None).cast("string")).withColumn("dt", F.lit("2025-01-11"))
-    _insert_dynamic(spark, new_rows, table)
+    insert_partitions(spark, new_rows, table)
     return spark.table(table).select(*EVOLVED_COLS)
 
 
-def _insert_dynamic(spark: SparkSession, df: DataFrame, table: str) -> None:
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
-
-
 # --- landing validation and audit -----------------------------------------------------------
 
 def bad_row_reason() -> Column:

@@ -13,6 +13,7 @@ the landing hours ``'D-1 23'`` to ``'D 22'``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from stratum.operators.history import (build_history, history_at, history_curren
 from stratum.operators.joins import join_small
 from stratum.operators.quality import require_unique
 from stratum.session import job_dir, use_utc
-from stratum.sources.sinks import overwrite_partitions, read_partitioned
+from stratum.sources.sinks import insert_partitions, overwrite_partitions, read_partitioned
 from stratum.sources.tables import read_table
 
 PAYLOAD = ["take_order", "avg_score", "bonus", "balance", "city_id", "language",
@@ -128,26 +129,36 @@ def write_snapshot(spark: SparkSession, snap: DataFrame, path: str) -> None:
 
 def passenger_snapshot_chain(spark: SparkSession, base: DataFrame, changes: DataFrame,
                              path: str, first_day: str = FIRST_DAY,
-                             last_day: str = LAST_DAY) -> DataFrame:
+                             last_day: str = LAST_DAY, buckets: int | None = None) -> DataFrame:
     """Roll the snapshot forward one day at a time, each day read from the last write.
 
-    The day's net changes for the whole range are computed once and stored,
-    so each daily step scans one small partition of them. Reading the
-    previous partition back cuts the lineage, so the plan stays one merge deep.
+    Snapshots are stored in a table partitioned by dt and bucketed by
+    passenger_id, so each day's merge reads yesterday's partition already
+    hash-distributed on the key and shuffles only that day's net changes.
+    The net changes for the whole range are computed once and stored, so
+    each daily step scans one small partition of them. Reading the previous
+    partition back also cuts the lineage, so the plan stays one merge deep.
     """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     net_path = f"{path}/_net_changes"
     overwrite_partitions(passenger_daily_changes(changes, first_day, last_day), net_path, ["dt"])
     net_all = spark.read.parquet(net_path)
-    snap_path = f"{path}/snapshot"
-    schema = None
+    table = f"passenger_snapshot_{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                     for f in base.select(*SNAPSHOT_COLS).schema.fields if f.name != "dt")
+    spark.sql(f"CREATE TABLE {table} ({cols}, dt string) USING parquet PARTITIONED BY (dt) "
+              f"CLUSTERED BY (passenger_id) INTO {n} BUCKETS LOCATION '{path}/snapshot'")
     prev = base.select(*SNAPSHOT_COLS)
     for day in days(first_day, last_day):
         net = net_all.where(F.col("dt") == day)
-        snap = merge_day(prev, net, day).select(*SNAPSHOT_COLS)
-        write_snapshot(spark, snap, snap_path)
-        schema = schema or snap.schema
-        prev = read_partitioned(spark, snap_path, schema).where(F.col("dt") == day)
-    return read_partitioned(spark, snap_path, schema)
+        snap = merge_day(prev, net, day).select(*SNAPSHOT_COLS).persist()
+        try:
+            require_unique(snap, ["passenger_id"], "passenger snapshot")
+            insert_partitions(spark, snap, table)
+        finally:
+            snap.unpersist()
+        prev = spark.table(table).where(F.col("dt") == day)
+    return spark.table(table)
 
 
 def passenger_snapshot_chain_job(spark: SparkSession, root: str) -> DataFrame:

@@ -35,6 +35,21 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
      .save(path))
 
 
+def insert_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Insert into a catalog table, replacing only the partitions present in ``df``.
+
+    Columns bind by name: ``df`` is reordered to the table's column order. A
+    bucketed table is written bucketed, so later joins on its key can read it
+    without a shuffle.
+    """
+    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+
+
 def partition_counts(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     """Rows per partition of a result, computed as one aggregate."""
     return df.groupBy(*partition_cols).count()
