@@ -101,6 +101,11 @@ def to_usd(amount: str | Column) -> Column:
     return (dec / 100 * F.lit(USD_RATE).cast("decimal(10,4)") / 100).cast("double")
 
 
+def money_sum(c: str | Column) -> Column:
+    """Sum of a money column held as double, added in decimal so the total does not depend on row order."""
+    return F.sum(col_(c).cast("decimal(38,6)")).cast("double")
+
+
 def lenient_number(c: str | Column) -> Column:
     """Text to double; unparsable non-NULL text gives 0, NULL stays NULL."""
     c = col_(c)

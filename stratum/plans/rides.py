@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions.expressions import ALL_VALUES, local_text_in_zone
+from stratum.functions.expressions import ALL_VALUES, local_text_in_zone, money_sum
 from stratum.operators.aggregates import date_spine, label_totals, stack_and_collapse
 from stratum.operators.changelog import top_per_key
 from stratum.operators.joins import attach_aggregate, flag_exists, join_small
@@ -222,7 +222,7 @@ def online_revenue(orders: DataFrame) -> DataFrame:
     amount = sum(F.coalesce(F.col(c).cast("double"), F.lit(0.0))
                  for c in ("price", "tip", "surcharge", "pax_insurance_price"))
     return rows.groupBy("dt", "country_code", "city_id", "product_id").agg(
-        F.sum(F.when(paid, amount).otherwise(F.lit(0.0))).alias("online_pay_amount"))
+        money_sum(F.when(paid, amount).otherwise(F.lit(0.0))).alias("online_pay_amount"))
 
 
 def online_revenue_job(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +235,7 @@ def platform_take(orders: DataFrame, payments: DataFrame) -> DataFrame:
     p = payments.select(F.col("id").alias("order_id"), "amount", "coupon_amount")
     tuples = o.join(p, "order_id", "inner").distinct()
     return tuples.groupBy("dt", "product_id").agg(
-        F.sum(F.col("amount") + F.col("coupon_amount") - F.col("driver_price")).alias("take_amount"))
+        money_sum(F.col("amount") + F.col("coupon_amount") - F.col("driver_price")).alias("take_amount"))
 
 
 def platform_take_job(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +270,7 @@ def ride_order_wide(orders: DataFrame, clicks: DataFrame, payments: DataFrame,
                          [F.count(F.lit(1)).alias("driver_click_times")])
     pay = payments.select(F.col("id").alias("order_id"), "amount")
     w = attach_aggregate(w, pay, ["order_id"], [F.count(F.lit(1)).alias("pay_count"),
-                                                F.sum("amount").alias("paid_amount")])
+                                                money_sum("amount").alias("paid_amount")])
     reg = base.select("passenger_id", F.col("register_time").alias("passenger_register_time"))
     w = w.join(reg, "passenger_id", "left")
     return w.select(*RIDE_COLS, "driver_click_times", "pay_count", "paid_amount",
@@ -293,7 +293,7 @@ def ride_finance_daily_job(spark: SparkSession, root: str) -> DataFrame:
     """Online revenue, platform take and finished orders as one row per day and product."""
     orders = _orders(spark, root)
     revenue = online_revenue(orders).groupBy("dt", "product_id").agg(
-        F.sum("online_pay_amount").alias("online_pay_amount"))
+        money_sum("online_pay_amount").alias("online_pay_amount"))
     take = platform_take(orders, read_table(spark, root, "ride_payments"))
     finished = (orders.where(F.col("status") == 5).groupBy("dt", "product_id")
                 .agg(F.count_distinct("order_id").alias("finished_orders")))
@@ -444,11 +444,11 @@ GROUP BY days.dt
 
 ONLINE_REVENUE_SQL = """
 SELECT dt, country_code, city_id, product_id,
-       sum(CASE WHEN is_finished_pay = 1 AND is_succ_pay = 1 AND pay_mode NOT IN (0, 1) AND status = 5
-                     AND product_id IN (1, 2, 3, 4)
-                THEN coalesce(price, 0) + coalesce(tip, 0) + coalesce(surcharge, 0)
-                     + coalesce(pax_insurance_price, 0)
-                ELSE 0 END)::DOUBLE AS online_pay_amount
+       CAST(sum(CAST(CASE WHEN is_finished_pay = 1 AND is_succ_pay = 1 AND pay_mode NOT IN (0, 1)
+                               AND status = 5 AND product_id IN (1, 2, 3, 4)
+                          THEN coalesce(price, 0) + coalesce(tip, 0) + coalesce(surcharge, 0)
+                               + coalesce(pax_insurance_price, 0)
+                          ELSE 0 END AS DECIMAL(38,6))) AS DOUBLE) AS online_pay_amount
 FROM (SELECT *, row_number() OVER (PARTITION BY order_id, dt ORDER BY update_time DESC) AS rn
       FROM ride_orders
       WHERE city_id IS NOT NULL AND city_id NOT IN (999001, 99901) AND product_id <> 99) x
@@ -457,7 +457,8 @@ GROUP BY dt, country_code, city_id, product_id
 """
 
 PLATFORM_TAKE_SQL = """
-SELECT dt, product_id, sum(amount + coupon_amount - driver_price) AS take_amount
+SELECT dt, product_id,
+       CAST(sum(CAST(amount + coupon_amount - driver_price AS DECIMAL(38,6))) AS DOUBLE) AS take_amount
 FROM (SELECT DISTINCT o.dt, o.product_id, o.order_id, o.price, o.driver_price, p.amount, p.coupon_amount
       FROM ride_orders o JOIN ride_payments p ON o.order_id = p.id) t
 GROUP BY dt, product_id
@@ -480,7 +481,8 @@ SELECT o.*, c.n AS driver_click_times, p.n AS pay_count, p.amt AS paid_amount,
        b.register_time AS passenger_register_time
 FROM ride_orders o
 LEFT JOIN (SELECT order_id, dt, count(*) AS n FROM order_clicks GROUP BY 1, 2) c USING (order_id, dt)
-LEFT JOIN (SELECT id, count(*) AS n, sum(amount) AS amt FROM ride_payments GROUP BY 1) p ON p.id = o.order_id
+LEFT JOIN (SELECT id, count(*) AS n, CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) AS amt
+           FROM ride_payments GROUP BY 1) p ON p.id = o.order_id
 LEFT JOIN passenger_base b ON b.passenger_id = o.passenger_id
 """
 
@@ -492,7 +494,8 @@ WHERE rn = 1
 """
 
 RIDE_FINANCE_DAILY_SQL = f"""
-WITH rev AS (SELECT dt, product_id, sum(online_pay_amount) AS online_pay_amount
+WITH rev AS (SELECT dt, product_id,
+                    CAST(sum(CAST(online_pay_amount AS DECIMAL(38,6))) AS DOUBLE) AS online_pay_amount
              FROM ({ONLINE_REVENUE_SQL}) r GROUP BY 1, 2),
 take AS ({PLATFORM_TAKE_SQL}),
 fin AS (SELECT dt, product_id, count(DISTINCT order_id) AS finished_orders FROM ride_orders
