@@ -144,42 +144,66 @@ def cube_orders(orders: DataFrame, first_day: str, last_day: str) -> DataFrame:
     return latest_order_rows(scoped)
 
 
+def _cube_from_marks(orders: DataFrame, marks: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    registered = marks.where("registered").select("dt", "passenger_id")
+    active = marks.where("active").select("dt", "passenger_id")
+    return passenger_cube(cube_orders(orders, first_day, last_day), first_done_dates(orders),
+                          registered, active, first_day, last_day)
+
+
+def _write_cube(spark: SparkSession, cube: DataFrame, marks: DataFrame, first_day: str,
+                last_day: str) -> DataFrame:
+    """Write the cube's dt partitions and read them back.
+
+    The registration and login marks feed three branches of the plan; they
+    are persisted for the write so their inputs are ranked once. The marks
+    hold one row per passenger registering or logging in on a run day, far
+    fewer than the passenger table.
+    """
+    marks.persist()
+    try:
+        path = job_dir(spark, "passenger_cube")
+        overwrite_partitions(cube, path, ["country_code", "dt"])
+    finally:
+        marks.unpersist()
+    return (read_partitioned(spark, path, cube.schema)
+            .where((F.col("dt") >= first_day) & (F.col("dt") <= last_day)).select(*CUBE_COLUMNS))
+
+
 def passenger_cube_job(spark: SparkSession, root: str, day: str = P.RUN_DAY) -> DataFrame:
     orders = _orders(spark, root)
     dim = P.passenger_dimension_job(spark, root, day)
-    registered = dim.where(F.col("register_date") == day).select(F.lit(day).alias("dt"), "passenger_id")
-    active = dim.where(F.col("login_date") == day).select(F.lit(day).alias("dt"), "passenger_id")
-    cube = passenger_cube(cube_orders(orders, day, day), first_done_dates(orders),
-                          registered, active, day, day)
-    path = job_dir(spark, "passenger_cube")
-    overwrite_partitions(cube, path, ["country_code", "dt"])
-    return read_partitioned(spark, path, cube.schema).where(F.col("dt") == day).select(*CUBE_COLUMNS)
+    marks = (dim.select(F.lit(day).alias("dt"), "passenger_id",
+                        F.coalesce(F.col("register_date") == day, F.lit(False)).alias("registered"),
+                        F.coalesce(F.col("login_date") == day, F.lit(False)).alias("active"))
+             .where(F.col("registered") | F.col("active")))
+    return _write_cube(spark, _cube_from_marks(orders, marks, day, day), marks, day, day)
 
 
-def passenger_cube_range(spark: SparkSession, root: str, first_day: str, last_day: str) -> DataFrame:
+def activity_marks(spark: SparkSession, root: str, first_day: str, last_day: str) -> DataFrame:
+    """(dt, passenger_id, registered, active) for every run day, from the state intervals."""
+    changes = P._changes(spark, root)
+    base = read_table(spark, root, "passenger_base")
+    return P.activity_days(P.passenger_state_intervals(base, changes, last_day), first_day, last_day)
+
+
+def passenger_cube_range(spark: SparkSession, root: str, first_day: str, last_day: str,
+                         marks: DataFrame | None = None) -> DataFrame:
     """The cube for every run day of a range in one job.
 
     Each passenger's first done date is computed once and compared with each
     order's day; registrations and logins per day come from the passenger
     state intervals, so no per-day dimension is materialised.
     """
-    orders = _orders(spark, root)
-    changes = P._changes(spark, root)
-    base = read_table(spark, root, "passenger_base")
-    marks = P.activity_days(P.passenger_state_intervals(base, changes, last_day), first_day, last_day)
-    registered = marks.where("registered").select("dt", "passenger_id")
-    active = marks.where("active").select("dt", "passenger_id")
-    return passenger_cube(cube_orders(orders, first_day, last_day), first_done_dates(orders),
-                          registered, active, first_day, last_day)
+    marks = marks if marks is not None else activity_marks(spark, root, first_day, last_day)
+    return _cube_from_marks(_orders(spark, root), marks, first_day, last_day)
 
 
 def passenger_cube_backfill_job(spark: SparkSession, root: str, first_day: str = "2024-12-21",
                                 last_day: str = "2025-01-11") -> DataFrame:
-    cube = passenger_cube_range(spark, root, first_day, last_day)
-    path = job_dir(spark, "passenger_cube")
-    overwrite_partitions(cube, path, ["country_code", "dt"])
-    return (read_partitioned(spark, path, cube.schema)
-            .where((F.col("dt") >= first_day) & (F.col("dt") <= last_day)).select(*CUBE_COLUMNS))
+    marks = activity_marks(spark, root, first_day, last_day)
+    cube = passenger_cube_range(spark, root, first_day, last_day, marks)
+    return _write_cube(spark, cube, marks, first_day, last_day)
 
 
 def passenger_first_finish_job(spark: SparkSession, root: str) -> DataFrame:
