@@ -304,35 +304,38 @@ def passenger_state_intervals(base: DataFrame, changes: DataFrame,
 
     For each passenger the winning record of each local landing day is found
     first (partial top-1 before the shuffle, at most one row per passenger and
-    day), then a running maximum over those few rows gives the state after
-    each day; it holds until the next day with changes (``to_day`` NULL: still
-    current). The base row holds until the first change. Only live states are
+    day). The base row joins those candidates ranked below every change, and
+    one running maximum per passenger over these few rows gives the state
+    after each day; it holds until the next day with changes (``to_day`` NULL:
+    still current; ``from_day`` NULL: the base state). Only live states are
     returned. The closing snapshot of day D is the intervals containing D.
     """
+    def rec(ts, file, pos, deleted, cols):
+        return F.struct(ts.alias("__ts_ms"), file.alias("__file"), pos.alias("__pos"),
+                        deleted.alias("is_deleted"), *cols).alias("_rec")
+
     net = (cl.latest_records(
                changes.where(F.col("dt") <= last_day)
                .withColumn("_day", cl.local_landing_day())
                .where(F.col("_day") <= last_day), ["_day", "id"])
            .select(F.col("id").alias("passenger_id"), "_day",
-                   F.struct(F.col("__ts_ms"), F.col("__file"),
-                            F.col("__pos").try_cast("decimal(38,0)").alias("__pos"),
-                            F.col("is_deleted"),
-                            *[(local_epoch(c) if c in TIME_COLS else F.col(c)).alias(c)
-                              for c in PAYLOAD]).alias("_rec")))
+                   rec(F.col("__ts_ms"), F.col("__file"), F.col("__pos").try_cast("decimal(38,0)"),
+                       F.col("is_deleted"),
+                       [(local_epoch(c) if c in TIME_COLS else F.col(c)).alias(c) for c in PAYLOAD])))
+    base_rec = base.select(
+        "passenger_id", F.lit("").alias("_day"),
+        rec(F.lit(-1).cast("long"), F.lit(""), F.lit(-1).cast("decimal(38,0)"), F.lit(False),
+            [F.col(c) for c in PAYLOAD]))
     w = Window.partitionBy("passenger_id").orderBy("_day")
-    running = (net.withColumn("_state", F.max("_rec").over(
+    running = (net.unionByName(base_rec)
+               .withColumn("_state", F.max("_rec").over(
                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
                .withColumn("_until", F.lead("_day").over(w)))
-    changed = (running.where(~F.col("_state.is_deleted"))
-               .select("passenger_id", F.col("_day").alias("from_day"),
-                       F.col("_until").alias("to_day"),
-                       *[F.col(f"_state.{c}").alias(c) for c in PAYLOAD]))
-    first_change = net.groupBy("passenger_id").agg(
-        F.date_format(F.min(F.to_date("_day")), "yyyy-MM-dd").alias("to_day"))
-    base_rows = (base.join(first_change, "passenger_id", "left")
-                 .select("passenger_id", F.lit(None).cast("string").alias("from_day"),
-                         "to_day", *PAYLOAD))
-    return changed.unionByName(base_rows)
+    return (running.where(~F.col("_state.is_deleted"))
+            .select("passenger_id",
+                    F.when(F.col("_day") != "", F.col("_day")).alias("from_day"),
+                    F.col("_until").alias("to_day"),
+                    *[F.col(f"_state.{c}").alias(c) for c in PAYLOAD]))
 
 
 def passenger_states(base: DataFrame, changes: DataFrame, first_day: str = FIRST_DAY,
