@@ -4,13 +4,19 @@ Each micro-batch is reduced to its winning record per key, then merged with
 the previous state version by the change-log rank ``(__ts_ms, __file,
 numeric __pos)``. The state keeps every key's winning record *including
 deletes* (tombstones), so an older update landing after a delete cannot
-revive the key. Every batch writes a new state version named by its batch
-id: replaying a batch after a restart recomputes the same version from the
-same predecessor, so nothing is applied twice.
+revive the key.
+
+State versions live in one table under the state folder, partitioned by
+``version`` (the micro-batch id) and bucketed by key. A batch reads the
+newest earlier version already distributed by key and joins it with the
+batch's winners, so only the batch is shuffled. Replaying a batch after a
+restart rewrites its own version from the same predecessor, so nothing is
+applied twice. The bucket count is fixed per state folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,47 +25,76 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stratum.operators.changelog import rank_desc, top_per_key
+from stratum.sources.sinks import insert_partitions
 
-VERSION_PREFIX = "version="
+STATE_BUCKETS = 64
+RANK_FIELDS = ["__ts_ms", "__file", "__pos"]
 
 
-def _versions(spark: SparkSession, state_dir: str) -> list[int]:
-    """Committed state versions (a listing of one folder per micro-batch)."""
+def _state_table(spark: SparkSession, state_dir: str, schema: T.StructType, keys: Sequence[str],
+                 buckets: int = STATE_BUCKETS) -> str:
+    """The catalog table over the state folder, created (or re-attached after a restart) on demand."""
+    name = "stream_state_" + hashlib.sha1(state_dir.encode()).hexdigest()[:16]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}, version bigint) USING parquet "
+              f"PARTITIONED BY (version) CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS "
+              f"LOCATION '{state_dir}'")
+    if _exists(spark, state_dir):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return name
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
-
-
-def read_state(spark: SparkSession, state_dir: str, schema: T.StructType,
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    """Committed state versions (partitions appear only when a batch's write commits)."""
+    return sorted(int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
+
+
+def read_state(spark: SparkSession, state_dir: str, schema: T.StructType, keys: Sequence[str],
                before: int | None = None) -> DataFrame | None:
     """The newest committed state version (older than ``before`` when given)."""
-    vs = [v for v in _versions(spark, state_dir) if before is None or v < before]
+    table = _state_table(spark, state_dir, schema, keys)
+    vs = [v for v in _versions(spark, table) if before is None or v < before]
     if not vs:
         return None
-    return spark.read.schema(schema).parquet(f"{state_dir}/{VERSION_PREFIX}{vs[-1]}")
+    return spark.table(table).where(F.col("version") == vs[-1]).drop("version")
+
+
+def _rank(prefix: str):
+    return F.struct(F.col(f"{prefix}__ts_ms"), F.col(f"{prefix}__file"),
+                    F.col(f"{prefix}__pos").try_cast("decimal(38,0)"))
+
+
+def merge_state(prev: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the higher-ranked of the stored record and the batch's winner."""
+    others = [c for c in winners.columns if c not in keys]
+    p = prev.select(*keys, *[F.col(c).alias(f"p_{c}") for c in others], F.lit(True).alias("_p"))
+    w = winners.select(*keys, *[F.col(c).alias(f"w_{c}") for c in others], F.lit(True).alias("_w"))
+    j = p.join(w, list(keys), "full")
+    take_w = F.col("_p").isNull() | (F.col("_w").isNotNull() & (_rank("w_") > _rank("p_")))
+    return j.select(*keys, *[F.when(take_w, F.col(f"w_{c}")).otherwise(F.col(f"p_{c}")).alias(c)
+                             for c in others])
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str,
                 keys: Sequence[str]) -> None:
     """Merge one micro-batch into the state and write it as version ``batch_id``."""
     winners = top_per_key(batch, keys, rank_desc())
-    prev = read_state(spark, state_dir, batch.schema, before=batch_id)
-    merged = winners if prev is None else top_per_key(prev.unionByName(winners), keys, rank_desc())
-    merged.write.mode("overwrite").parquet(f"{state_dir}/{VERSION_PREFIX}{batch_id}")
+    prev = read_state(spark, state_dir, batch.schema, keys, before=batch_id)
+    merged = winners if prev is None else merge_state(prev, winners, keys)
+    table = _state_table(spark, state_dir, batch.schema, keys)
+    insert_partitions(spark, merged.withColumn("version", F.lit(batch_id).cast("long")), table)
 
 
-def current_rows(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
+def current_rows(spark: SparkSession, state_dir: str, schema: T.StructType,
+                 keys: Sequence[str]) -> DataFrame:
     """The maintained table: live keys of the newest state version."""
-    state = read_state(spark, state_dir, schema)
+    state = read_state(spark, state_dir, schema, keys)
     if state is None:
         return spark.createDataFrame([], schema)
     return state.where(F.col("__deleted") != F.lit("true"))

@@ -16,7 +16,7 @@ def test_older_update_after_delete_keeps_key_deleted(spark):
     late = spark.createDataFrame([(1, "stale", 15, "f", "9", "false"), (2, "b2", 30, "f", "4", "false")], SCHEMA)
     for i, b in enumerate((b0, b1, late)):
         apply_batch(spark, b, i, state, ["id"])
-    rows = {r.id: r.v for r in current_rows(spark, state, b0.schema).collect()}
+    rows = {r.id: r.v for r in current_rows(spark, state, b0.schema, ["id"]).collect()}
     assert rows == {2: "b2"}
 
 
@@ -26,6 +26,6 @@ def test_replaying_a_batch_changes_nothing(spark):
     b1 = spark.createDataFrame([(1, "b", 20, "f", "2", "false"), (1, "b", 20, "f", "2", "false")], SCHEMA)
     apply_batch(spark, b0, 0, state, ["id"])
     apply_batch(spark, b1, 1, state, ["id"])
-    first = sorted(current_rows(spark, state, b0.schema).collect())
+    first = sorted(current_rows(spark, state, b0.schema, ["id"]).collect())
     apply_batch(spark, b1, 1, state, ["id"])
-    assert sorted(current_rows(spark, state, b0.schema).collect()) == first == [(1, "b", 20, "f", "2", "false")]
+    assert sorted(current_rows(spark, state, b0.schema, ["id"]).collect()) == first == [(1, "b", 20, "f", "2", "false")]
