@@ -127,19 +127,28 @@ def write_snapshot(spark: SparkSession, snap: DataFrame, path: str) -> None:
         snap.unpersist()
 
 
+# Target size of one bucket of the stored snapshot, in rows (roughly 100 MB of passenger rows).
+ROWS_PER_BUCKET = 1_000_000
+
+
+def snapshot_buckets(base: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Bucket count for the stored snapshots, from the size of the starting snapshot."""
+    return max(1, -(-base.count() // rows_per_bucket))
+
+
 def passenger_snapshot_chain(spark: SparkSession, base: DataFrame, changes: DataFrame,
                              path: str, first_day: str = FIRST_DAY,
                              last_day: str = LAST_DAY, buckets: int | None = None) -> DataFrame:
     """Roll the snapshot forward one day at a time, each day read from the last write.
 
     Snapshots are stored in a table partitioned by dt and bucketed by
-    passenger_id, so each day's merge reads yesterday's partition already
+    passenger_id (about a million rows per bucket), so each day's merge reads yesterday's partition already
     hash-distributed on the key and shuffles only that day's net changes.
     The net changes for the whole range are computed once and stored, so
     each daily step scans one small partition of them. Reading the previous
     partition back also cuts the lineage, so the plan stays one merge deep.
     """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or snapshot_buckets(base)
     net_path = f"{path}/_net_changes"
     overwrite_partitions(passenger_daily_changes(changes, first_day, last_day), net_path, ["dt"])
     net_all = spark.read.parquet(net_path)
