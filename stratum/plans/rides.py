@@ -360,7 +360,7 @@ def ride_orders_partition_load_job(spark: SparkSession, root: str,
     orders = _orders(spark, root)
     path = job_dir(spark, "ride_orders_load")
     # One load per day present in the increments (a list as long as the number of days).
-    loaded_days = [r.dt for r in orders.select("dt").distinct().orderBy("dt").toLocalIterator()]
+    loaded_days = [r.dt for r in orders.select("dt").distinct().coalesce(1).orderBy("dt").toLocalIterator()]
     for day in loaded_days:
         load_ride_day(spark, orders.where(F.col("dt") == day), path)
     load_ride_day(spark, orders.where(F.col("dt") == reload_day), path)

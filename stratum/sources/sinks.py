@@ -67,7 +67,8 @@ def write_success_markers(spark: SparkSession, path: str, counts: DataFrame,
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
     written = 0
-    for r in rows.toLocalIterator():
+    # One small job: the rows are per partition, so a single task reads them all.
+    for r in rows.coalesce(1).toLocalIterator():
         sub = "/".join(f"{c}={_escape(r[c])}" for c in partition_cols)
         marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{sub}/_SUCCESS")
         fs = marker.getFileSystem(hconf)

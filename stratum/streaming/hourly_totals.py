@@ -44,7 +44,11 @@ def hourly_totals_batch(changes: DataFrame) -> DataFrame:
 def start_hourly_totals_stream(spark: SparkSession, landing_glob: str, sink_dir: str,
                                checkpoint_dir: str, lateness: str = "24 hours",
                                max_files_per_trigger: int | None = None,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True,
+                               state_partitions: int | None = None) -> StreamingQuery:
+    """Start the stream. ``state_partitions`` sets the number of state-store partitions when the
+    query is first started (Spark keeps that number in the checkpoint afterwards); by default
+    the session's ``spark.sql.shuffle.partitions`` is used."""
     reader = spark.readStream.schema(SCHEMAS["payment_changes"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -56,7 +60,13 @@ def start_hourly_totals_stream(spark: SparkSession, landing_glob: str, sink_dir:
     writer = (totals.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink_dir)
+    prior = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start(sink_dir)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", prior)
 
 
 def close_open_hours(spark: SparkSession, source: DataFrame, sink_dir: str) -> DataFrame:
