@@ -216,6 +216,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                         F.coalesce(F.col("doc_id") == component_id, F.lit(True)).alias("kept"))
 
 
+def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents that stand for their group of near duplicates, with all their columns.
+
+    Of rows that repeat the smallest ``doc_id`` of a group, all stay.
+    """
+    dropped = near_duplicates(docs, width, percent).where("not kept").select(F.col("doc_id").alias("_copy_id"))
+    return docs.join(dropped, F.col("doc_id") == F.col("_copy_id"), "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near duplicates of all documents by three-word shingles and 85 per cent similarity."""
     return near_duplicates(read_documents(spark, root), width=3, percent=85)

@@ -178,22 +178,18 @@ def _links(rows: list[tuple], min_cosine: float) -> list[tuple]:
     linked &= ids_a[:, None] != ids_b[None]
     totals = linked @ np.array([r[2] for r in home])
     out = [(int(i), None, int(n)) for i, n in zip(ids_a, totals, strict=True) if n]
-    # Each asking vector hangs on its first neighbour, and so does each neighbour on its first asking one;
-    # where that leaves parts of a linked group apart, the remaining links between them are kept too.
-    label = {int(i): int(i) for i in (*ids_a, *ids_b)}
-
-    def root(i: int) -> int:
-        while label[i] != i:
-            label[i] = label[label[i]]
-            i = label[i]
-        return i
-
-    for i, row in zip(ids_a.tolist(), linked, strict=True):
-        for j in ids_b[row].tolist():
-            if (x := root(i)) != (y := root(j)):
-                label[max(x, y)] = min(x, y)
-                out.append((i, j, 0))
-    return out
+    # Least node that each one reaches over the links of this block, asking vectors before those at home.
+    n, label = len(ids_a), np.arange(len(ids_a) + len(ids_b))
+    while True:
+        at_a, at_b = label[:n], label[n:]
+        at_b = np.minimum(at_b, np.where(linked, at_a[:, None], len(label)).min(0))
+        at_a = np.minimum(at_a, np.where(linked, at_b[None], len(label)).min(1))
+        new = np.concatenate([at_a, at_b])
+        if (new == label).all():
+            break
+        label = new
+    ids = np.concatenate([ids_a, ids_b])
+    return out + [(int(i), int(j), 0) for i, j in zip(ids, ids[label], strict=True) if i != j]
 
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:

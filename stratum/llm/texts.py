@@ -8,7 +8,9 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Characters of text that a task holds as Python strings at a time (one longer text still passes whole).
 SLICE_CHARS = 4_000_000
@@ -19,6 +21,12 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Some columns of documents, with ``n_chars``, if it is among them, brought up to date with ``text``."""
+    kind = docs.schema["n_chars"].dataType if "n_chars" in columns else None
+    return docs.select(*[F.length("text").cast(kind).alias(c) if c == "n_chars" else c for c in columns])
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: int = 1,
            max_chars: int = SLICE_CHARS) -> Iterator[tuple[list[list], list[str]]]:
     """Cut Arrow batches into runs of rows whose texts add up to about ``max_chars``.
@@ -29,7 +37,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: int = 1,
     for batch in batches:
         texts = batch.column(text)
         first, size = 0, 0
-        lengths = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_pylist()
+        lengths = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
         for i, n in enumerate(lengths):
             size += n
             if size >= max_chars or i == len(lengths) - 1:
