@@ -9,6 +9,7 @@ than one sequence, is merged with the remainders of other partitions.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -97,6 +98,18 @@ class WordTokenizer:
             yield np.frombuffer(b"".join([known[w] if w in known else fresh[w] for w in words]) + self.end, "<u4")
 
 
+_tokenizers: dict[tuple[str, int], WordTokenizer] = {}
+
+
+def tokenizer_for(definition: str, end_id: int) -> WordTokenizer:
+    """One tokenizer, with the words that it remembers, per definition and worker process."""
+    key = (hashlib.sha256(definition.encode()).hexdigest(), end_id)
+    if key not in _tokenizers:
+        _tokenizers.clear()
+        _tokenizers[key] = WordTokenizer(definition, end_id)
+    return _tokenizers[key]
+
+
 class Packer:
     """Packs runs of tokens, given one after another, into numbered sequences."""
 
@@ -181,7 +194,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 1, size: int
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        tokenizer, packer = WordTokenizer(shared.value, end_id), Packer(size, windows, part << 32)
+        tokenizer, packer = tokenizer_for(shared.value, end_id), Packer(size, windows, part << 32)
 
         def batch(pieces: list[tuple], rest: list[Run] | None = None) -> pa.RecordBatch:
             rows = len(pieces) + bool(rest)
