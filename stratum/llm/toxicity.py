@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from stratum.llm.texts import map_batches, read_documents, slices
 
 MAX_LABELLED = 6_000
-MAX_WORDS = 300
+MAX_WORDS = 400
+# Chi-squared measure that few words reach by chance, even among very many.
+MIN_TELLING = 25.0
 FOLDS = 5
+# Toxic texts are few, so a probability well below a half already stands out.
+MIN_PROBABILITY = 0.3
 # Words that tell which kind of toxicity a labelled text holds.
 KINDS = {
     "insult": ("idiot", "moron", "stupid", "clown", "loser"),
@@ -55,7 +59,7 @@ class ClassifierChain:
         return out
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 12) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.3, rounds: int = 12) -> np.ndarray:
     """Weights of a logistic regression by Newton's method; the last column of ``x`` is 1 and isn't penalised."""
     w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
@@ -72,8 +76,8 @@ def fit_chain(held: list[set[int]], labels: Mapping[str, np.ndarray], max_words:
               folds: int = FOLDS) -> ClassifierChain:
     """Fit a chain to rows given as sets of word hashes and 0/1 labels per category, in their order.
 
-    Only the ``max_words`` words that tell most about any category are used,
-    each in at least five rows.
+    Only the ``max_words`` words are used that are most overrepresented in some
+    category, by the chi-squared measure, and none below ``MIN_TELLING``.
     """
     n = len(held)
     hashes, column = np.unique(np.array([h for s in held for h in s], np.int64), return_inverse=True)
@@ -81,10 +85,10 @@ def fit_chain(held: list[set[int]], labels: Mapping[str, np.ndarray], max_words:
     total = np.bincount(column, minlength=len(hashes))
     telling = np.zeros(len(hashes))
     for y in labels.values():
-        share = np.bincount(column, y[row], len(hashes)) / max(y.sum(), 1) - np.bincount(
-            column, 1 - y[row], len(hashes)) / max((1 - y).sum(), 1)
-        telling = np.maximum(telling, np.abs(share) / np.sqrt(total / n + 1e-3))
-    best = np.argsort(-np.where(total >= 5, telling, 0), kind="stable")[:max_words]
+        expected = total * max(y.mean(), 1 / n)
+        telling = np.maximum(telling, np.maximum(np.bincount(column, y[row], len(hashes)) - expected, 0) ** 2 / expected)
+    best = np.argsort(-telling, kind="stable")[:max_words]
+    best = best[telling[best] >= MIN_TELLING]
     words = {int(hashes[b]): k for k, b in enumerate(best)}
     x = np.zeros((n, len(words)))
     for r, s in enumerate(held):
@@ -130,7 +134,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, kinds: Mapping[str, tuple[s
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain | None) -> DataFrame:
-    """``doc_id``, a probability ``p_<category>`` for each category, and ``is_toxic`` (the last one is above a half).
+    """``doc_id``, a probability ``p_<category>`` for each category, and ``is_toxic`` (the last one reaches ``MIN_PROBABILITY``).
 
     A null text is read as empty. Rows stay one for one; other columns are left
     out. Without a chain there is only ``is_toxic``, which is then null.
@@ -142,7 +146,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain | None) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (ids,), texts in slices(batches):
             p = chain.predict(texts)
-            yield pa.record_batch([pa.array(ids, pa.int64()), *map(pa.array, p.T), pa.array(p[:, -1] > 0.5)],
+            yield pa.record_batch([pa.array(ids, pa.int64()), *map(pa.array, p.T), pa.array(p[:, -1] >= MIN_PROBABILITY)],
                                   ["doc_id", *names, "is_toxic"])
 
     return map_batches(docs, ["doc_id", "text"], score,
