@@ -57,8 +57,9 @@ def epoch_text(c: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 
 def millis_to_ts(c: str | Column) -> Column:
-    """Epoch-millisecond number or text to a UTC timestamp; junk gives NULL."""
-    return F.timestamp_millis(col_(c).try_cast("long"))
+    """Epoch-millisecond number or text to a UTC timestamp; junk and times outside the years 1 to 9999 give NULL."""
+    millis = col_(c).try_cast("long")
+    return F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(millis))
 
 
 def local_day_from_millis(c: str | Column, offset_hours: int = 1) -> Column:
@@ -97,7 +98,7 @@ def local_text_in_zone(local_text: str | Column, zone: str | Column,
 
 def to_usd(amount: str | Column) -> Column:
     """Loan minor units to USD as a double: amount / 100 * 0.2712 / 100."""
-    dec = col_(amount).cast("decimal(38,6)")
+    dec = col_(amount).cast("decimal(20,0)")  # a wider type would leave too few digits after the point
     return (dec / 100 * F.lit(USD_RATE).cast("decimal(10,4)") / 100).cast("double")
 
 

@@ -102,13 +102,8 @@ def snapshot_at_cut(base: DataFrame, changes: DataFrame, base_key: str, change_k
     base rows are already local.
     """
     winners = latest_records(landed_between(changes, None, cut), [change_key])
-    live = (winners.where(~F.col("is_deleted"))
-            .select(F.col(change_key).alias(base_key),
-                    *[(local_epoch(c, offset_seconds) if c in time_cols else F.col(c)).alias(c)
-                      for c in payload]))
-    touched = winners.select(F.col(change_key).alias(base_key))
-    untouched = base.join(touched, base_key, "left_anti").select(base_key, *payload)
-    return untouched.unionByName(live)
+    return merge_snapshot(base, winners, base_key, change_key, payload, time_cols, offset_seconds,
+                          nulls="overwrite", deletes="apply")
 
 
 def merge_snapshot(prev: DataFrame, day_changes: DataFrame, prev_key: str, change_key: str,

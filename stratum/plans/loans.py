@@ -62,9 +62,10 @@ def loan_daily(loans: DataFrame, extract_day: str = EXTRACT_DAY) -> DataFrame:
         F.lit("nal").alias("country_code"), F.lit(extract_day).alias("dt"))
 
 
-def loan_daily_job(spark: SparkSession, root: str) -> DataFrame:
+def loan_daily_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the summary into ``target``, by default a new folder, replacing only its own partitions."""
     out = loan_daily(_loans(spark, root))
-    path = job_dir(spark, "loan_daily")
+    path = target or job_dir(spark, "loan_daily")
     overwrite_partitions(out, path, ["country_code", "dt"])
     return read_partitioned(spark, path, out.schema).select(*LOAN_DAILY_COLS)
 
@@ -222,7 +223,7 @@ def loan_calendar_fill_job(spark: SparkSession, root: str, first_day: str = "202
 
 # --- reference SQL (DuckDB, raw tables as views under their names) ------------------------
 
-_USD = "CAST(loan_amount AS DECIMAL(38,6)) / 100 * 0.2712 / 100"
+_USD = "CAST(loan_amount AS DECIMAL(20,0)) / 100 * 0.2712 / 100"
 _WEEK_LABEL = ("strftime(date_trunc('week', CAST({d} AS DATE)), '%Y-%m-%d') || '_' || "
                "strftime(date_trunc('week', CAST({d} AS DATE)) + INTERVAL 5 DAY, '%Y-%m-%d')")
 

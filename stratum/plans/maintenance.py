@@ -56,7 +56,8 @@ def _ddl_columns(schema: T.StructType) -> str:
     parts = []
     for f in schema.fields:
         comment = f.metadata.get("comment") if f.metadata else None
-        c = f" COMMENT '{comment}'" if comment else ""
+        quoted = (comment or "").replace("\\", "\\\\").replace("'", "\\'")
+        c = f" COMMENT '{quoted}'" if comment else ""
         parts.append(f"`{f.name}` {f.dataType.simpleString()}{c}")
     return ", ".join(parts)
 
@@ -104,11 +105,11 @@ def table_promote_job(spark: SparkSession, root: str, dt: str = L.EXTRACT_DAY) -
 # --- loan extracts -----------------------------------------------------------------------
 
 def loan_extract_ingest_job(spark: SparkSession, root: str, dt: str = L.EXTRACT_DAY,
-                            num_ranges: int = 8) -> DataFrame:
+                            num_ranges: int = 8, target: str | None = None) -> DataFrame:
     """Full extract of the loan order table into raw partition dt, gated on order_id."""
     use_utc(spark)
     source = in_key_ranges(read_table(spark, root, "loan_orders"), "order_id", num_ranges)
-    path = job_dir(spark, "loan_extract")
+    path = target or job_dir(spark, "loan_extract")
     ingest_full(source, ["order_id"], path, dt)
     return read_partitioned(spark, path, SCHEMAS["loan_orders"]).where(F.col("dt") == dt).select(*LOAN_COLS)
 
@@ -134,13 +135,13 @@ def loan_orders_increment_job(spark: SparkSession, root: str) -> DataFrame:
     return loan_orders_increment(read_table(spark, root, "loan_orders"), "2024-12-20", L.EXTRACT_DAY)
 
 
-def loan_restate_partitions_job(spark: SparkSession, root: str) -> DataFrame:
+def loan_restate_partitions_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """File every order under its own entry day and replace those partitions."""
     use_utc(spark)
     loans = read_table(spark, root, "loan_orders").where(F.col("dt") == L.EXTRACT_DAY)
     restated = loans.withColumn("dt", F.coalesce(F.col("date_of_entry"),
                                                  _local_day_of_text("create_time")))
-    path = job_dir(spark, "loan_restate")
+    path = target or job_dir(spark, "loan_restate")
     overwrite_partitions(restated, path, ["dt"])
     return read_partitioned(spark, path, SCHEMAS["loan_orders"]).select(*LOAN_COLS)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,9 +69,9 @@ def passenger_hourly_clean(changes: DataFrame) -> DataFrame:
         F.lit("nal").alias("country_code"), "dt", "hour")
 
 
-def passenger_hourly_clean_job(spark: SparkSession, root: str) -> DataFrame:
+def passenger_hourly_clean_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     out = passenger_hourly_clean(_changes(spark, root))
-    path = job_dir(spark, "passenger_hourly_clean")
+    path = target or job_dir(spark, "passenger_hourly_clean")
     overwrite_partitions(out, path, ["country_code", "dt", "hour"])
     return read_partitioned(spark, path, out.schema).select(*out.columns)
 
@@ -102,12 +103,36 @@ def merge_day(prev: DataFrame, day_changes: DataFrame, day: str) -> DataFrame:
     return merged.withColumn("country_code", F.lit("nal")).withColumn("dt", F.lit(day))
 
 
-def passenger_snapshot_merge_job(spark: SparkSession, root: str, day: str = FIRST_DAY) -> DataFrame:
-    changes = _changes(spark, root)
+def snapshot_before(spark: SparkSession, root: str, day: str, target: str | None = None) -> DataFrame:
+    """The passenger snapshot of the day before ``day``.
+
+    Read from ``target`` if that holds the day, else worked out from the base
+    snapshot and all changes up to then.
+    """
+    before = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
     base = read_table(spark, root, "passenger_base").where(F.col("dt") == BASE_DAY)
-    net = passenger_daily_changes(changes, day, day)
-    snap = merge_day(base, net, day).select(*SNAPSHOT_COLS)
-    path = job_dir(spark, "passenger_snapshot")
+    if before <= BASE_DAY:
+        return base
+    if target:
+        try:
+            stored = read_partitioned(spark, target, base.schema).where(F.col("dt") == before)
+            if not stored.isEmpty():
+                return stored
+        except AnalysisException:
+            pass  # nothing has been written to the target yet
+    return passenger_snapshot_one_pass(base, _changes(spark, root), FIRST_DAY, before).where(F.col("dt") == before)
+
+
+def passenger_snapshot_merge_job(spark: SparkSession, root: str, day: str = FIRST_DAY,
+                                 target: str | None = None) -> DataFrame:
+    """Merge the changes of ``day`` into the snapshot before it and store the result.
+
+    ``target`` is the folder of a lasting snapshot table, of which only the
+    partition of ``day`` is replaced; by default each run has a new folder.
+    """
+    net = passenger_daily_changes(_changes(spark, root), day, day)
+    snap = merge_day(snapshot_before(spark, root, day, target), net, day).select(*SNAPSHOT_COLS)
+    path = target or job_dir(spark, "passenger_snapshot")
     write_snapshot(spark, snap, path)
     return read_partitioned(spark, path, snap.schema).where(F.col("dt") == day).select(*SNAPSHOT_COLS)
 
@@ -229,14 +254,15 @@ def passenger_daily_close_job(spark: SparkSession, root: str, day: str = RUN_DAY
 
 
 def passenger_hourly_full_job(spark: SparkSession, root: str, day: str = RUN_DAY,
-                              hour: str = "10") -> DataFrame:
+                              hour: str = "10", target: str | None = None) -> DataFrame:
     base = read_table(spark, root, "passenger_base")
     snap = passenger_at_cut(base, _changes(spark, root), f"{day} {hour}")
     out = snap.select("passenger_id", *PAYLOAD, F.lit("nal").alias("country_code"),
                       F.lit(day).alias("dt"), F.lit(hour).alias("hour"))
-    path = job_dir(spark, "passenger_hourly_full")
+    path = target or job_dir(spark, "passenger_hourly_full")
     overwrite_partitions(out, path, ["country_code", "dt", "hour"])
-    return read_partitioned(spark, path, out.schema).select(*out.columns)
+    return (read_partitioned(spark, path, out.schema).where((F.col("dt") == day) & (F.col("hour") == hour))
+            .select(*out.columns))
 
 
 def passenger_dimension(close: DataFrame, cities: DataFrame) -> DataFrame:

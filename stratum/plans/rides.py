@@ -152,7 +152,7 @@ def _cube_from_marks(orders: DataFrame, marks: DataFrame, first_day: str, last_d
 
 
 def _write_cube(spark: SparkSession, cube: DataFrame, marks: DataFrame, first_day: str,
-                last_day: str) -> DataFrame:
+                last_day: str, target: str | None = None) -> DataFrame:
     """Write the cube's dt partitions and read them back.
 
     The registration and login marks feed three branches of the plan; they
@@ -162,7 +162,7 @@ def _write_cube(spark: SparkSession, cube: DataFrame, marks: DataFrame, first_da
     """
     marks.persist()
     try:
-        path = job_dir(spark, "passenger_cube")
+        path = target or job_dir(spark, "passenger_cube")
         overwrite_partitions(cube, path, ["country_code", "dt"])
     finally:
         marks.unpersist()
@@ -170,14 +170,16 @@ def _write_cube(spark: SparkSession, cube: DataFrame, marks: DataFrame, first_da
             .where((F.col("dt") >= first_day) & (F.col("dt") <= last_day)).select(*CUBE_COLUMNS))
 
 
-def passenger_cube_job(spark: SparkSession, root: str, day: str = P.RUN_DAY) -> DataFrame:
+def passenger_cube_job(spark: SparkSession, root: str, day: str = P.RUN_DAY,
+                       target: str | None = None) -> DataFrame:
+    """The cube of one run day, loaded into ``target`` or a new folder."""
     orders = _orders(spark, root)
     dim = P.passenger_dimension_job(spark, root, day)
     marks = (dim.select(F.lit(day).alias("dt"), "passenger_id",
                         F.coalesce(F.col("register_date") == day, F.lit(False)).alias("registered"),
                         F.coalesce(F.col("login_date") == day, F.lit(False)).alias("active"))
              .where(F.col("registered") | F.col("active")))
-    return _write_cube(spark, _cube_from_marks(orders, marks, day, day), marks, day, day)
+    return _write_cube(spark, _cube_from_marks(orders, marks, day, day), marks, day, day, target)
 
 
 def activity_marks(spark: SparkSession, root: str, first_day: str, last_day: str) -> DataFrame:
@@ -219,6 +221,27 @@ def passenger_first_finish_job(spark: SparkSession, root: str) -> DataFrame:
                       "finished_orders")
 
 
+def passenger_retention(orders: DataFrame, last_day: str) -> DataFrame:
+    """Riders by the day of their first done order, and how many of them complete a ride on each later day."""
+    rides = orders.groupBy("order_id", "passenger_id").agg(
+        F.max(F.col("status").isin(*DONE)).alias("_done"), F.to_date(F.min("create_time")).alias("day"))
+    days = rides.where(F.col("_done") & (F.col("day") <= last_day)).select("passenger_id", "day").distinct()
+    first = days.groupBy("passenger_id").agg(F.min("day").alias("cohort_date"))
+    active = (days.join(first, "passenger_id")
+              .groupBy("cohort_date", F.datediff("day", "cohort_date").alias("days_since"))
+              .agg(F.count("*").alias("retained")))
+    since = F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last_day).cast("date"), "cohort_date")))
+    cohorts = active.where("days_since = 0").select("cohort_date", F.col("retained").alias("cohort_size"), since.alias("days_since"))
+    retained = F.coalesce("retained", F.lit(0))
+    return cohorts.join(active, ["cohort_date", "days_since"], "left").select(
+        "cohort_date", "days_since", "cohort_size", retained.alias("retained"),
+        (retained / F.col("cohort_size")).alias("retention_rate"))
+
+
+def passenger_retention_job(spark: SparkSession, root: str, last_day: str = "2025-01-11") -> DataFrame:
+    return passenger_retention(_orders(spark, root), last_day)
+
+
 def user_activity_job(spark: SparkSession, root: str) -> DataFrame:
     """Registered and active passengers per run day, from each day's dimension."""
     changes = P._changes(spark, root)
@@ -356,9 +379,9 @@ def load_ride_day(spark: SparkSession, day_rows: DataFrame, path: str) -> int:
 
 
 def ride_orders_partition_load_job(spark: SparkSession, root: str,
-                                   reload_day: str = P.RUN_DAY) -> DataFrame:
+                                   reload_day: str = P.RUN_DAY, target: str | None = None) -> DataFrame:
     orders = _orders(spark, root)
-    path = job_dir(spark, "ride_orders_load")
+    path = target or job_dir(spark, "ride_orders_load")
     # One load per day present in the increments (a list as long as the number of days).
     loaded_days = [r.dt for r in orders.select("dt").distinct().coalesce(1).orderBy("dt").toLocalIterator()]
     for day in loaded_days:
@@ -578,3 +601,19 @@ SELECT * EXCLUDE (dt), dt AS first_seen_dt, update_time AS valid_from,
        lead(update_time) OVER (PARTITION BY order_id ORDER BY update_time) AS valid_to
 FROM v
 """
+
+PASSENGER_RETENTION_SQL = """
+WITH rides AS (
+  SELECT order_id, passenger_id, CAST(min(create_time)[1:10] AS DATE) AS day FROM ride_orders
+  GROUP BY order_id, passenger_id HAVING bool_or(status IN (4, 5))),
+days AS (SELECT DISTINCT passenger_id, day FROM rides WHERE day <= DATE '2025-01-11'),
+first AS (SELECT passenger_id, min(day) AS cohort_date FROM days GROUP BY ALL),
+sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM first GROUP BY ALL),
+grid AS (SELECT cohort_date, cohort_size,
+                unnest(range(0, DATE '2025-01-11' - cohort_date + 1))::INT AS days_since FROM sizes)
+SELECT g.cohort_date, g.days_since, g.cohort_size, count(d.passenger_id) AS retained,
+       count(d.passenger_id) / g.cohort_size AS retention_rate
+FROM grid g LEFT JOIN (SELECT * FROM days JOIN first USING (passenger_id)) d
+  ON d.cohort_date = g.cohort_date AND d.day = g.cohort_date + g.days_since
+GROUP BY g.cohort_date, g.days_since, g.cohort_size
+"""

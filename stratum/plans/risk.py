@@ -9,6 +9,7 @@ means at least ``max(x, 1)`` days.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stratum.functions.expressions import DISBURSED, percent_text, ratio
@@ -38,11 +39,47 @@ def with_status_at(rep: DataFrame, as_of: str) -> DataFrame:
                       F.when(paid, F.lit(0)).otherwise(age).alias("_overdue_days"))
 
 
+# --- collection -----------------------------------------------------------------------
+
+def loan_collection_daily(repayments: DataFrame, as_of: str) -> DataFrame:
+    """Instalments that became overdue, were recovered and stay open, for each day up to ``as_of``."""
+    last = F.lit(as_of).cast("date")
+    paid = F.when(F.col("real_repayment_time") <= last, F.col("real_repayment_time"))
+    late = (repayments.where(F.coalesce(F.col("real_repayment_time") > F.col("repayment_time"), F.lit(True)))
+            .select(F.date_add("repayment_time", 1).alias("entered"), paid.alias("recovered"), "due_capital_amount")
+            .where(F.col("entered") <= last))
+    moves = F.array(F.struct(F.col("entered").alias("day"), F.lit(True).alias("enters")),
+                    F.struct(F.col("recovered").alias("day"), F.lit(False).alias("enters")))
+    each = late.withColumn("_m", F.explode(moves)).select("_m.*", "recovered", "due_capital_amount").where("day is not null")
+    enters = F.col("enters")
+    by_day = each.groupBy("day").agg(
+        F.count_if(enters).alias("entered_count"), F.sum(F.when(enters, F.col("due_capital_amount"))).alias("entered_amount"),
+        F.count_if(~enters).alias("recovered_count"), F.sum(F.when(~enters, F.col("due_capital_amount"))).alias("recovered_amount"),
+        F.count_if(enters & F.col("recovered").isNotNull()).alias("entered_recovered_count"))
+    calendar = late.agg(F.min("entered").alias("_first")).where("_first is not null").select(
+        F.explode(F.sequence("_first", last)).alias("day"))
+    filled = calendar.join(by_day, "day", "left").na.fill(0)
+    so_far = Window.orderBy("day")  # one row per calendar day
+    money = "decimal(28,2)"
+    return filled.select(
+        "day", "entered_count", F.col("entered_amount").cast(money).alias("entered_amount"),
+        "recovered_count", F.col("recovered_amount").cast(money).alias("recovered_amount"),
+        F.sum(F.col("entered_count") - F.col("recovered_count")).over(so_far).alias("open_count"),
+        F.sum(F.col("entered_amount") - F.col("recovered_amount")).over(so_far).cast(money).alias("open_amount"),
+        "entered_recovered_count")
+
+
+def loan_collection_daily_job(spark: SparkSession, root: str, as_of: str = "2025-01-11") -> DataFrame:
+    use_utc(spark)
+    return loan_collection_daily(read_table(spark, root, "repayments"), as_of)
+
+
 # --- schedules ------------------------------------------------------------------------
 
 def repayment_schedule(loans: DataFrame) -> DataFrame:
     """Expected instalments of disbursed loans, the first due a month after entry."""
-    disbursed = loans.where((F.col("order_status") == DISBURSED) & F.col("date_of_entry").isNotNull())
+    disbursed = loans.where((F.col("order_status") == DISBURSED) & F.col("date_of_entry").isNotNull()
+                            & (F.col("terms") >= 1))
     periods = disbursed.select(
         "order_id", "customer_id", "terms", F.to_date("date_of_entry").alias("_entry"),
         F.explode(F.sequence(F.lit(1), F.col("terms").cast("int"))).alias("period"))
@@ -352,3 +389,20 @@ SELECT p.as_of, p.outstanding_amount, p.overdue_amount,
        coalesce((SELECT CAST(round(fpd_rate * 100, 2) AS VARCHAR) || '%' FROM f WHERE x = 1), '') AS fpd1_text
 FROM p, t
 """
+
+LOAN_COLLECTION_DAILY_SQL = """
+WITH late AS (
+  SELECT repayment_time + 1 AS entered, due_capital_amount AS amount,
+         CASE WHEN real_repayment_time <= DATE '2025-01-11' THEN real_repayment_time END AS recovered
+  FROM repayments WHERE (real_repayment_time IS NULL OR real_repayment_time > repayment_time)
+    AND repayment_time < DATE '2025-01-11'),
+days AS (SELECT CAST(unnest(generate_series(min(entered), DATE '2025-01-11', INTERVAL 1 DAY)) AS DATE) AS day FROM late)
+SELECT day, count(*) FILTER (entered = day) AS entered_count,
+       coalesce(sum(amount) FILTER (entered = day), 0) AS entered_amount,
+       count(*) FILTER (recovered = day) AS recovered_count,
+       coalesce(sum(amount) FILTER (recovered = day), 0) AS recovered_amount,
+       count(*) FILTER (entered <= day AND (recovered IS NULL OR recovered > day)) AS open_count,
+       coalesce(sum(amount) FILTER (entered <= day AND (recovered IS NULL OR recovered > day)), 0) AS open_amount,
+       count(*) FILTER (entered = day AND recovered IS NOT NULL) AS entered_recovered_count
+FROM days, late GROUP BY day
+"""

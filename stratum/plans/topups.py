@@ -82,14 +82,16 @@ def topup_filter_waterfall(changes: DataFrame, spark: SparkSession, first_day: s
                            last_day: str = LAST_DAY) -> DataFrame:
     """Rows and amount left after each filter of the daily success count, per day."""
     w = daily_window_winners(changes, first_day, last_day).drop("dt", "hour").withColumnRenamed("_D", "dt")
-    spine = date_spine(spark, first_day, last_day, "dt", as_text=True)
-    rows = spine.join(w, "dt", "left")
-    present = F.col("id").isNotNull()
-    steps = [("latest_live", present), ("success", F.col("order_status") == SUCCESS),
+    steps = [("latest_live", F.lit(True)), ("success", F.col("order_status") == SUCCESS),
              ("local_day", _day_text(_plus_hours(millis_to_ts("create_time"), 1)) == F.col("dt"))]
-    out = filter_waterfall(rows, ["dt"], steps, "actual_pay_amount")
-    return out.select("dt", F.col("step_no").cast("int"), "step_name",
-                      F.col("row_count").cast("long"), F.col("amount").cast("long"))
+    counted = filter_waterfall(w, ["dt"], steps, "actual_pay_amount")  # at most one row per day and step
+    names = F.array(*[F.lit(name) for name, _ in steps])
+    every = (date_spine(spark, first_day, last_day, "dt", as_text=True)
+             .select("dt", F.posexplode(names).alias("_at", "step_name")))
+    return every.join(counted.drop("step_no"), ["dt", "step_name"], "left").select(
+        "dt", (F.col("_at") + 1).cast("int").alias("step_no"), "step_name",
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce("amount", F.lit(0)).cast("long").alias("amount"))
 
 
 def topup_filter_waterfall_job(spark: SparkSession, root: str) -> DataFrame:
@@ -405,11 +407,11 @@ def payment_hourly_clean(changes: DataFrame) -> DataFrame:
                           F.lit("nal").alias("country_code"), "dt", "hour")
 
 
-def payment_hourly_clean_job(spark: SparkSession, root: str) -> DataFrame:
+def payment_hourly_clean_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     from stratum.session import job_dir
     from stratum.sources.sinks import overwrite_partitions, read_partitioned
     out = payment_hourly_clean(_changes(spark, root))
-    path = job_dir(spark, "payment_hourly_clean")
+    path = target or job_dir(spark, "payment_hourly_clean")
     overwrite_partitions(out, path, ["country_code", "dt", "hour"])
     return read_partitioned(spark, path, out.schema).select(*out.columns)
 

@@ -7,7 +7,6 @@ so the session time zone is pinned to UTC before any DataFrame is built.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,23 +42,16 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 
-    Read from ``spark.checkpoint.dir``. Only a local-mode session without the
-    setting (tests, laptops) gets a fresh temporary folder of its own.
+    Read from ``spark.checkpoint.dir`` or the folder set by ``setCheckpointDir``.
     """
     current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="stratum-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not current:
+        raise RuntimeError("spark.checkpoint.dir must name a folder that the driver and all executors share")
+    return current.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

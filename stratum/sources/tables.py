@@ -45,6 +45,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_clicks": _schema(("order_id", _L), ("driver_id", _L), ("click_time", _L), ("dt", _S)),
     "driver_rewards": _schema(("driver_id", _L), ("reward_type", _I), ("amount", _M),
                               ("create_time", _L), ("dt", _S)),
+    "driver_changes": _schema(
+        ("id", _L), ("serv_mode", _I), ("serv_status", _I), ("is_bind", _I), ("city_id", _L),
+        ("language", _S), ("register_time", _L), ("login_time", _L), ("first_bind_time", _L),
+        ("last_online_time", _L), ("last_offline_time", _L), ("updated_at", _S), *CHANGE_META,
+        ("dt", _S), ("hour", _S)),
     "payment_changes": _schema(
         ("id", _L), ("order_no", _S), ("user_id", _L), ("order_status", _S),
         ("actual_pay_amount", _L), ("create_time", _S), ("update_time", _S),

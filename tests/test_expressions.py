@@ -65,6 +65,12 @@ def test_month_clipping(spark):
 
 def test_usd_conversion(spark):
     assert abs(one(spark, X.to_usd(F.lit(1_000_000))) - 27.12) < 1e-9
+    assert one(spark, X.to_usd(F.lit(12_345))) == 0.3347964
+
+
+def test_times_out_of_range_are_null(spark):
+    assert one(spark, X.millis_to_ts(F.lit("9" * 19))) is None
+    assert one(spark, X.millis_to_ts(F.lit("0"))) is not None
 
 
 def test_zone_display(spark):
