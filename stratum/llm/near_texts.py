@@ -28,7 +28,7 @@ from stratum.session import job_dir
 TOKENS = 32
 TREES = 12
 # Sets that a node may hold to be compared exhaustively.
-NODE_SETS = 2_000
+NODE_SETS = 500
 LEVELS = 8
 # Columns of the membership matrix that are multiplied at a time.
 _COLUMNS = 4096

@@ -226,7 +226,7 @@ def test_toxicity_on_held_out_rows(spark, small_root, docs, rows, none):
     corpus = texts.read_documents(spark, small_root)
     chain = toxicity.fit_toxicity(corpus, labels.where("doc_id % 2 = 0"))
     scored = toxicity.score_toxicity(corpus, chain).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    assert scored.where("is_toxic = (toxic = 1)").count() > 0.9 * scored.count()
+    assert scored.where("is_toxic = (toxic = 1)").count() > 0.93 * scored.count()
     assert toxicity.score_toxicity(docs, chain).count() == len(rows)
     assert toxicity.fit_toxicity(none, labels) is None
 
