@@ -5,8 +5,10 @@ several hash functions over the set. Two sets share a token with a probability
 equal to their similarity. In each of several independent trees a set goes down
 the branches named by chosen tokens. Nodes of few sets are compared exhaustively
 on the full sets; larger ones branch on, each set taking a little more than one
-branch on average, so that similar sets keep meeting. Nodes that stay large at
-the last level are compared in pairs of blocks, which misses nothing.
+branch on average, so that similar sets keep meeting. A large node that keeps most
+of the sets of the node above holds sets alike, which more branches wouldn't part;
+it is compared in pairs of blocks, which misses nothing, as is one that is still
+large at the last level.
 """
 
 from __future__ import annotations
@@ -126,30 +128,34 @@ def candidate_groups(sets: DataFrame, folder: str, trees: int = TREES, similarit
 
     # The root branches on two tokens at once, which parts unrelated texts that share a phrase.
     tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
-    rows = sets.withColumn("tree", tree).select("id", F.xxhash64("tree", token(2 * F.col("tree")),
-                                                                 token(2 * F.col("tree") + 1)).alias("node"))
+    rows = sets.withColumn("tree", tree).select(
+        "id", F.xxhash64("tree", token(2 * F.col("tree")), token(2 * F.col("tree") + 1)).alias("node"),
+        F.lit(None).cast("long").alias("above"))
     groups = None
     for level in range(1, LEVELS + 1):
         rows.write.parquet(f"{folder}/level-{level}")
-        rows = spark.read.schema("id long, node long").parquet(f"{folder}/level-{level}")
-        sizes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        small = rows.join(sizes.where(F.col("n") <= NODE_SETS).select("node"), "node")
-        large = rows.join(sizes.where(F.col("n") > NODE_SETS), "node")
-        groups = small if groups is None else groups.unionByName(small)
+        rows = spark.read.schema("id long, node long, above long").parquet(f"{folder}/level-{level}")
+        sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("above").alias("above")).where("n > 1")
+        alike = F.lit(level == LEVELS) | F.coalesce(F.col("n") >= similarity * F.col("above"), F.lit(False))
+        blocks = F.when(F.col("n") <= NODE_SETS, 1).when(alike, F.ceil(2 * F.col("n") / NODE_SETS)).cast("long")
+        nodes = rows.select("id", "node").join(sizes.select("node", "n", blocks.alias("blocks")), "node")
+        nodes.write.parquet(f"{folder}/nodes-{level}")
+        nodes = spark.read.schema("node long, id long, n long, blocks long").parquet(f"{folder}/nodes-{level}")
+        # Each set meets the others of its own block in every pair that the block is in.
+        own = F.pmod(F.xxhash64("id", "node"), F.col("blocks"))
+        others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+            F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), own))
+        pairs = nodes.where("blocks is not null").select("id", "node", own.alias("own"), F.explode(others).alias("other"))
+        compared = pairs.select("id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"))
+        groups = compared if groups is None else groups.unionByName(compared)
+        large = nodes.where("blocks is null")
         if large.isEmpty():
             break
-        if level < LEVELS:
-            # One branch for all, and a second one at so many nodes that similar sets keep meeting.
-            extra = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(1000)) < int(1000 * (1 / similarity - 1))
-            picks = F.when(extra, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
-            rows = (large.join(sets, "id").withColumn("pick", F.explode(picks))
-                    .select("id", F.xxhash64("node", "pick", token(F.xxhash64("node", "pick"))).alias("node")))
-        else:
-            blocks = F.ceil(2 * F.col("n") / NODE_SETS)
-            own = F.pmod(F.xxhash64("id", "node"), blocks)
-            pairs = large.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            groups = groups.unionByName(pairs.select(
-                "id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node")))
+        # One branch for all, and a second one at so many nodes that similar sets keep meeting.
+        extra = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(1000)) < int(1000 * (1 / similarity - 1))
+        picks = F.when(extra, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
+        rows = large.join(sets, "id").withColumn("pick", F.explode(picks)).select(
+            "id", F.xxhash64("node", "pick", token(F.xxhash64("node", "pick"))).alias("node"), F.col("n").alias("above"))
     return groups.groupBy("node").agg(F.array_sort(F.collect_set("id")).alias("members")).where(
         F.size("members") > 1).select("members").distinct()
 
