@@ -117,7 +117,7 @@ def mark_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def candidate_groups(sets: DataFrame, folder: str, trees: int = TREES, similarity: float = 0.8) -> DataFrame:
-    """Groups of sets to compare: rows ``members``, arrays of ids, each of a bounded size and none twice.
+    """Groups of sets to compare: rows ``group, id``; a group has a bounded size and none comes twice.
 
     ``sets`` has one row ``id, tokens`` per distinct set.
     """
@@ -157,12 +157,12 @@ def candidate_groups(sets: DataFrame, folder: str, trees: int = TREES, similarit
         rows = large.join(sets, "id").withColumn("pick", F.explode(picks)).select(
             "id", F.xxhash64("node", "pick", token(F.xxhash64("node", "pick"))).alias("node"), F.col("n").alias("above"))
     return groups.groupBy("node").agg(F.array_sort(F.collect_set("id")).alias("members")).where(
-        F.size("members") > 1).select("members").distinct()
+        F.size("members") > 1).select("members").distinct().select(
+            F.xxhash64("members").alias("group"), F.explode("members").alias("id"))
 
 
-def confirmed_links(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+def confirmed_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect what is similar within each group, from the full sets of its texts."""
-    members = groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("id"))
     texts = join_small(docs.select(F.col("doc_id").alias("id"), "text"), members.select("id").distinct(), "id", "inner")
     together = members.join(texts, "id").select("group", "id", "text")
     together = together.repartition("group").sortWithinPartitions("group", "id")
@@ -211,7 +211,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "mark", "s.*").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     candidate_groups(sets.select("id", "tokens"), folder, similarity=percent / 100).write.parquet(f"{folder}/groups")
-    links = confirmed_links(docs, spark.read.schema("members array<long>").parquet(f"{folder}/groups"), width, percent)
+    links = confirmed_links(docs, spark.read.schema("group long, id long").parquet(f"{folder}/groups"), width, percent)
     component = connected_components(links)
     of_set = sets.select("mark", "id").join(component, "id", "left").select(
         "mark", F.coalesce("component", "id").alias("component_id"))
