@@ -7,8 +7,8 @@ the branches named by chosen tokens. Nodes of few sets are compared exhaustively
 on the full sets; larger ones branch on, each set taking a little more than one
 branch on average, so that similar sets keep meeting. A large node that keeps most
 of the sets of the node above holds sets alike, which more branches wouldn't part;
-it is compared in pairs of blocks, which misses nothing, as is one that is still
-large at the last level.
+its sets are laid out on a finite plane and compared line by line, which misses
+nothing, as any two places share a line. So is one that is still large at the last level.
 """
 
 from __future__ import annotations
@@ -116,6 +116,16 @@ def mark_sets(docs: DataFrame, width: int) -> DataFrame:
     return map_batches(docs, ["doc_id", "text"], mark, "doc_id long, n_shingles long, mark binary, tokens array<long>")
 
 
+def prime_from(n: Column) -> Column:
+    """The smallest prime of at least ``n``, a long of 2 or more; there always is one up to twice ``n``."""
+
+    def is_prime(p: Column) -> Column:
+        divisors = F.sequence(F.lit(2).cast("long"), F.greatest(F.lit(2).cast("long"), F.floor(F.sqrt(p))))
+        return F.forall(divisors, lambda d: (p % d != 0) | (p == d))
+
+    return F.element_at(F.filter(F.sequence(n, 2 * n), is_prime), 1)
+
+
 def candidate_groups(sets: DataFrame, folder: str, trees: int = TREES, similarity: float = 0.8) -> DataFrame:
     """Groups of sets to compare: rows ``group, id``; a group has a bounded size and none comes twice.
 
@@ -137,18 +147,20 @@ def candidate_groups(sets: DataFrame, folder: str, trees: int = TREES, similarit
         rows = spark.read.schema("id long, node long, above long").parquet(f"{folder}/level-{level}")
         sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("above").alias("above")).where("n > 1")
         alike = F.lit(level == LEVELS) | F.coalesce(F.col("n") >= similarity * F.col("above"), F.lit(False))
-        blocks = F.when(F.col("n") <= NODE_SETS, 1).when(alike, F.ceil(2 * F.col("n") / NODE_SETS)).cast("long")
-        nodes = rows.select("id", "node").join(sizes.select("node", "n", blocks.alias("blocks")), "node")
+        # The side of a node's plane: 1 for small nodes, none for those that branch on. A line holds about NODE_SETS sets.
+        side = F.when(F.col("n") <= NODE_SETS, 1).when(alike, prime_from(F.ceil(F.col("n") / NODE_SETS))).cast("long")
+        nodes = rows.select("id", "node").join(sizes.select("node", "n", side.alias("side")), "node")
         nodes.write.parquet(f"{folder}/nodes-{level}")
-        nodes = spark.read.schema("node long, id long, n long, blocks long").parquet(f"{folder}/nodes-{level}")
-        # Each set meets the others of its own block in every pair that the block is in.
-        own = F.pmod(F.xxhash64("id", "node"), F.col("blocks"))
-        others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-            F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), own))
-        pairs = nodes.where("blocks is not null").select("id", "node", own.alias("own"), F.explode(others).alias("other"))
-        compared = pairs.select("id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"))
+        nodes = spark.read.schema("node long, id long, n long, side long").parquet(f"{folder}/nodes-{level}")
+        # Each set is at a place (x, y), through which goes one line of every slope and an upright one.
+        slopes = F.sequence(F.lit(0).cast("long"), F.when(F.col("side") > 1, F.col("side")).otherwise(0))
+        places = nodes.where("side is not null").select(
+            "id", "node", "side", F.pmod(F.xxhash64("id", "node"), "side").alias("x"),
+            F.pmod(F.xxhash64("node", "id"), "side").alias("y"), F.explode(slopes).alias("slope"))
+        line = F.when(F.col("slope") < F.col("side"), F.pmod(F.col("y") - F.col("slope") * F.col("x"), "side")).otherwise(F.col("x"))
+        compared = places.select("id", F.xxhash64("node", "slope", line).alias("node"))
         groups = compared if groups is None else groups.unionByName(compared)
-        large = nodes.where("blocks is null")
+        large = nodes.where("side is null")
         if large.isEmpty():
             break
         # One branch for all, and a second one at so many nodes that similar sets keep meeting.
