@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from stratum.operators.changelog import top_per_key
 from stratum.operators.sequence import next_in_sequence
 
+DAY_MS = 86_400_000
+
 
 def standing_records(changes: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """Per key and commit time, the last record; each with the next commit time (``_next_ts``)."""
@@ -23,7 +25,7 @@ def standing_records(changes: DataFrame, keys: Sequence[str], payload: Sequence[
         changes.select(*keys, *payload, "__ts_ms", "__file", "__pos", "__deleted"),
         [*keys, "__ts_ms"],
         [F.col("__file").desc(), F.col("__pos").try_cast("decimal(38,0)").desc()])
-    return next_in_sequence(standing, list(keys), "__ts_ms", "_next_ts")
+    return next_in_sequence(standing, list(keys), "__ts_ms", "_next_ts", span=F.floor(F.col("__ts_ms") / DAY_MS))
 
 
 def build_history(changes: DataFrame, key: str | Sequence[str], payload: Sequence[str]) -> DataFrame:

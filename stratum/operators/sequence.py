@@ -2,54 +2,29 @@
 
 ``lead()`` over ``Window.partitionBy(key)`` sends every row of a key to one
 task; a key holding a third of all rows then decides the job's run time and
-memory. Here rows are range-partitioned on ``(key, order)`` instead, which
-splits a hot key across many tasks. The lead is computed inside each range
-partition, and the last row of each partition takes its successor from the
-first row of the next non-empty partition, found in a table with one row
-per partition.
-
-The range-partitioned rows are checkpointed once (to the cluster's shared
-checkpoint folder), so both passes see the same partition of every row:
-range bounds come from sampling, which is not repeatable after a shuffle.
+memory. Here each key's sequence is cut into spans, such as days, which are
+dealt out separately. Within a span ``lead()`` finds the next row; only the last
+row of each span looks further, among one row per key and span.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.session import ensure_checkpoint_dir
-
 
-def next_in_sequence(df: DataFrame, keys: str | Sequence[str], order: str, out: str,
-                     num_partitions: int | None = None) -> DataFrame:
+def next_in_sequence(df: DataFrame, keys: str | Sequence[str], order: str, out: str, span: Column) -> DataFrame:
     """Add ``out`` = the next ``order`` value of the same key (NULL for the last).
 
-    ``(keys, order)`` must be unique, ``order`` non-NULL. ``num_partitions``
-    is the number of key ranges; by default it follows
-    ``spark.sql.shuffle.partitions``, which a large job sizes for its data
-    like every other shuffle (roughly input bytes / 200 MB).
+    ``(keys, order)`` must be unique, ``order`` non-NULL. ``span`` follows from
+    ``order`` and never falls as it grows, like the day of a time.
     """
-    spark = SparkSession.getActiveSession() or df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_dir(spark)
     key_cols = [keys] if isinstance(keys, str) else list(keys)
-    key = "_seq_key"
-    df = df.withColumn(key, F.struct(*key_cols))
-    ranged = (df.repartitionByRange(n, F.col(key), F.col(order))
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    within = ranged.withColumn(
-        out, F.lead(order).over(Window.partitionBy("_part", key).orderBy(order)))
-    # One row per non-empty partition: its first (key, order); bounded by n.
-    firsts = ranged.groupBy("_part").agg(F.min(F.struct(key, order)).alias("_first"))
-    following = (firsts
-                 .withColumn("_next", F.lead("_first").over(Window.orderBy("_part")))
-                 .select("_part", F.col("_next").getField(key).alias("_next_key"),
-                         F.col("_next").getField(order).alias("_next_order")))
-    fixed = within.join(F.broadcast(following), "_part", "left").withColumn(
-        out, F.when(F.col(out).isNotNull(), F.col(out))
-        .when(F.col("_next_key") == F.col(key), F.col("_next_order")))
-    return fixed.drop("_part", "_next_key", "_next_order", key)
+    within = Window.partitionBy(*key_cols, "_span").orderBy(order)
+    rows = df.withColumn("_span", span).withColumns(
+        {out: F.lead(order).over(within), "_start": F.first(order).over(within)})
+    # Rows that have their successor stay with their span; the others of a key meet and find the next span's start.
+    between = Window.partitionBy(*key_cols, F.when(F.col(out).isNotNull(), F.col("_span"))).orderBy("_span")
+    return rows.withColumn(out, F.coalesce(out, F.lead("_start").over(between))).drop("_span", "_start")

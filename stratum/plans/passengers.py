@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.expressions import epoch_text, iso_to_local_text, local_epoch
 from stratum.operators import changelog as cl
-from stratum.operators.history import (build_history, history_at, history_current,
-                                       history_day_changes)
+from stratum.operators.history import build_history, history_at, history_day_changes
 from stratum.operators.joins import join_small
 from stratum.operators.quality import require_unique
 from stratum.session import job_dir, use_utc
@@ -299,7 +298,9 @@ def passenger_history_as_of_job(spark: SparkSession, root: str,
 
 
 def passenger_history_current_job(spark: SparkSession, root: str) -> DataFrame:
-    return history_current(passenger_history(_changes(spark, root))).drop("valid_to")
+    """The open versions: each live passenger's latest record, which needs no history."""
+    return passenger_latest_state(_changes(spark, root)).select(
+        "id", *PAYLOAD, F.timestamp_millis("__ts_ms").alias("valid_from"))
 
 
 def passenger_history_day_changes_job(spark: SparkSession, root: str) -> DataFrame:

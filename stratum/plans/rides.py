@@ -578,12 +578,12 @@ def ride_order_history(orders: DataFrame) -> DataFrame:
 
     Each distinct (order_id, update_time) is one version, valid from its
     update time until the order's next update (NULL while current). Times
-    stay UTC+1 text as stored; the next update is found with range
-    partitioning, so an order with many updates does not make a hot task.
+    stay UTC+1 text as stored; the next update is looked for day by day, so an
+    order with many updates does not make a hot task.
     """
     from stratum.operators.sequence import next_in_sequence
     versions = latest_order_rows(orders, ["order_id", "update_time"]).select(*RIDE_COLS)
-    chained = next_in_sequence(versions, "order_id", "update_time", "valid_to")
+    chained = next_in_sequence(versions, "order_id", "update_time", "valid_to", span=F.substring("update_time", 1, 10))
     return chained.select(*[c for c in RIDE_COLS if c != "dt"], F.col("dt").alias("first_seen_dt"),
                           F.col("update_time").alias("valid_from"), "valid_to")
 

@@ -91,7 +91,7 @@ def test_next_in_sequence_matches_window_lead_with_a_hot_key(spark):
     hot = [(0, i) for i in range(0, 3000, 3)]
     cold = [(k, t) for k in range(1, 200) for t in (k, k + 7, k + 19)]
     df = spark.createDataFrame(hot + cold, "k long, t long")
-    got = next_in_sequence(df, "k", "t", "nxt", num_partitions=7)
+    got = next_in_sequence(df, "k", "t", "nxt", span=F.floor(F.col("t") / 10))
     want = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t")))
     assert sorted(got.collect()) == sorted(want.collect())
 
@@ -122,10 +122,16 @@ def test_latest_state_ignores_order_and_is_idempotent(spark, small_root):
     assert again.drop("__deleted").exceptAll(a.drop("__deleted")).count() == 0
 
 
-def test_a_key_with_a_third_of_the_rows_spans_several_range_partitions(spark):
+def test_a_key_with_a_third_of_the_rows_spans_several_tasks(spark):
     hot = [(0, i) for i in range(3000)]
     cold = [(k, t) for k in range(1, 2001) for t in (1, 2, 3)]
     df = spark.createDataFrame(hot + cold, "k long, t long")
-    parts = (df.repartitionByRange(8, "k", "t").withColumn("p", F.spark_partition_id())
-             .where("k = 0").select("p").distinct().count())
-    assert parts >= 2
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        chained = next_in_sequence(df, "k", "t", "nxt", span=F.floor(F.col("t") / 100))
+        # The next value is used, as an unused one would be left out of the plan.
+        sizes = [r.n for r in chained.where("k = 0").groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("n"), F.max("nxt")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 1 and max(sizes) < 2000
