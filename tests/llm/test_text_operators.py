@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from stratum.llm import (byte_bpe, char_tagger, license_scan, line_dedup, near_texts, near_vectors, packing, personal_data,
                          quality_rules, secret_scan, texts, toxicity)
+from stratum.session import job_dir
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -147,6 +148,18 @@ def test_large_nodes_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_every_pair_of_a_crowded_node_shares_a_group(spark, monkeypatch):
+    monkeypatch.setattr(near_texts, "NODE_SETS", 8)
+    sets = spark.range(60).withColumn("tokens", F.array_repeat(F.lit(5).cast("long"), near_texts.TOKENS))
+    groups = collections.defaultdict(set)
+    for r in near_texts.candidate_groups(sets, job_dir(spark, "crowded"), trees=1).collect():
+        groups[r.group].add(r.id)
+    assert {(a, b) for g in groups.values() for a in g for b in g} == {(a, b) for a in range(60) for b in range(60)}
+    assert max(map(len, groups.values())) < 30
+    sides = spark.range(2, 60).select("id", near_texts.prime_from(F.col("id")).alias("side")).collect()
+    assert all(r.side == next(p for p in range(r.id, 99) if all(p % d for d in range(2, p))) for r in sides)
+
+
 def test_vectors_equal_comparing_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 16))
