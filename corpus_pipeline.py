@@ -22,8 +22,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop lines that many documents share, and documents of which nothing is left."""
-    return with_length(line_dedup.drop_common_lines(docs), docs.columns).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Keep lines that many documents share in one of them only, and drop documents of which nothing is left."""
+    kept = line_dedup.drop_common_lines(docs, keep_first=True)
+    return with_length(kept, docs.columns).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -71,16 +71,21 @@ class LineRuns:
                 self._write(self.counts(runs), level + 1)
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES,
+                      keep_first: bool = False) -> DataFrame:
     """Remove the lines that at least ``min_documents`` documents share, in all of them.
 
+    With ``keep_first`` each such line stays in the document with the smallest
+    ``doc_id`` that holds it, so that nothing vanishes of which there are many copies.
+
     Gives ``docs`` with ``text`` replaced by its other lines, joined by line
     feeds, and the columns ``n_lines`` (before) and ``n_dropped``, which replace
     columns of these names. Lines are compared without white space at their ends
     and with A-Z in lower case; blank lines stay.
 
     Every row counts as a document, repeated ones too. A null text is one empty
-    line and comes back as the empty text. Documents may have a null ``doc_id``.
+    line and comes back as the empty text. Documents may have a null ``doc_id``;
+    rows that repeat a ``doc_id`` keep or lose a line together.
     """
     spark = docs.sparkSession
     folder = job_dir(spark, "line-runs")
@@ -93,8 +98,13 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batch
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch).select("key"))
 
+    common, loses = runs.common(), F.lit(True)
+    if keep_first:
+        common.join(lines.groupBy("key").agg(F.min("doc_id").alias("first")), "key").write.parquet(f"{folder}/common")
+        common = spark.read.schema("key struct<a:long,b:long>, first long").parquet(f"{folder}/common")
+        loses = ~F.col("doc_id").eqNullSafe(F.col("first"))
     # A hot line makes one hot key here; the join is by sort and merge, whose hot partitions Spark splits.
-    dropped = (lines.join(runs.common(), "key").groupBy(F.col("doc_id").alias("_common_of"))
+    dropped = (lines.join(common, "key").where(loses).groupBy(F.col("doc_id").alias("_common_of"))
                .agg(F.collect_set("key").alias("_common_keys")))
     kept = F.filter(
         F.arrays_zip(F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("line"), line_keys(F.col("text")).alias("key")),

@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stratum.llm import (byte_bpe, char_tagger, license_scan, line_dedup, near_texts, near_vectors, packing, personal_data,
                          quality_rules, secret_scan, texts, toxicity)
 from stratum.session import job_dir
@@ -90,6 +91,16 @@ def test_common_lines_go_everywhere(docs, none, rows):
     assert line_dedup.drop_common_lines(none).count() == 0
 
 
+def test_many_copies_leave_one_whole(spark, none):
+    text = "A line of prose.\n\nAnother one."
+    data = [(i, text if i % 2 else f"{text}\nOwn line {i}.") for i in range(5, 30)]
+    docs = spark.createDataFrame([*data, (None, text), (None, "x")], "doc_id long, text string").repartition(3)
+    out = corpus_pipeline.without_common_lines(spark, docs, "").collect()
+    want = [(5, text), *[(i, f"\nOwn line {i}.") for i in range(6, 30, 2)], (None, "x")]
+    assert collections.Counter(map(tuple, out)) == collections.Counter(want)
+    assert line_dedup.drop_common_lines(none, keep_first=True).count() == 0
+
+
 def test_counts_of_quality_rules(docs, none, rows):
     def plain(text: str) -> tuple:
         words, lines = re.findall("[^\x20\x09-\x0D]+", text), [x for x in text.split("\n") if re.search("[^\x20\x09-\x0D]", x)]
