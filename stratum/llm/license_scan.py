@@ -1,8 +1,8 @@
 """Recognising licences by their sentences.
 
-Texts are cut into sentences, and each sentence, reduced to its words, is looked
-up in a list of sentences that licences and their notices use. A licence is
-reported where the identifiers found one after another follow one of its rules.
+At every start of a sentence or line the words that follow are looked up in a
+tree of sentences that licences and their notices use. A licence is reported
+where the identifiers found one after another follow one of its rules.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratum.llm.texts import map_batches, read_documents, slices
 
-# Sentences of licence notices by identifier. Case, punctuation and line breaks don't matter.
+# Sentences of licence notices by identifier. Case, punctuation and line breaks don't matter; * stands for a few words.
 SENTENCES = {
     "apache-short": "Licensed under the Apache License, Version 2.0.",
     "apache-grant": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except '
                     "in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "apache-copy-https": "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0",
+    "apache-foundation": 'The ASF licenses this file to you under the Apache License, Version 2.0 (the "License"); you may '
+                         "not use this file except in compliance with the License.",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License, "
@@ -43,14 +46,27 @@ SENTENCES = {
                   "following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
                   "the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-name": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "bsd-name": "Neither the name of * nor the names of its contributors may be used to endorse or "
                 "promote products derived from this software without specific prior written permission.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                 "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                     "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                     "copies.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                  "hereby granted.",
+    "mpl2-form": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "unlicense-free": "This is free and unencumbered software released into the public domain.",
 }
 # Sentences that must follow one another for a licence. Of rules that begin at one sentence the longest holds.
 RULES = {
     ("apache-short",): "Apache-2.0",
     ("apache-grant",): "Apache-2.0",
     ("apache-grant", "apache-copy"): "Apache-2.0",
+    ("apache-grant", "apache-copy-https"): "Apache-2.0",
+    ("apache-foundation",): "Apache-2.0",
+    ("apache-foundation", "apache-copy"): "Apache-2.0",
+    ("apache-foundation", "apache-copy-https"): "Apache-2.0",
     ("gpl3-short",): "GPL-3.0-only",
     ("gpl-free",): "GPL-3.0-or-later",
     ("gpl-free", "gpl-hope"): "GPL-3.0-or-later",
@@ -60,19 +76,43 @@ RULES = {
     ("mit-grant", "mit-notice"): "MIT",
     ("bsd-grant", "bsd-source", "bsd-binary"): "BSD-2-Clause",
     ("bsd-grant", "bsd-source", "bsd-binary", "bsd-name"): "BSD-3-Clause",
+    ("isc-grant",): "ISC",
+    ("isc-grant-and",): "ISC",
+    ("0bsd-grant",): "0BSD",
+    ("mpl2-form",): "MPL-2.0",
+    ("unlicense-free",): "Unlicense",
 }
+
+
+def _add_gnu_notices() -> None:
+    """The notice that GNU licences recommend, for each version and what it may be set in."""
+    titles = {("GPL-2.0", "2"): "General", ("GPL-3.0", "3"): "General", ("LGPL-2.0", "2"): "Library General",
+              ("LGPL-2.1", "2.1"): "Lesser General", ("LGPL-3.0", "3"): "Lesser General", ("AGPL-3.0", "3"): "Affero General"}
+    for (licence, version), title in titles.items():
+        ends = {f"either version {version} of the License, or (at your option) any later version.": "or-later",
+                f"version {version} of the License.": "only", f"version {version}.": "only"}
+        for thing in ("program", "library", "software", "file", "package"):
+            for end, kind in ends.items():
+                name = f"{licence} {thing} {end}"
+                SENTENCES[name] = (f"This {thing} is free software: you can redistribute it and/or modify it under the terms of "
+                                   f"the GNU {title} Public License as published by the Free Software Foundation, {end}")
+                RULES[name,] = RULES[name, "gpl-hope"] = f"{licence}-{kind}"
+
+
+_add_gnu_notices()
+
 # Unknown sentences that may stand between two of a rule.
 MAX_GAP = 1
+# Words that * may stand for.
+FREE_WORDS = 12
 
 _WORDS = re.compile(r"[^\W_]+")
-# A sentence ends at a full stop or colon before white space; a line may end one as well.
-_SENTENCE = re.compile(r"[.:][^\w\s]*(?=\s|$)")
-_LINE = re.compile(r"[.:][^\w\s]*(?=\s|$)|\n")
-
-
-def normalise(sentence: str) -> str:
-    """The words of a sentence in lower case, without list numbers in front."""
-    return " ".join(_WORDS.findall(sentence.lower()))
+# Where a sentence ends: at a full stop or colon before white space, or at a line without words.
+_BREAK = re.compile(r"(?<![^\w\s])[^\w\s.:]*+[.:][^\w\s]*+(?=\s|\Z)|\n[^\w\n]*+(?=\n)")
+# The first word of a sentence or line, after a list number if there is one.
+_START = re.compile(r"(?:\A|\n|(?<![^\w\s])[^\w\s.:]*+[.:][^\w\s]*+(?=\s))[\W_]*+(?:[0-9a-zA-Z]\)\s+)?([^\W_]*)")
+# What may follow the last word: the end of the sentence or line.
+_STOP = re.compile(r"[^\w\s.:]*+[.:][^\w\s]*+(?=\s|\Z)|[^\w\s]*+(?=[^\w\n]*+(?:\n|\Z))")
 
 
 class LicenceRules:
@@ -80,47 +120,62 @@ class LicenceRules:
 
     def __init__(self, sentences: Mapping[str, str] = SENTENCES, rules: Mapping[Sequence[str], str] = RULES,
                  max_gap: int = MAX_GAP):
-        self.known = {normalise(text): name for name, text in sentences.items()}
-        self.first = {words.split(" ", 1)[0] for words in self.known}
+        self.tree: dict = {}
+        for name, text in sentences.items():
+            node = self.tree
+            for word in re.findall(r"[^\W_]+|\*", text.lower()):
+                node = node.setdefault(word, {})
+            node.setdefault("", name)
         self.rules = sorted(((tuple(r), licence) for r, licence in rules.items()), key=lambda r: -len(r[0]))
         self.max_gap = max_gap
 
-    def sentences(self, text: str) -> list[tuple[int, int, int, str]]:
-        """Known sentences in order: number of the sentence in the text, start, end, identifier.
-
-        Sentences may run over several lines, or end with their line; both are tried.
-        """
-        found = {}
-        for ends in (_SENTENCE, _LINE):
-            start = 0
-            for end in (*(m.end() for m in ends.finditer(text)), len(text)):
-                word = _WORDS.search(text, start, end)
-                if word and word[0].lower() in self.first and (name := self.known.get(normalise(text[start:end]))):
-                    found[word.start()] = (word.start(), start + len(text[start:end].rstrip()), name)
-                start = end
-        if not found:
-            return []
-        stops = [m.end() for m in _SENTENCE.finditer(text)]
-        number, out = 0, []
-        for start, end, name in sorted(found.values()):
-            while number < len(stops) and stops[number] <= start:
-                number += 1
-            out.append((number, start, end, name))
+    def _known(self, text: str, at: int) -> tuple[int, str] | None:
+        """End and identifier of the longest known sentence that begins at a word and ends with a sentence or line."""
+        node, free, found = self.tree, 0, None
+        for word in _WORDS.finditer(text, at):
+            if (following := node.get(word[0].lower())) is None:
+                if not free:
+                    break
+                free -= 1
+                continue
+            node, free = following, 0
+            if "" in node and (stop := _STOP.match(text, word.end())):
+                found = stop.end(), node[""]
+            if "*" in node:
+                node, free = node["*"], FREE_WORDS
+        return found
+
+    def sentences(self, text: str) -> list[tuple[int, int, str]]:
+        """Known sentences in order: start, end, identifier. They may run over several lines, or end with their line."""
+        out: list[tuple[int, int, str]] = []
+        for first in _START.finditer(text):
+            if first[1].lower() in self.tree and (not out or first.start(1) >= out[-1][1]) and (
+                    known := self._known(text, first.start(1))):
+                out.append((first.start(1), *known))
         return out
 
+    def _close(self, text: str, end: int, start: int) -> bool:
+        """Whether few enough unknown sentences lie between two places; list numbers are none."""
+        between = _BREAK.split(text[end:start])
+        return sum(bool(re.search(r"[^\W\d_]{2}", part)) for part in between) <= self.max_gap
+
     def find(self, text: str) -> list[tuple[str, int, int]]:
         """Licences of a text as ``(licence, start, end)``, which don't overlap."""
         found, at, out = self.sentences(text), 0, []
         while at < len(found):
             for rule, licence in self.rules:
                 part = found[at:at + len(rule)]
-                if tuple(f[3] for f in part) == rule and all(
-                        b[0] - a[0] <= self.max_gap + 1 for a, b in zip(part, part[1:], strict=False)):
-                    out.append((licence, part[0][1], part[-1][2]))
+                if tuple(f[2] for f in part) == rule and all(
+                        self._close(text, a[1], b[0]) for a, b in zip(part, part[1:], strict=False)):
+                    out.append((licence, part[0][0], part[-1][1]))
                     at += len(rule) - 1
                     break
             at += 1
-        return out
+        apart: list[tuple[str, int, int]] = []
+        for licence in sorted(out, key=lambda x: (x[1], -x[2])):
+            if not apart or licence[1] >= apart[-1][2]:
+                apart.append(licence)
+        return apart
 
 
 def find_licences(docs: DataFrame, rules: LicenceRules | None = None) -> DataFrame:

@@ -264,6 +264,54 @@ def test_licences_by_sentences_in_order(spark, none):
     assert license_scan.find_licences(none).count() == 0
 
 
+def test_standard_notices_as_they_are_set():
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+    name = """
+
+3. Neither the name of Some Firm Inc. nor the names of its contributors may be
+   used to endorse or promote products derived from this software without
+   specific prior written permission."""
+    lesser = gpl.replace("GNU General", "GNU Lesser General").replace("version 3", "version 2.1").replace("software:", "software;")
+    rules = license_scan.LicenceRules()
+    for notice, licence in ((gpl, "GPL-3.0-or-later"), (lesser, "LGPL-2.1-or-later"), (mit, "MIT"), (apache, "Apache-2.0"),
+                            (bsd, "BSD-2-Clause"), (bsd + name, "BSD-3-Clause")):
+        for head in ("", "Copyright (c) 2020 Some Firm\n", "Copyright (c) 2020 Some Firm\n\n"):
+            (found,) = rules.find(f"{head}{notice}\nMore.")
+            assert found[:2] == (licence, len(head) + notice.startswith("#") * 2)
+    assert rules.find(mit.replace("free of charge", "for a fee")) == []
+
+
 def test_digest_of_kept_text(spark, small_root):
     row = line_dedup.documents_without_common_lines(spark, small_root).join(
         texts.read_documents(spark, small_root), "doc_id").where("n_dropped = 0").first()
