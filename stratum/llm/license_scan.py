@@ -2,7 +2,9 @@
 
 At every start of a sentence or line the words that follow are looked up in a
 tree of sentences that licences and their notices use. A licence is reported
-where the identifiers found one after another follow one of its rules.
+where the identifiers found one after another follow one of its rules. Short
+notices ("released under the MIT License") are read by their parts instead: a
+verb, then the name of a licence with its version.
 """
 
 from __future__ import annotations
@@ -106,6 +108,50 @@ MAX_GAP = 1
 # Words that * may stand for.
 FREE_WORDS = 12
 
+# Names of licences in short notices; a blank stands for any marks between words.
+NAMES = {
+    "MIT": "MIT|Expat", "ISC": "ISC", "Zlib": "zlib", "Unlicense": "Unlicense", "WTFPL": "WTFPL",
+    "0BSD": "0BSD|(?:0|Zero) Clause BSD|BSD (?:0|Zero) Clause",
+    "BSD-2-Clause": "(?:2|Two) Clause BSD|BSD (?:2|Two) Clause|(?:Simplified|Free) ?BSD",
+    "BSD-3-Clause": "(?:3|Three) Clause BSD|BSD (?:3|Three) Clause|(?:New|Modified|Revised) BSD",
+    "BSD-4-Clause": "(?:4|Four) Clause BSD|BSD (?:4|Four) Clause|Original BSD", "BSD": "BSD",
+}
+# The same for licences that have versions. A notice that names none gives the name alone.
+VERSIONED = {
+    "AGPL": ("(?:GNU )?(?:Affero (?:General Public License|GPL)|AGPL)", "1.0 3.0"),
+    "LGPL": ("(?:GNU )?(?:(?:Lesser|Library) (?:General Public License|GPL)|LGPL)", "2.0 2.1 3.0"),
+    "GPL": ("(?:GNU )?(?:General Public License|GPL)", "1.0 2.0 3.0"),
+    "GFDL": ("(?:GNU )?(?:Free Documentation License|FDL|GFDL)", "1.1 1.2 1.3"),
+    "MPL": ("Mozilla Public License|MPL", "1.0 1.1 2.0"), "Apache": ("Apache(?: Software)?", "1.0 1.1 2.0"),
+    "EPL": ("Eclipse Public License|EPL", "1.0 2.0"), "EUPL": ("European Union Public License|EUPL", "1.0 1.1 1.2"),
+    "CDDL": ("Common Development and Distribution License|CDDL", "1.0 1.1"), "Artistic": ("Artistic", "1.0 2.0"),
+    "BSL": ("Boost Software", "1.0"), "OFL": ("(?:SIL )?Open Font|(?:SIL )?OFL", "1.0 1.1"),
+    "CC0": ("(?:Creative Commons )?(?:CC0|Zero)", "1.0"),
+    "CC": ("(?:Creative Commons|CC)(?P<terms>(?: (?:BY|Attribution|NC|Non ?Commercial|SA|Share ?Alike|ND|No ?Deriv(?:ative)?s))+)",
+           "1.0 2.0 2.5 3.0 4.0"),
+}
+_TERMS = (("BY", "by|attribution"), ("NC", "nc|commercial"), ("ND", "nd|deriv"), ("SA", "sa|share"))
+
+
+def _pattern(text: str) -> re.Pattern:
+    text = text.replace(" ?", r"[\W_]{0,9}").replace(" ", r"[\W_]{1,9}").replace("License", "Licen[sc]e")
+    return re.compile(text, re.IGNORECASE)
+
+
+_UNDER = _pattern(r"\b(?:License|Relicense|Release|Distribute|Redistribute|Publishe|Provide|Share|Offere|Issue|Covere)d under\b"
+                  r"|\bavailable under\b")
+_VERSION = r"(?:version |ver |v ?)?(?P<{}>[0-9](?:\.[0-9]+)?)(?!\.?[0-9])"
+_LICENCE = _pattern(
+    r" (?:(?:the|a|an|either|both|terms|conditions|and|of) )*(?:" + _VERSION.format("before") + " of the )?"
+    + "(?P<name>" + "|".join([f"(?P<n{i}>{p})" for i, p in enumerate([v[0] for v in VERSIONED.values()] + list(NAMES.values()))])
+    + r")(?: (?:Public )?License)?(?: ?" + _VERSION.format("after") + ")?(?: (?:International|Unported|Generic))?"
+    r"(?P<later>\+| or (?:at your option )?(?:any )?(?:later|newer)(?: versions?)?)?(?: only)?(?: (?:Public )?License)?s?"
+    r"(?! ?(?:version|ver|v) ?[0-9])(?=[^\w\s/+-]|\s*\Z|[^\S\n]*\n|\s+[(\[]|\s+(?:see|as|at|and|or|which|in|with)\b)")
+_ALSO = _pattern(" (?:and|or)(?= )")
+# A denial at most three words before the verb.
+_NOT = re.compile(r"(?:\b(?:not|never|no longer|neither|cannot)|n['’]t)(?:\W+\w+){0,3}\W*\Z", re.IGNORECASE)
+_BE = re.compile(r"\b(?:is|are|be|been|was|were)\b", re.IGNORECASE)
+
 _WORDS = re.compile(r"[^\W_]+")
 # Where a sentence ends: at a full stop or colon before white space, or at a line without words.
 _BREAK = re.compile(r"(?<![^\w\s])[^\w\s.:]*+[.:][^\w\s]*+(?=\s|\Z)|\n[^\w\n]*+(?=\n)")
@@ -113,6 +159,57 @@ _BREAK = re.compile(r"(?<![^\w\s])[^\w\s.:]*+[.:][^\w\s]*+(?=\s|\Z)|\n[^\w\n]*+(
 _START = re.compile(r"(?:\A|\n|(?<![^\w\s])[^\w\s.:]*+[.:][^\w\s]*+(?=\s))[\W_]*+(?:[0-9a-zA-Z]\)\s+)?([^\W_]*)")
 # What may follow the last word: the end of the sentence or line.
 _STOP = re.compile(r"[^\w\s.:]*+[.:][^\w\s]*+(?=\s|\Z)|[^\w\s]*+(?=[^\w\n]*+(?:\n|\Z))")
+# Characters before the verb of a short notice that may hold its subject.
+_SUBJECT = 120
+
+
+def _licence_name(found: re.Match) -> str | None:
+    """The name of the licence that a short notice gives, if there is one with this version."""
+    place = next(i for i in range(len(VERSIONED) + len(NAMES)) if found[f"n{i}"])
+    if place >= len(VERSIONED):
+        return None if found["before"] or found["after"] else list(NAMES)[place - len(VERSIONED)]
+    name = list(VERSIONED)[place]
+    version = found["before"] or found["after"]
+    if version and "." not in version:
+        version += ".0"
+    if version and version not in VERSIONED[name][1].split():
+        return None
+    if name == "CC":
+        name = "-".join(["CC", *(short for short, words in _TERMS if re.search(words, found["terms"], re.IGNORECASE))])
+    kind = ("or-later" if found["later"] else "only") if version and name in ("GPL", "LGPL", "AGPL", "GFDL") else None
+    return "-".join(filter(None, (name, version, kind)))
+
+
+def short_notices(text: str) -> list[tuple[str, int, int]]:
+    """Licences named by short notices, as ``(licence, start, end)``; a notice may name several."""
+    out = []
+    for verb in _UNDER.finditer(text):
+        first = max(0, verb.start() - _SUBJECT)
+        first = max([first, *(m.end() for m in _BREAK.finditer(text, first, verb.start()))])
+        if verb[0][:2].istitle():  # "Released" begins the notice, whatever an unfinished line above says.
+            first = verb.start()
+        if _NOT.search(text[first:verb.start()]):
+            continue
+        # The subject begins at the last line that holds more than the verb's own words, or else there is none.
+        start, line = verb.start(), verb.start()
+        while line > first:
+            line = max(text.rfind("\n", first, line), first)
+            be, word = _BE.search(text, line, verb.start()), _WORDS.search(text, line, verb.start())
+            if be and word.start() < be.start():
+                start = word.start()
+                break
+        at = verb.end()
+        while found := _LICENCE.match(text, at):
+            if name := _licence_name(found):
+                stop = _STOP.match(text, found.end())
+                out.append((name, start, stop.end() if stop else found.end()))
+            also = _ALSO.match(text, found.end())
+            if not also:
+                break
+            at = also.end()
+            following = _LICENCE.match(text, at)
+            start = following.start("name") if following else at
+    return out
 
 
 class LicenceRules:
@@ -161,7 +258,7 @@ class LicenceRules:
 
     def find(self, text: str) -> list[tuple[str, int, int]]:
         """Licences of a text as ``(licence, start, end)``, which don't overlap."""
-        found, at, out = self.sentences(text), 0, []
+        found, at, out = self.sentences(text), 0, short_notices(text)
         while at < len(found):
             for rule, licence in self.rules:
                 part = found[at:at + len(rule)]

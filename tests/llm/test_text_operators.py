@@ -312,6 +312,23 @@ modification, are permitted provided that the following conditions are met:
     assert rules.find(mit.replace("free of charge", "for a fee")) == []
 
 
+@pytest.mark.parametrize(("notice", "licences"), [
+    ("Released under the MIT License.", ["MIT"]), ("Distributed under the ISC licence", ["ISC"]),
+    ("This library is available under the terms of the GNU General Public License, version 2.", ["GPL-2.0-only"]),
+    ("Released under GPLv2 or later.", ["GPL-2.0-or-later"]), ("Licensed under the GNU LGPL v2.1.", ["LGPL-2.1-only"]),
+    ("Distributed under the GNU Affero General Public License 3.0.", ["AGPL-3.0-only"]), ("Released under the GPL.", ["GPL"]),
+    ("Licensed under the Mozilla Public License 2.0 (see LICENSE).", ["MPL-2.0"]), ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.", ["CC-BY-NC-SA-3.0"]),
+    ("Made available under the 3-Clause BSD License.", ["BSD-3-Clause"]), ("Published under the Apache 2.0\nlicense.", ["Apache-2.0"]),
+    ("Licensed under either the MIT License or the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+    ("This is not released under the MIT License.", []), ("Released under an MIT-style license.", []),
+    ("Licensed under the GPL, version 7.", []), ("It was released under pressure.", []),
+])
+def test_short_notices(notice, licences):
+    for text in (notice, f"There is no full stop\n{notice}\nMore text"):
+        assert [f[0] for f in license_scan.LicenceRules().find(text)] == licences
+
+
 def test_digest_of_kept_text(spark, small_root):
     row = line_dedup.documents_without_common_lines(spark, small_root).join(
         texts.read_documents(spark, small_root), "doc_id").where("n_dropped = 0").first()
