@@ -1,7 +1,8 @@
 """Finding secrets in text: known forms, and strings whose characters look random.
 
 Long runs of key characters are candidates. Each candidate has a character
-class (hexadecimal, or letters and digits mixed) with its own threshold. A
+class (hexadecimal, letters of one case or both, with digits or without) with
+its own threshold. A
 window slides over the candidate; the Shannon entropy inside it follows from the
 counts of the character that enters and the one that leaves. Candidates whose
 most random window passes the threshold are reported unless an allow-list
@@ -22,10 +23,12 @@ HEX = r"[0-9a-f]{24,}"
 # Runs that may be keys of no known form.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-# Bits per character that the most random window must reach.
-HEX_BITS, MIXED_BITS = 3.0, 3.7
+# Bits per character that the most random window must reach, by the first class that fits. With digits, about one random
+# key of 20 characters in 200 stays below. Letters alone need more than most long words and joined names have.
+BITS = {"^(?:[0-9a-f]+|[0-9A-F]+)$": 3.0, "^(?:[a-z]+|[A-Z]+)$": 3.85, "^[A-Za-z]+$": 4.0,
+        "^(?:[^A-Z]+|[^a-z]+)$": 3.3, "": 3.55}
 # Candidates that are explained: UUIDs, paths and words joined by marks, runs of digits, placeholders, alphabets.
-ALLOWED = (r"^(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_=+/-]+|(?:[A-Za-z]*[_=+/-]+)*[A-Za-z]*"
+ALLOWED = (r"^(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_=+/-]+|(?:[A-Za-z]*[_=+/-]+)+[A-Za-z]*"
            r"|(?:[A-Za-z]+[0-9]{0,4}[_=+/-]+)+[A-Za-z]*[0-9]{0,4})$"
            r"|(?i:example|placeholder|changeme|xxxx|0123456789|abcdefgh)")
 
@@ -86,11 +89,12 @@ def window_entropy(word: Column, window: int = WINDOW) -> Column:
 
 def random_strings(text: Column) -> Column:
     """Candidates that look random and aren't on the allow-list, as spans of kind ``random``."""
-    mixed = r"^(?=.*[0-9])(?=.*[A-Za-z])"
-    candidates = F.filter(spans(text, CANDIDATE, "random"),
-                          lambda s: s["match"].rlike(mixed) & ~s["match"].rlike(ALLOWED))
-    return F.filter(candidates, lambda s: window_entropy(s["match"]) >= F.when(
-        s["match"].rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS))
+    candidates = F.filter(spans(text, CANDIDATE, "random"), lambda s: ~s["match"].rlike(ALLOWED))
+
+    def least(word: Column) -> Column:
+        return F.coalesce(*[F.when(word.rlike(form), F.lit(bits)) for form, bits in BITS.items()])
+
+    return F.filter(candidates, lambda s: window_entropy(s["match"]) >= least(s["match"]))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -206,6 +206,20 @@ def test_secrets_by_form_and_by_entropy(spark, none):
     assert secret_scan.find_secrets(none).count() == 0
 
 
+def test_random_keys_of_every_class_and_ordinary_words(spark):
+    # The keys are made up for the test.
+    rng, lower, upper, digits = random.Random(3), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    classes = {"lower": (lower + digits, 0.97), "base32": (upper + "234567", 0.97), "mixed": (lower + upper + digits, 0.97),
+               "letters": (lower + upper, 0.4)}
+    keys = [(name, "".join(rng.choices(chars, k=20))) for name, (chars, _) in classes.items() for _ in range(300)]
+    words = ["Rechtsschutzversicherungsgesellschaften", "kraftfahrzeughaftpflichtversicherung", "anticonstitutionnellement",
+             "donaudampfschifffahrtsgesellschaft", "internationalizations", "getElementsByClassName", "words_joined_by_marks"]
+    found = collections.Counter(r.kind for r in spark.createDataFrame(keys + [("word", w) for w in words], "kind string, text string")
+                                .where(F.size(secret_scan.random_strings(F.col("text"))) > 0).collect())
+    assert found["word"] == 0
+    assert all(found[name] >= share * 300 for name, (_, share) in classes.items()), found
+
+
 def test_window_entropy_equals_counting_each_window(spark):
     rng = random.Random(2)
     data = ["".join(rng.choice("abcdef0123") for _ in range(n)) for n in (20, 25, 60)]
