@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -27,26 +28,37 @@ def with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(*[F.length("text").cast(kind).alias(c) if c == "n_chars" else c for c in columns])
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int = 1,
-           max_chars: int = SLICE_CHARS) -> Iterator[tuple[list[list], list[str]]]:
-    """Cut Arrow batches into runs of rows whose texts add up to about ``max_chars``.
-
-    Yields the columns other than ``text`` as lists, then the texts with null
-    read as empty. Batches without rows give nothing.
-    """
+def parts(batches: Iterator[pa.RecordBatch], text: int = 1, max_chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of rows whose texts add up to about ``max_chars``. Batches without rows give nothing."""
     for batch in batches:
-        texts = batch.column(text)
         first, size = 0, 0
-        lengths = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+        lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
         for i, n in enumerate(lengths):
             size += n
             if size >= max_chars or i == len(lengths) - 1:
-                part = batch.slice(first, i + 1 - first)
-                yield ([c.to_pylist() for k, c in enumerate(part.columns) if k != text],
-                       [x or "" for x in part.column(text).to_pylist()])
+                yield batch.slice(first, i + 1 - first)
                 first, size = i + 1, 0
 
 
+def slices(batches: Iterator[pa.RecordBatch], text: int = 1,
+           max_chars: int = SLICE_CHARS) -> Iterator[tuple[list[list], list[str]]]:
+    """``parts`` as Python values: the columns other than ``text`` as lists, then the texts with null read as empty."""
+    for part in parts(batches, text, max_chars):
+        yield ([c.to_pylist() for k, c in enumerate(part.columns) if k != text],
+               [x or "" for x in part.column(text).to_pylist()])
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts, end to end, and where each begins and ends. Null is read as the empty text."""
+    if not len(texts):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    data = np.frombuffer(data, np.uint8) if data and data.size else np.empty(0, np.uint8)
+    return data[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the Python workers once per Spark context, so that it needn't be installed there."""
     context = spark.sparkContext
