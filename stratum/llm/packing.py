@@ -9,8 +9,6 @@ than one sequence, is merged with the remainders of other partitions.
 
 from __future__ import annotations
 
-import hashlib
-import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
@@ -20,17 +18,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from stratum.llm.texts import map_batches, read_documents, slices
+from stratum.llm.texts import map_batches, parts, read_documents
+from stratum.llm.word_tokens import read_definition, tokenizer_for
 from stratum.session import job_dir
 
 SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 64
 # Partitions whose remainders, each shorter than one sequence, are merged in one task.
 MERGED_PARTITIONS = 256
-# Words whose ids a worker remembers at most.
-MEMO_WORDS = 500_000
 
 _PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -41,75 +37,6 @@ _REST = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("doc
 Run = tuple[int | None, int, int, np.ndarray]
 
 
-class WordTokenizer:
-    """Ids of whole texts for a tokenizer that drops white space and ends each word's last token with ``</w>``.
-
-    Words are encoded once and remembered, so a text costs a lookup per word.
-    Strings of special tokens inside a text are ordinary text.
-    """
-
-    def __init__(self, definition: str, end_id: int):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.end = np.array([end_id], "<u4").tobytes()
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def encode_letters(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Ids of words of letters only, each of which is one word to the tokenizer as well."""
-        for first in range(0, len(words), 5_000):
-            part = words[first:first + 5_000]
-            ids = self.ids(" ".join(part))
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) != len(part):
-                yield from ((w, self.ids(w).tobytes()) for w in part)
-                continue
-            packed, start = ids.tobytes(), 0
-            for word, end in zip(part, (4 * ends).tolist(), strict=True):
-                yield word, packed[start:end]
-                start = end
-
-    def learn(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words that aren't known: letters, letters and one mark, or anything else."""
-        found: dict[str, bytes] = {}
-        letters = {w if w.isalpha() else w[:-1] for w in words if w.isalpha() or w[:-1].isalpha() and w[-1] in ",."}
-        found.update(self.encode_letters([w for w in letters if w not in self.known]))
-        marks = {m: self.ids(m).tobytes() for m in ",."}
-        for word in words:
-            if word not in found:
-                stem = found.get(word[:-1]) or self.known.get(word[:-1]) if word[-1:] in marks else None
-                found[word] = stem + marks[word[-1]] if stem and word[:-1].isalpha() else self.ids(word).tobytes()
-        return found
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each text, then the end id."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        fresh = self.learn({w for words in split for w in words if w not in known})
-        if len(known) + len(fresh) <= MEMO_WORDS:
-            known.update(fresh)
-        for words in split:
-            yield np.frombuffer(b"".join([known[w] if w in known else fresh[w] for w in words]) + self.end, "<u4")
-
-
-_tokenizers: dict[tuple[str, int], WordTokenizer] = {}
-
-
-def tokenizer_for(definition: str, end_id: int) -> WordTokenizer:
-    """One tokenizer, with the words that it remembers, per definition and worker process."""
-    key = (hashlib.sha256(definition.encode()).hexdigest(), end_id)
-    if key not in _tokenizers:
-        _tokenizers.clear()
-        _tokenizers[key] = WordTokenizer(definition, end_id)
-    return _tokenizers[key]
-
-
 class Packer:
     """Packs runs of tokens, given one after another, into numbered sequences."""
 
@@ -194,7 +121,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 1, size: int
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        tokenizer, packer = tokenizer_for(shared.value, end_id), Packer(size, windows, part << 32)
+        tokenizer, packer = tokenizer_for(shared.value), Packer(size, windows, part << 32)
 
         def batch(pieces: list[tuple], rest: list[Run] | None = None) -> pa.RecordBatch:
             rows = len(pieces) + bool(rest)
@@ -205,10 +132,11 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 1, size: int
             return pa.record_batch([*arrays, pa.array([part] * rows, pa.int64()), pa.array(left, _REST)],
                                    [*columns, "part", "rest"])
 
-        for (doc_ids,), texts in slices(batches):
+        for rows in parts(batches):
             pieces = []
-            for doc_id, ids in zip(doc_ids, tokenizer.encode(texts), strict=True):
-                pieces += packer.add((doc_id, 0, len(ids), ids))
+            ids, bounds = tokenizer.encode_ended(rows.column(1), end_id)
+            for doc_id, first, last in zip(rows.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                pieces += packer.add((doc_id, 0, last - first, ids[first:last]))
             yield batch(pieces)
         yield batch(*packer.finish())
 
@@ -243,6 +171,4 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_file: str | None
 
 def pack_with_file(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``pack_documents`` with the definition read from a file on the driver."""
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(tokenizer_file, encoding="utf-8") as f:
-        return pack_documents(docs, f.read())
+    return pack_documents(docs, read_definition(tokenizer_file))

@@ -36,9 +36,10 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
     that share a ``doc_id`` are ordered by their text's hash. Other columns are
     left out. Without documents there are no files.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, writer = tokenizer_for(definition), None
+        tokenizer, writer = tokenizer_for(shared.value), None
         for part in parts(batches):
             if writer is None:
                 store, path = fs.FileSystem.from_uri(folder)

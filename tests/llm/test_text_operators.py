@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -66,9 +67,15 @@ def test_packing_places_every_token_once(docs, none, rows):
     with open(WORDS, encoding="utf-8") as f:
         definition = f.read()
     plain = Tokenizer.from_str(definition)
-    tokens = collections.Counter((i, len(plain.encode(t or "", add_special_tokens=False).ids) + 1) for i, t, *_ in rows)
-    pieces = packing.pack_documents(docs, definition, size=256, windows=3).toPandas()
+    odd = [(900 + i, t) for i, t in enumerate(["DEVLETİ, TARİHİ.", "İ,.", "é́, x̣.", "don't 'S 12,5 İ\u0307!"])]
+    more = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(odd, "doc_id long, text string"))
+    texts = {i: plain.encode(t or "", add_special_tokens=False).ids + [1] for i, t, *_ in [*rows, *odd]}
+    tokens = collections.Counter((i, len(plain.encode(t or "", add_special_tokens=False).ids) + 1) for i, t, *_ in [*rows, *odd])
+    pieces = packing.pack_documents(more, definition, size=256, windows=3).toPandas()
     assert pieces.length.sum() == sum(n * k for (_, n), k in tokens.items())
+    for p in pieces[pieces.doc_id.notna()].itertuples():
+        ids = texts[p.doc_id]
+        assert p.doc_tokens == len(ids) and p.ids_crc32 == zlib.crc32(np.array(ids[p.start:p.start + p.length], "<u4").tobytes())
     pieces = pieces.sort_values(["sequence_id", "offset"])
     ends = pieces.groupby("sequence_id").length.cumsum()
     assert (pieces.offset == ends - pieces.length).all()
