@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from stratum.llm.texts import text_bytes
 
@@ -34,6 +36,11 @@ _CUTS = np.array([[a > 0 < b and (a != b or a == 2) and (a, b) not in ((4, 1), (
                   for a in range(5)]).ravel()
 
 
+def _is_plain(word: str) -> bool:
+    """Whether a word holds only European letters, in lower case and composed, which the tokenizer takes as they are."""
+    return word.isalpha() and max(word) < "\u0530" and word.lower() == word and unicodedata.is_normalized("NFC", word)
+
+
 class WordTokenizer:
     """Ids as the tokenizer itself gives them, without special tokens.
 
@@ -46,6 +53,12 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        # For plain words nothing is left to fold or to split but the words themselves.
+        self.short = Tokenizer(self.tokenizer.model)
+        self.short.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -55,23 +68,38 @@ class WordTokenizer:
         self.held = 0
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode unknown words many at a time; the offsets of the tokens tell whose they are."""
-        ids, counts, first = [], [], 0
-        while first < len(words):
-            texts, size = [], 0
-            while first < len(words) and size < LEARNT_CHARS:
-                texts.append(words[first].decode("utf-8", "replace"))
-                size, first = size + len(texts[-1]), first + 1
-            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            starts = np.cumsum([0, *[len(t) + 1 for t in texts]])
-            at = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
-            ids.append(np.array(found.ids, np.uint32))
-            counts.append(np.diff(np.searchsorted(at, starts)))
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
+        """Encode unknown words many at a time, plain ones by the shorter way."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        plain = np.array([_is_plain(t.strip(" ")) for t in texts], bool)
+        ids, counts = [], []
+        order = np.argsort(~plain, kind="stable").tolist()
+        first, turn = 0, int(plain.sum())
+        while first < len(order):
+            part, size, last = [], 0, turn if first < turn else len(order)
+            while first < last and size < LEARNT_CHARS:
+                part.append(texts[order[first]])
+                size, first = size + len(part[-1]), first + 1
+            found, count = (self._encode_plain if last == turn else self._encode_any)(part)
+            ids.append(found)
+            counts.append(count)
+        self.places.update(zip((words[k] for k in order), range(len(self.places), len(self.places) + len(words)), strict=True))
         self.ids = np.concatenate([self.ids, *ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
         self.held += sum(map(len, words)) + 4 * sum(map(len, ids))
 
+    def _encode_plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of plain words and how many each has: every one is a single word to the tokenizer, with one last token."""
+        found = self.short.encode_batch_fast([" ".join(texts)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, np.uint32)
+        return ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1)
+
+    def _encode_any(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any words; the offsets of the tokens tell whose they are."""
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        starts = np.cumsum([0, *[len(t) + 1 for t in texts]])
+        at = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+        return np.array(found.ids, np.uint32), np.diff(np.searchsorted(at, starts))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids begin and end in it. Null is the empty text."""
         data, bounds = text_bytes(texts)
