@@ -11,7 +11,8 @@ from __future__ import annotations
 import argparse
 import importlib
 
-MODULES = ["passengers", "rides", "loans", "risk", "topups", "client_logs", "maintenance"]
+MODULES = ["passengers", "rides", "loans", "risk", "topups", "client_logs", "maintenance", "drivers", "supply",
+           "warehouse", "order_archive", "app_funnel"]
 
 
 def find_job(name: str):

@@ -17,7 +17,7 @@ from stratum.operators.joins import attach_aggregate, flag_exists, join_small
 from stratum.operators.quality import exclude_test_rows
 from stratum.plans import passengers as P
 from stratum.session import job_dir, use_utc
-from stratum.sources.sinks import (overwrite_partitions, partition_counts, read_partitioned,
+from stratum.sources.sinks import (overwrite_partitions, partition_counts, read_partitioned, replace_partitions,
                                    write_success_markers)
 from stratum.sources.tables import SCHEMAS, read_table
 
@@ -147,13 +147,16 @@ def cube_orders(orders: DataFrame, first_day: str, last_day: str) -> DataFrame:
 def _cube_from_marks(orders: DataFrame, marks: DataFrame, first_day: str, last_day: str) -> DataFrame:
     registered = marks.where("registered").select("dt", "passenger_id")
     active = marks.where("active").select("dt", "passenger_id")
-    return passenger_cube(cube_orders(orders, first_day, last_day), first_done_dates(orders),
-                          registered, active, first_day, last_day)
+    scoped = cube_orders(orders, first_day, last_day)
+    if first_day == last_day:  # few of all passengers ride on one day; only their earlier orders matter
+        riders = scoped.select("passenger_id").distinct()
+        orders = orders.where(F.col("create_date") < first_day).join(riders, "passenger_id", "left_semi")
+    return passenger_cube(scoped, first_done_dates(orders), registered, active, first_day, last_day)
 
 
 def _write_cube(spark: SparkSession, cube: DataFrame, marks: DataFrame, first_day: str,
                 last_day: str, target: str | None = None) -> DataFrame:
-    """Write the cube's dt partitions and read them back.
+    """Replace the run days in the cube's table and read them back.
 
     The registration and login marks feed three branches of the plan; they
     are persisted for the write so their inputs are ranked once. The marks
@@ -161,27 +164,38 @@ def _write_cube(spark: SparkSession, cube: DataFrame, marks: DataFrame, first_da
     fewer than the passenger table.
     """
     marks.persist()
+    cube.persist()
+    run_days = (F.col("dt") >= first_day) & (F.col("dt") <= last_day)
     try:
         path = target or job_dir(spark, "passenger_cube")
-        overwrite_partitions(cube, path, ["country_code", "dt"])
+        replace_partitions(cube, path, ["country_code", "dt"], run_days)
     finally:
+        cube.unpersist()
         marks.unpersist()
-    return (read_partitioned(spark, path, cube.schema)
-            .where((F.col("dt") >= first_day) & (F.col("dt") <= last_day)).select(*CUBE_COLUMNS))
+    return read_partitioned(spark, path, cube.schema).where(run_days).select(*CUBE_COLUMNS)
 
 
 def passenger_cube_job(spark: SparkSession, root: str, day: str = P.RUN_DAY,
                        target: str | None = None) -> DataFrame:
     """The cube of one run day, loaded into ``target`` or a new folder."""
     orders = _orders(spark, root)
-    dim = P.passenger_dimension_job(spark, root, day)
-    marks = (dim.select(F.lit(day).alias("dt"), "passenger_id",
-                        F.coalesce(F.col("register_date") == day, F.lit(False)).alias("registered"),
-                        F.coalesce(F.col("login_date") == day, F.lit(False)).alias("active"))
-             .where(F.col("registered") | F.col("active")))
+    marks = dimension_marks(P.passenger_dimension_job(spark, root, day), day)
     return _write_cube(spark, _cube_from_marks(orders, marks, day, day), marks, day, day, target)
 
 
+def dimension_marks(dimension: DataFrame, day: str) -> DataFrame:
+    """Passengers who registered or logged in on ``day``, from that day's dimension."""
+    return (dimension.select(F.lit(day).alias("dt"), "passenger_id",
+                             F.coalesce(F.col("register_date") == day, F.lit(False)).alias("registered"),
+                             F.coalesce(F.col("login_date") == day, F.lit(False)).alias("active"))
+            .where(F.col("registered") | F.col("active")))
+
+
+def passenger_cube_of_day(orders: DataFrame, dimension: DataFrame, day: str) -> DataFrame:
+    """The cube of one run day from the ride orders and that day's passenger dimension."""
+    return _cube_from_marks(orders, dimension_marks(dimension, day), day, day).select(*CUBE_COLUMNS)
+
+
 def activity_marks(spark: SparkSession, root: str, first_day: str, last_day: str) -> DataFrame:
     """(dt, passenger_id, registered, active) for every run day, from the state intervals."""
     changes = P._changes(spark, root)
@@ -202,10 +216,11 @@ def passenger_cube_range(spark: SparkSession, root: str, first_day: str, last_da
 
 
 def passenger_cube_backfill_job(spark: SparkSession, root: str, first_day: str = "2024-12-21",
-                                last_day: str = "2025-01-11") -> DataFrame:
+                                last_day: str = "2025-01-11", target: str | None = None) -> DataFrame:
+    """The cubes of a range of run days, loaded into ``target`` or a new folder with one write."""
     marks = activity_marks(spark, root, first_day, last_day)
     cube = passenger_cube_range(spark, root, first_day, last_day, marks)
-    return _write_cube(spark, cube, marks, first_day, last_day)
+    return _write_cube(spark, cube, marks, first_day, last_day, target)
 
 
 def passenger_first_finish_job(spark: SparkSession, root: str) -> DataFrame:
@@ -336,12 +351,11 @@ def ride_orders_current_job(spark: SparkSession, root: str, as_of: str = P.RUN_D
     return latest_order_rows(orders, ["order_id"]).select(*RIDE_COLS)
 
 
-def ride_finance_daily_job(spark: SparkSession, root: str) -> DataFrame:
+def ride_finance_daily(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Online revenue, platform take and finished orders as one row per day and product."""
-    orders = _orders(spark, root)
     revenue = online_revenue(orders).groupBy("dt", "product_id").agg(
         money_sum("online_pay_amount").alias("online_pay_amount"))
-    take = platform_take(orders, read_table(spark, root, "ride_payments"))
+    take = platform_take(orders, payments)
     finished = (orders.where(F.col("status") == 5).groupBy("dt", "product_id")
                 .agg(F.count_distinct("order_id").alias("finished_orders")))
     return stack_and_collapse([revenue, take, finished], ["dt", "product_id"],
@@ -349,6 +363,10 @@ def ride_finance_daily_job(spark: SparkSession, root: str) -> DataFrame:
                                "finished_orders": "long"})
 
 
+def ride_finance_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return ride_finance_daily(_orders(spark, root), read_table(spark, root, "ride_payments"))
+
+
 def order_local_times_job(spark: SparkSession, root: str) -> DataFrame:
     """Order creation time shown in the city's own time zone."""
     orders = _orders(spark, root).select("order_id", "update_time", "city_id", "create_time")
@@ -392,7 +410,7 @@ def ride_orders_partition_load_job(spark: SparkSession, root: str,
 
 # --- reference SQL (DuckDB, raw tables as views under their names) ------------------------
 
-def _cube_sql(day: str) -> str:
+def passenger_cube_sql(day: str) -> str:
     dim = P.PASSENGER_DIMENSION_SQL.replace("2025-01-05", day)
     return f"""
 WITH o AS (
@@ -447,7 +465,7 @@ FROM c FULL OUTER JOIN u ON c.country_code = u.country_code AND c.city_id = u.ci
 """
 
 
-PASSENGER_CUBE_SQL = _cube_sql(P.RUN_DAY)
+PASSENGER_CUBE_SQL = passenger_cube_sql(P.RUN_DAY)
 
 PASSENGER_FIRST_FINISH_SQL = """
 WITH done AS (SELECT * FROM ride_orders WHERE status IN (4, 5)),
@@ -570,7 +588,7 @@ FROM o LEFT JOIN c ON o.city_id = c.city_id
 RIDE_ORDERS_PARTITION_LOAD_SQL = "SELECT * FROM ride_orders"
 
 PASSENGER_CUBE_BACKFILL_SQL = "\nUNION ALL\n".join(
-    f"SELECT * FROM ({_cube_sql(d)}) c{i}" for i, d in enumerate(P.days("2024-12-21", "2025-01-11")))
+    f"SELECT * FROM ({passenger_cube_sql(d)}) c{i}" for i, d in enumerate(P.days("2024-12-21", "2025-01-11")))
 
 
 def ride_order_history(orders: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,27 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
      .save(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], scope: Column) -> None:
+    """Write ``df`` as all that the table under ``path`` holds in ``scope``, a condition on partition columns.
+
+    Partitions of the scope that ``df`` no longer has, such as a country without
+    rows on a rerun day, are overwritten with nothing; others stay untouched.
+    ``df`` is read twice if the scope held anything, so it should be stored or
+    persisted. All its rows must lie in the scope.
+    """
+    spark, cols = df.sparkSession, list(partition_cols)
+    try:
+        held = set(map(tuple, read_partitioned(spark, path, df.schema).where(scope).select(*cols).distinct().collect()))
+    except AnalysisException:
+        held = set()  # nothing has been written yet
+    gone = held - set(map(tuple, df.select(*cols).distinct().collect())) if held else held
+    overwrite_partitions(df, path, cols)
+    for values in gone:  # one entry per partition
+        folder = "/".join(f"{c}={_escape(v)}" for c, v in zip(cols, values, strict=True))
+        (df.limit(0).drop(*cols).coalesce(1).write.mode("overwrite")
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/{folder}"))
+
+
 def insert_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Insert into a catalog table, replacing only the partitions present in ``df``.
 
