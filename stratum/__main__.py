@@ -12,7 +12,8 @@ import argparse
 import importlib
 
 MODULES = ["passengers", "rides", "loans", "risk", "topups", "client_logs", "maintenance", "drivers", "supply",
-           "warehouse", "order_archive", "app_funnel"]
+           "warehouse", "order_archive", "app_funnel",
+           "passenger_store", "passenger_periods"]
 
 
 def find_job(name: str):

@@ -24,6 +24,7 @@ from stratum.operators import changelog as cl
 from stratum.operators.history import build_history, history_at, history_day_changes
 from stratum.operators.joins import join_small
 from stratum.operators.quality import require_unique
+from stratum.operators.snapshot_diff import snapshot_diff
 from stratum.session import job_dir, use_utc
 from stratum.sources.sinks import insert_partitions, overwrite_partitions, read_partitioned
 from stratum.sources.tables import read_table
@@ -334,6 +335,24 @@ def snapshot_size_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
                        "merge", "close")
 
 
+def passenger_snapshot_diff_job(spark: SparkSession, root: str, day: str = RUN_DAY, merged: str | None = None,
+                                closed: str | None = None) -> DataFrame:
+    """Passengers who differ between the merged and the closing snapshot of a day, and in what.
+
+    ``merged`` and ``closed`` are folders of stored snapshots; those that are not
+    given are built from the raw tables under ``root`` and stored first.
+    """
+    changes, base = _changes(spark, root), read_table(spark, root, "passenger_base")
+    if merged is None:
+        merged = job_dir(spark, "merged-snapshot")
+        start = base.where(F.col("dt") == BASE_DAY)
+        passenger_snapshot_one_pass(start, changes, FIRST_DAY, day).where(F.col("dt") == day).write.parquet(merged)
+    if closed is None:
+        closed = job_dir(spark, "closing-snapshot")
+        passenger_daily_close(base, changes, day).write.parquet(closed)
+    return snapshot_diff(spark.read.parquet(merged), spark.read.parquet(closed), ["passenger_id"], PAYLOAD, "merge", "close")
+
+
 def passenger_state_intervals(base: DataFrame, changes: DataFrame,
                               last_day: str = LAST_DAY) -> DataFrame:
     """Each passenger's closing-snapshot state as day intervals ``[from_day, to_day)``.
@@ -577,6 +596,15 @@ GROUP BY days.D, c.passenger_id
 """
 
 PASSENGER_SNAPSHOT_CHAIN_SQL = _CHAIN
+PASSENGER_SNAPSHOT_DIFF_SQL = f"""
+WITH m AS (SELECT * FROM ({_CHAIN}) c WHERE dt = '{RUN_DAY}'), k AS ({PASSENGER_DAILY_CLOSE_SQL}),
+d AS (SELECT coalesce(m.passenger_id, k.passenger_id) AS passenger_id, m.passenger_id IS NOT NULL AS in_merge,
+             k.passenger_id IS NOT NULL AS in_close,
+             concat_ws(',', {", ".join(f"CASE WHEN m.{c} IS DISTINCT FROM k.{c} THEN '{c}' END" for c in PAYLOAD)}) AS names
+      FROM m FULL OUTER JOIN k ON m.passenger_id = k.passenger_id)
+SELECT passenger_id, in_merge, in_close, CASE WHEN in_merge AND in_close THEN names END AS changed_columns
+FROM d WHERE names <> '' OR NOT in_merge OR NOT in_close
+"""
 
 SNAPSHOT_GROWTH_SQL = f"""
 WITH counts AS (

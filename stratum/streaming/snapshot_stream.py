@@ -1,23 +1,24 @@
 """Keep a current-state table up to date from landing change files.
 
-Each micro-batch is reduced to its winning record per key, then merged with
-the previous state version by the change-log rank ``(__ts_ms, __file,
-numeric __pos)``. The state keeps every key's winning record *including
-deletes* (tombstones), so an older update landing after a delete cannot
+Each micro-batch is reduced to its winning record per key by the change-log rank
+``(__ts_ms, __file, numeric __pos)`` and stored as it is, a *delta*. So a batch
+writes about as much as it has read, however large the table is. After some
+deltas they are merged with the last *base* into a new one. The state is the
+newest base and the deltas since, with the highest-ranked record of each key.
+Deletes are kept as records, so an older update landing after a delete cannot
 revive the key.
 
-State versions live in one table under the state folder, partitioned by
-``version`` (the micro-batch id) and bucketed by key. A batch reads the
-newest earlier version already distributed by key and joins it with the
-batch's winners, so only the batch is shuffled. Replaying a batch after a
-restart rewrites its own version from the same predecessor, so nothing is
-applied twice. The bucket count is fixed per state folder.
+A delta or base counts once Spark has marked it as written whole. A batch that is
+repeated after a restart writes its delta anew, and a merge that broke off is done
+again with the next batch. A merge removes the parts that it made out of date if
+they were written in the same run, but for one generation that readers may still
+use; those of earlier runs stay and are no longer read.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,94 +26,76 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stratum.operators.changelog import rank_desc, top_per_key
-from stratum.sources.sinks import insert_partitions
 
-STATE_BUCKETS = 64
-RANK_FIELDS = ["__ts_ms", "__file", "__pos"]
+# Deltas after which they are merged into a new base.
+MERGE_AFTER = 20
 
 
-def _state_table(spark: SparkSession, state_dir: str, schema: T.StructType, keys: Sequence[str],
-                 buckets: int = STATE_BUCKETS) -> str:
-    """The catalog table over the state folder, created (or re-attached after a restart) on demand."""
-    name = "stream_state_" + hashlib.sha1(state_dir.encode()).hexdigest()[:16]
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}, version bigint) USING parquet "
-              f"PARTITIONED BY (version) CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS "
-              f"LOCATION '{state_dir}'")
-    if _exists(spark, state_dir):
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return name
+class StateStore:
+    """Bases and deltas under one folder, which all executors share."""
 
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str],
+                 merge_after: int = MERGE_AFTER):
+        self.spark, self.folder, self.schema, self.keys, self.merge_after = spark, folder, schema, list(keys), merge_after
+        self.made: set[str] = set()
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    def _path(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _whole(self, kind: str) -> list[int]:
+        """Batch numbers of the bases or deltas that were written whole, in order."""
+        found, files = self._path(f"{kind}-*/_SUCCESS")
+        return sorted(int(f.getPath().getParent().getName().split("-")[1]) for f in files.globStatus(found) or [])
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    """Committed state versions (partitions appear only when a batch's write commits)."""
-    return sorted(int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
+    def _write(self, rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
+        self.made.add(name)
 
+    def parts(self) -> list[str]:
+        """What makes up the state: the newest base and the deltas after it."""
+        base = self._whole("base")[-1:]
+        return [f"base-{b}" for b in base] + [f"delta-{d}" for d in self._whole("delta") if not base or d > base[0]]
 
-def read_state(spark: SparkSession, state_dir: str, schema: T.StructType, keys: Sequence[str],
-               before: int | None = None) -> DataFrame | None:
-    """The newest committed state version (older than ``before`` when given)."""
-    table = _state_table(spark, state_dir, schema, keys)
-    vs = [v for v in _versions(spark, table) if before is None or v < before]
-    if not vs:
-        return None
-    return spark.table(table).where(F.col("version") == vs[-1]).drop("version")
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """The winning record of each key, deletes included."""
+        parts = self.parts() if parts is None else parts
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        rows = reduce(DataFrame.unionByName, [self.spark.read.schema(self.schema).parquet(f"{self.folder}/{p}") for p in parts])
+        return top_per_key(rows, self.keys, rank_desc())
 
+    def add(self, batch: DataFrame, number: int) -> None:
+        """Store a micro-batch, and merge when enough of them have come."""
+        self._write(top_per_key(batch, self.keys, rank_desc()), f"delta-{number}")
+        parts = self.parts()
+        if sum(p.startswith("delta") for p in parts) >= self.merge_after:
+            before = self._whole("base")[-1:]
+            self._write(self.read(parts), f"base-{number}")
+            self._retire(before[0] if before else -1)
 
-def _rank(prefix: str):
-    return F.struct(F.col(f"{prefix}__ts_ms"), F.col(f"{prefix}__file"),
-                    F.col(f"{prefix}__pos").try_cast("decimal(38,0)"))
+    def _retire(self, base: int) -> None:
+        """Remove what this run wrote before or for an earlier base."""
+        for name in [m for m in self.made if int(m.split("-")[1]) < base or m == f"delta-{base}"]:
+            path, files = self._path(name)
+            files.delete(path, True)
+            self.made.remove(name)
 
 
-def merge_state(prev: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the higher-ranked of the stored record and the batch's winner."""
-    others = [c for c in winners.columns if c not in keys]
-    p = prev.select(*keys, *[F.col(c).alias(f"p_{c}") for c in others], F.lit(True).alias("_p"))
-    w = winners.select(*keys, *[F.col(c).alias(f"w_{c}") for c in others], F.lit(True).alias("_w"))
-    j = p.join(w, list(keys), "full")
-    take_w = F.col("_p").isNull() | (F.col("_w").isNotNull() & (_rank("w_") > _rank("p_")))
-    return j.select(*keys, *[F.when(take_w, F.col(f"w_{c}")).otherwise(F.col(f"p_{c}")).alias(c)
-                             for c in others])
-
-
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str,
-                keys: Sequence[str]) -> None:
-    """Merge one micro-batch into the state and write it as version ``batch_id``."""
-    winners = top_per_key(batch, keys, rank_desc())
-    prev = read_state(spark, state_dir, batch.schema, keys, before=batch_id)
-    merged = winners if prev is None else merge_state(prev, winners, keys)
-    table = _state_table(spark, state_dir, batch.schema, keys)
-    insert_partitions(spark, merged.withColumn("version", F.lit(batch_id).cast("long")), table)
-
-
-def current_rows(spark: SparkSession, state_dir: str, schema: T.StructType,
-                 keys: Sequence[str]) -> DataFrame:
-    """The maintained table: live keys of the newest state version."""
-    state = read_state(spark, state_dir, schema, keys)
-    if state is None:
-        return spark.createDataFrame([], schema)
-    return state.where(F.col("__deleted") != F.lit("true"))
+def current_rows(spark: SparkSession, state_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The maintained table: keys whose winning record is no delete."""
+    return StateStore(spark, state_dir, schema, keys).read().where(F.col("__deleted") != F.lit("true"))
 
 
 def start_snapshot_stream(spark: SparkSession, landing_glob: str, schema: T.StructType,
                           keys: Sequence[str], state_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
-    """Start the stream; each micro-batch updates the state table once."""
+                          available_now: bool = True, merge_after: int = MERGE_AFTER) -> StreamingQuery:
+    """Start the stream; each micro-batch updates the state once."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changes = reader.parquet(landing_glob)
-
-    def _apply(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch.sparkSession, batch, batch_id, state_dir, keys)
-
-    writer = changes.writeStream.foreachBatch(_apply).option("checkpointLocation", checkpoint_dir)
+    store = StateStore(spark, state_dir, schema, keys, merge_after)
+    writer = reader.parquet(landing_glob).writeStream.foreachBatch(store.add).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
