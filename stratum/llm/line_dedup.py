@@ -28,7 +28,7 @@ def line_keys(text: Column) -> Column:
 
     def key(line: Column) -> Column:
         bare = F.btrim(line, F.lit(BLANKS))
-        return F.when(bare != "", F.struct(F.xxhash64(bare).alias("a"), F.xxhash64(bare, F.lit(1)).alias("b")))
+        return F.when(bare != "", F.struct(F.xxhash64(bare).alias("a"), F.xxhash64(F.lit(1), bare).alias("b")))
 
     return F.transform(F.split(folded, "\n", -1), key)
 

@@ -27,10 +27,13 @@ WINDOW = 20
 # key of 20 characters in 200 stays below. Letters alone need more than most long words and joined names have.
 BITS = {"^(?:[0-9a-f]+|[0-9A-F]+)$": 3.0, "^(?:[a-z]+|[A-Z]+)$": 3.85, "^[A-Za-z]+$": 4.0,
         "^(?:[^A-Z]+|[^a-z]+)$": 3.3, "": 3.55}
-# Candidates that are explained: UUIDs, paths and words joined by marks, runs of digits, placeholders, alphabets.
-ALLOWED = (r"^(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_=+/-]+|(?:[A-Za-z]*[_=+/-]+)+[A-Za-z]*"
-           r"|(?:[A-Za-z]+[0-9]{0,4}[_=+/-]+)+[A-Za-z]*[0-9]{0,4})$"
+# Candidates that are explained: UUIDs, runs of digits, words joined by marks, placeholders, alphabets. All are single runs of
+# characters, so the longest text costs no stack.
+ALLOWED = (r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9_=+/-]+$|^[A-Za-z]*[_=+/-][A-Za-z_=+/-]*$"
            r"|(?i:example|placeholder|changeme|xxxx|0123456789|abcdefgh)")
+# Paths and names whose words may end in up to four digits: how they begin, and what they never hold.
+NUMBERED = r"^[A-Za-z]+[0-9]{0,4}[_=+/-]"
+NOT_NUMBERED = r"[0-9][A-Za-z]|[0-9]{5}|[_=+/-][0-9]+[^0-9]"
 
 SPAN = "struct<kind:string,start:long,end:long,match:string>"
 
@@ -87,9 +90,14 @@ def window_entropy(word: Column, window: int = WINDOW) -> Column:
     return F.log2(F.lit(float(window))) - least / window
 
 
+def is_explained(word: Column) -> Column:
+    """Whether a candidate is on the allow-list."""
+    return word.rlike(ALLOWED) | (word.rlike(NUMBERED) & ~word.rlike(NOT_NUMBERED))
+
+
 def random_strings(text: Column) -> Column:
     """Candidates that look random and aren't on the allow-list, as spans of kind ``random``."""
-    candidates = F.filter(spans(text, CANDIDATE, "random"), lambda s: ~s["match"].rlike(ALLOWED))
+    candidates = F.filter(spans(text, CANDIDATE, "random"), lambda s: ~is_explained(s["match"]))
 
     def least(word: Column) -> Column:
         return F.coalesce(*[F.when(word.rlike(form), F.lit(bits)) for form, bits in BITS.items()])
