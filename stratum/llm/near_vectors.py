@@ -3,9 +3,10 @@
 Unit vectors are cut in half and each half has its own small codebook; a pair of
 codewords is a cell of the product grid. A vector visits the cells in order of
 how far it would have to move to get there, which the planes between codewords
-tell for each half. It stops when that exceeds the largest distance of a link,
-so what it has visited holds all its links. These are then checked in double
-precision.
+tell for each half. It stops where a linked vector is found with less than the
+probability that the target recall leaves over: of the whole distance between two
+linked vectors only a part, by the number of dimensions, leads towards any one
+cell. What it has met is then checked in double precision.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ from stratum.llm.texts import map_batches
 from stratum.session import job_dir
 
 MIN_COSINE = 0.98
-# Vectors that the codebooks are fitted to at most.
-MAX_FITTED = 20_000
+# Least share of links that the visited cells hold, if what parts linked vectors has no preferred direction.
+TARGET_RECALL = 0.9995
+# Vectors that the codebooks are fitted to, about; they are chosen by hash.
+FITTED = 10_000
+# Vectors whose visits a task holds at a time.
+VISITORS = 250
 # Vectors of a cell, and visitors to it, that are compared at a time.
 BLOCK = 1_000
 
@@ -65,13 +70,25 @@ def visits(vector_moves: tuple[np.ndarray, np.ndarray], reach: float) -> list[tu
     return [(a, b) for _, a, b in sorted(found)]
 
 
-def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, max_fitted: int = MAX_FITTED) -> DataFrame:
+def reach_of(min_cosine: float, width: int, recall: float) -> float:
+    """Squared distance towards a cell beyond which at most ``1 - recall`` of linked vectors of ``width`` entries lie.
+
+    Towards two cells of the halves at once, a random direction's share of the
+    squared distance is distributed like the sum of two squared normal values.
+    """
+    share = 1.0 if recall >= 1 else min(-2 * np.log(1 - recall) / width, 1.0)
+    return (2 - 2 * min_cosine) * share + 1e-9
+
+
+def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, fitted: int = FITTED,
+                   recall: float = TARGET_RECALL) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``min_cosine``.
 
     ``vectors`` has ``vec_id, embedding, label``. Gives for every row ``vec_id,
     n_links`` (other rows linked directly), ``component_id`` (the smallest
-    ``vec_id`` reachable) and ``kept``. The codebooks are fitted to at most
-    ``max_fitted`` vectors chosen by hash; the index holds every vector.
+    ``vec_id`` reachable) and ``kept``. The codebooks are fitted to about
+    ``fitted`` vectors chosen by hash; the index holds every vector. With a
+    ``recall`` of 1 all cells are visited in which a link may lie at all.
 
     Vectors that are null, zero, or hold null, NaN or infinite components, and
     rows with a null label or ``vec_id``, link with nothing. Equal vectors are
@@ -93,29 +110,34 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, max_fitte
     distinct = spark.read.parquet(f"{folder}/distinct")
 
     # Codebooks for the most common length; other lengths fall into cells by the same rule, cut or filled with zeros.
-    sample = [r.vector for r in distinct.orderBy(F.xxhash64("mark")).limit(max_fitted).select("vector").toLocalIterator()]
+    total = distinct.count()
+    chosen = F.pmod(F.xxhash64("mark"), F.lit(2**40)) < int(2**40 * min(fitted / max(total, 1), 1))
+    sample = [r.vector for r in distinct.where(chosen).select("vector").toLocalIterator()]
     width = max((len(v) for v in sample), default=2)
-    half, reach = max(width // 2, 1), 2 - 2 * min_cosine + 1e-9
+    half, reach = max(width // 2, 1), reach_of(min_cosine, width, recall)
     unit = np.array([np.pad(np.array(v) / np.abs(v).max(), (0, width - len(v))) for v in sample]).reshape(-1, width)
     unit /= np.maximum(np.linalg.norm(unit, axis=1), 1e-300)[:, None]
-    words = int(np.ceil(max(distinct.count(), 1) ** 0.25)) + 1  # so cells grow like the root of the number of vectors
+    words = int(np.ceil(max(total, 1) ** 0.25)) + 1  # so cells grow like the root of the number of vectors
     books = (fit_codebook(unit[:, :half], words), fit_codebook(unit[:, half:], words)) if len(unit) else None
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for vec_id, copies, label, vector in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                v = np.array(vector) / np.abs(vector).max()
-                v /= np.linalg.norm(v)
-                padded = np.pad(v, (0, max(width - len(v), 0)))[None, :width]
-                (a, to_a), (b, to_b) = moves(padded[:, :half], books[0]), moves(padded[:, half:], books[1])
-                for cell in visits((to_a[0], to_b[0]), reach):
-                    home = cell == (int(a[0]), int(b[0]))
-                    rows.append((f"{label}/{len(v)}/{cell[0]}/{cell[1]}", vec_id, copies, home, v.tobytes()))
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            types = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                  ["cell", "id", "copies", "home", "unit"])
+            for first in range(0, batch.num_rows, VISITORS):
+                yield visit_some(*(c.to_pylist() for c in batch.slice(first, VISITORS).columns))
+
+    def visit_some(ids: list, copies: list, labels: list, vectors: list) -> pa.RecordBatch:
+        units = [np.array(v) / np.abs(v).max() for v in vectors]
+        units = [v / np.linalg.norm(v) for v in units]
+        padded = np.array([np.pad(v[:width], (0, max(width - len(v), 0))) for v in units])
+        (home_a, to_a), (home_b, to_b) = moves(padded[:, :half], books[0]), moves(padded[:, half:], books[1])
+        rows = []
+        for k, v in enumerate(units):
+            packed, home = v.tobytes(), (int(home_a[k]), int(home_b[k]))
+            rows += [(f"{labels[k]}/{len(v)}/{a}/{b}", ids[k], copies[k], (a, b) == home, packed)
+                     for a, b in visits((to_a[k], to_b[k]), reach)]
+        types = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                               ["cell", "id", "copies", "home", "unit"])
 
     visitors = map_batches(distinct, ["id", "copies", "label", "vector"], visit,
                            "cell string, id long, copies long, home boolean, unit binary")
