@@ -29,11 +29,15 @@ from stratum.session import job_dir
 
 TOKENS = 32
 TREES = 12
-# Sets that a node may hold to be compared exhaustively.
+# Sets that a node may hold to be compared exhaustively, and those on one line of a larger one whose sets are alike. What a
+# task holds for a line grows with its square, to about 150 MB beside the sets; fewer sets make more lines, on each of which
+# a text is read again.
 NODE_SETS = 500
+LINE_SETS = 4_000
 LEVELS = 8
-# Columns of the membership matrix that are multiplied at a time.
+# Columns of the membership matrix that are multiplied at a time, and rows whose links are worked out at a time.
 _COLUMNS = 4096
+_ROWS = 256
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -89,11 +93,14 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         member = np.zeros((n, min(_COLUMNS, int(shared.sum()) - first)), np.float32)
         member[owner[a:b], column[a:b] - first] = 1
         common += member @ member.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    np.fill_diagonal(linked, True)
+    parts = [slice(i, i + _ROWS) for i in range(0, n, _ROWS)]
+    linked = np.eye(n, dtype=bool)
+    for rows in parts:
+        linked[rows] |= 100 * common[rows] >= percent * (sizes[rows, None] + sizes[None, :] - common[rows])
+    del common
     label = np.arange(n)
     while True:
-        least = np.where(linked, label[None, :], n).min(1)
+        least = np.concatenate([np.where(linked[rows], label[None, :], n).min(1) for rows in parts])
         least = least[least]
         if (least == label).all():
             return label
@@ -147,8 +154,9 @@ def candidate_groups(sets: DataFrame, folder: str, trees: int = TREES, similarit
         rows = spark.read.schema("id long, node long, above long").parquet(f"{folder}/level-{level}")
         sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("above").alias("above")).where("n > 1")
         alike = F.lit(level == LEVELS) | F.coalesce(F.col("n") >= similarity * F.col("above"), F.lit(False))
-        # The side of a node's plane: 1 for small nodes, none for those that branch on. A line holds about NODE_SETS sets.
-        side = F.when(F.col("n") <= NODE_SETS, 1).when(alike, prime_from(F.ceil(F.col("n") / NODE_SETS))).cast("long")
+        # The side of a node's plane: 1 if its sets fit on one line, none for nodes that branch on.
+        plane = F.when(F.col("n") > LINE_SETS, prime_from(F.ceil(F.col("n") / LINE_SETS))).otherwise(1)
+        side = F.when(F.col("n") <= NODE_SETS, 1).when(alike, plane).cast("long")
         nodes = rows.select("id", "node").join(sizes.select("node", "n", side.alias("side")), "node")
         nodes.write.parquet(f"{folder}/nodes-{level}")
         nodes = spark.read.schema("node long, id long, n long, side long").parquet(f"{folder}/nodes-{level}")
