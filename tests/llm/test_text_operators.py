@@ -159,7 +159,6 @@ def test_near_texts_equal_comparing_all_pairs(docs, none, rows):
 
 def test_large_nodes_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_texts, "NODE_SETS", 4)
-    monkeypatch.setattr(near_texts, "LINE_SETS", 4)
     monkeypatch.setattr(near_texts, "LEVELS", 2)
     words = [f"w{k}" for k in range(200)]
     copies = [(i, " ".join([*words[:i * 3], f"new{i}", *words[i * 3 + 1:]])) for i in range(30)]
@@ -169,7 +168,6 @@ def test_large_nodes_are_compared_in_blocks(spark, monkeypatch):
 
 def test_every_pair_of_a_crowded_node_shares_a_group(spark, monkeypatch):
     monkeypatch.setattr(near_texts, "NODE_SETS", 8)
-    monkeypatch.setattr(near_texts, "LINE_SETS", 8)
     sets = spark.range(60).withColumn("tokens", F.array_repeat(F.lit(5).cast("long"), near_texts.TOKENS))
     groups = collections.defaultdict(set)
     for r in near_texts.candidate_groups(sets, job_dir(spark, "crowded"), trees=1).collect():
