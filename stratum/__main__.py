@@ -13,7 +13,7 @@ import importlib
 
 MODULES = ["passengers", "rides", "loans", "risk", "topups", "client_logs", "maintenance", "drivers", "supply",
            "warehouse", "order_archive", "app_funnel",
-           "passenger_store", "passenger_periods"]
+           "passenger_store", "passenger_periods", "driver_report", "revenue_revisions", "roll_rates"]
 
 
 def find_job(name: str):

@@ -20,7 +20,7 @@ from stratum.plans import loans as L
 from stratum.session import job_dir, use_utc
 from stratum.sources.extract import in_key_ranges, ingest_full
 from stratum.sources.sinks import (insert_partitions, overwrite_partitions, partition_counts,
-                                   read_partitioned, write_success_markers)
+                                   read_partitioned, stored_once, write_success_markers)
 from stratum.sources.tables import SCHEMAS, read_table
 
 LOAN_COLS = [f.name for f in SCHEMAS["loan_orders"].fields]
@@ -83,6 +83,7 @@ def promote(spark: SparkSession, source: DataFrame, table: str, location: str, d
     """
     body = source.drop("dt", "country_code")
     create_detail_table(spark, table, body.schema, location)
+    body = stored_once(body, "promotion")
     require_unique(body, key, table)
     out = body.withColumns({"country_code": F.lit(country), "dt": F.lit(dt)})
     insert_partitions(spark, out, table)

@@ -26,6 +26,8 @@ DONE = (4, 5)
 TEST_CITY = 999001
 TEST_DRIVER = 1
 TEST_PRODUCT = 99
+# Values of test rows that revenue leaves out.
+REVENUE_TESTS = {"city_id": [TEST_CITY, 99901], "product_id": [TEST_PRODUCT]}
 CUBE_KEYS = ["country_code", "city_id", "product_id", "driver_serv_type"]
 CUBE_COLUMNS = ["dt", *CUBE_KEYS, "new_users", "act_users", "ord_users", "finished_users",
                 "first_finished_users", "old_finished_users", "new_user_ord_cnt",
@@ -274,17 +276,21 @@ def user_activity_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- revenue, take, rewards ------------------------------------------------------------
 
-def online_revenue(orders: DataFrame) -> DataFrame:
-    """Online-paid revenue of finished rides by day, country, city and product."""
-    scoped = exclude_test_rows(orders, {"city_id": [TEST_CITY, 99901], "product_id": [TEST_PRODUCT]})
-    rows = latest_order_rows(scoped)
+def online_amount() -> Column:
+    """What an order brings in online: its price with tip, surcharge and insurance, 0 unless finished and paid online."""
     paid = ((F.col("is_finished_pay") == 1) & (F.col("is_succ_pay") == 1) &
             ~F.col("pay_mode").isin(0, 1) & (F.col("status") == 5) &
             F.col("product_id").isin(1, 2, 3, 4))
     amount = sum(F.coalesce(F.col(c).cast("double"), F.lit(0.0))
                  for c in ("price", "tip", "surcharge", "pax_insurance_price"))
+    return F.when(paid, amount).otherwise(F.lit(0.0))
+
+
+def online_revenue(orders: DataFrame) -> DataFrame:
+    """Online-paid revenue of finished rides by day, country, city and product."""
+    rows = latest_order_rows(exclude_test_rows(orders, REVENUE_TESTS))
     return rows.groupBy("dt", "country_code", "city_id", "product_id").agg(
-        money_sum(F.when(paid, amount).otherwise(F.lit(0.0))).alias("online_pay_amount"))
+        money_sum(online_amount()).alias("online_pay_amount"))
 
 
 def online_revenue_job(spark: SparkSession, root: str) -> DataFrame:

@@ -76,7 +76,7 @@ def city_supply_demand_job(spark: SparkSession, root: str, first_day: str = FIRS
 
 
 # Reference SQL (DuckDB, raw tables as views under their names).
-_DUTY = """
+DUTY_SQL = """
 standing AS (
   SELECT *, lead(__ts_ms) OVER (PARTITION BY id ORDER BY __ts_ms) AS next_ts FROM (
     SELECT *, row_number() OVER (PARTITION BY id, __ts_ms ORDER BY __file DESC, CAST(__pos AS DECIMAL(38,0)) DESC) AS rn
@@ -88,7 +88,7 @@ duty AS (SELECT id, city_id, __ts_ms AS a, coalesce(next_ts, 9000000000000) AS b
 CITY_SUPPLY_DEMAND_SQL = f"""
 WITH hours AS (SELECT epoch_ms(h) - 3600000 AS h0, strftime(h, '%Y-%m-%d %H:%M:%S') AS hour_start
                FROM generate_series(TIMESTAMP '{FIRST_DAY}', TIMESTAMP '{LAST_DAY} 23:00:00', INTERVAL 1 HOUR) g(h)),
-{_DUTY},
+{DUTY_SQL},
 supply AS (
   SELECT d.city_id, h.hour_start, count(DISTINCT d.id) AS online_drivers,
          sum(least(d.b, h.h0 + 3600000) - greatest(d.a, h.h0)) / 3600000 AS online_hours

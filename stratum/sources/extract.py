@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.operators.quality import require_unique
-from stratum.sources.sinks import overwrite_partitions
+from stratum.sources.sinks import overwrite_partitions, stored_once
 
 
 def read_jdbc_ranges(spark: SparkSession, url: str, table: str, key: str, num_ranges: int,
@@ -55,6 +55,7 @@ def ingest_full(source: DataFrame, key: Sequence[str], path: str, dt: str,
     Nothing is written when a key column is NULL or repeats; the raised
     error reports how many rows offend. A rerun replaces the partition.
     """
+    source = stored_once(source, "extract")
     require_unique(source, key, "extract")
     parts = dict(extra_partitions or {})
     out = source.drop("dt", *parts).withColumns({**{k: F.lit(v) for k, v in parts.items()},

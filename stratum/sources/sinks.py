@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratum.session import job_dir
+
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
                          fmt: str = "parquet", compression: str = "snappy",
@@ -36,6 +38,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
      .save(path))
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared folder, so that a check and a later write see the same rows of a live source."""
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], scope: Column) -> None:
     """Write ``df`` as all that the table under ``path`` holds in ``scope``, a condition on partition columns.
 
