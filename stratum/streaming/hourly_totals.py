@@ -21,17 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 from stratum.operators.changelog import top_per_key
 from stratum.sources.sinks import overwrite_partitions
 from stratum.sources.tables import SCHEMAS
+from stratum.streaming.lasting_state import start_updates
 
 CHANGE_ID = ["id", "__table", "__file", "__pos"]
 TOTALS = ["window_start", "changes", "success_changes", "success_amount"]
 SETTLE_HOURS = 30
 _STORED = ("window_start timestamp, changes long, success_changes long, success_amount long, newest timestamp, "
            "given boolean, batch long")
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 def _success() -> Column:
@@ -78,32 +74,14 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
 def start_hourly_totals_stream(spark: SparkSession, landing_glob: str, totals_dir: str, checkpoint_dir: str,
                                settle_hours: int = SETTLE_HOURS, max_files_per_trigger: int | None = None,
                                available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
-    """Start or resume the stream from landed change files to the table in ``totals_dir``.
-
-    ``state_partitions`` sets the number of state-store partitions when the query
-    is first started (Spark keeps it in the checkpoint afterwards); by default it
-    is the session's ``spark.sql.shuffle.partitions``.
-    """
+    """Start or resume the stream from landed change files to the table in ``totals_dir``."""
     reader = spark.readStream.schema(SCHEMAS["payment_changes"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # No watermark: it would end the memory of ids and drop late records.
     totals = hourly_totals(reader.parquet(landing_glob).dropDuplicates(CHANGE_ID))
-    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda changed, batch: _add_batch(changed, batch, totals_dir, settle_hours)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    settings = STATE_SETTINGS | ({"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})
-    prior = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        return writer.start()
-    finally:
-        for name, value in prior.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return start_updates(totals, lambda changed, batch: _add_batch(changed, batch, totals_dir, settle_hours), checkpoint_dir,
+                         available_now, state_partitions)
 
 
 def read_hourly_totals(spark: SparkSession, totals_dir: str, input_ended: bool = False) -> DataFrame:
