@@ -245,13 +245,23 @@ def test_personal_data_patterns_and_tagger(spark, docs, none, rows):
     tagger = char_tagger.train(*personal_data.training_windows(lines, 3_000), tags=5)
     x, y = personal_data.training_windows(lines, 300, seed=11)
     assert (tagger.decode(tagger.run(np.ascontiguousarray(x.T))[0]).T == y).mean() > 0.97
-    long = lines[0] * 40 + " 1234 5678 9012 3456 " + lines[1] * 40  # fails the check digit, so only the tagger sees it
-    spans = personal_data.tagged_spans(long, personal_data.tag_texts(tagger, [long])[0], [])
-    assert [(k, long[a:b]) for k, a, b in spans] == [("card", "1234 5678 9012 3456")]
+    # No pattern knows strokes in a card number. The second number fails its check digit.
+    long = lines[0] * 40 + " 4111/1111/1111/1111 " + lines[1] * 40 + " 1234/5678/9012/3456 " + lines[0]
+    spans = personal_data.tagged_spans(long, personal_data.tag_texts(tagger, [long])[0], personal_data.pattern_spans(long))
+    assert [(k, long[a:b]) for k, a, b in spans] == [("card", "4111/1111/1111/1111")]
     assert personal_data.find_personal_data(docs, tagger).count() == len(rows)
     assert personal_data.find_personal_data(none, tagger).count() == 0
 
 
+def test_sampled_lines_come_from_whole_texts_and_stay_few(spark):
+    text = lambda i: "\n".join(f"line {k} of document {i}, written for this test" for k in range(300))
+    few = spark.createDataFrame([(i, text(i)) for i in range(30)] + [(99, None), (None, "short")], "doc_id long, text string")
+    lines = personal_data.sampled_lines(few, sampled=100)
+    assert len(lines) == 150 and max(int(x.split()[1]) for x in lines) > 200
+    many = spark.range(5_000).select(F.col("id").alias("doc_id"), F.lit(text(0)).alias("text"))
+    assert 200 < len(personal_data.sampled_lines(many, sampled=100)) < 900
+
+
 def test_tagger_gradient_matches_differences():
     rng = np.random.default_rng(0)
     x, y = rng.integers(0, 98, (6, 4)), rng.integers(0, 5, (6, 4))
