@@ -5,16 +5,23 @@ several hash functions over the set. Two sets share a token with a probability
 equal to their similarity. In each of several independent trees a set goes down
 the branches named by chosen tokens. Nodes of few sets are compared exhaustively
 on the full sets; larger ones branch on, each set taking a little more than one
-branch on average, so that similar sets keep meeting. A large node that keeps most
-of the sets of the node above holds sets alike, which more branches wouldn't part;
-its sets are laid out on a finite plane and compared line by line, which misses
-nothing, as any two places share a line. So is one that is still large at the last level.
+branch on average, so that similar sets keep meeting.
+
+A large node that keeps most of the sets of the node above holds sets alike, which
+more branches wouldn't part. The sets of all such nodes, and of those still large
+at the last level, meet by their rarest shingles instead: in an order from rare to
+common, two similar sets share one of their first few. Sets that share a rare one are
+compared exhaustively. Where very many share one, they are variants of the same
+text: all are compared with the one nearest to what they have in common, and only
+those that aren't connected with it are compared with the others. This misses nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +41,8 @@ NODE_SETS = 500
 LEVELS = 8
 # Columns of the membership matrix that are multiplied at a time.
 _COLUMNS = 4096
+# Counters, as a power of two, that tell rare shingles from common ones.
+COUNTER_BITS = 18
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -116,18 +125,8 @@ def mark_sets(docs: DataFrame, width: int) -> DataFrame:
     return map_batches(docs, ["doc_id", "text"], mark, "doc_id long, n_shingles long, mark binary, tokens array<long>")
 
 
-def prime_from(n: Column) -> Column:
-    """The smallest prime of at least ``n``, a long of 2 or more; there always is one up to twice ``n``."""
-
-    def is_prime(p: Column) -> Column:
-        divisors = F.sequence(F.lit(2).cast("long"), F.greatest(F.lit(2).cast("long"), F.floor(F.sqrt(p))))
-        return F.forall(divisors, lambda d: (p % d != 0) | (p == d))
-
-    return F.element_at(F.filter(F.sequence(n, 2 * n), is_prime), 1)
-
-
-def candidate_groups(sets: DataFrame, folder: str, trees: int = TREES, similarity: float = 0.8) -> DataFrame:
-    """Groups of sets to compare: rows ``group, id``; a group has a bounded size and none comes twice.
+def candidate_groups(sets: DataFrame, folder: str, trees: int = TREES, similarity: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Small nodes, whose sets are to be compared, as rows ``node, id``, and each ``id`` of the crowded nodes once.
 
     ``sets`` has one row ``id, tokens`` per distinct set.
     """
@@ -141,26 +140,18 @@ def candidate_groups(sets: DataFrame, folder: str, trees: int = TREES, similarit
     rows = sets.withColumn("tree", tree).select(
         "id", F.xxhash64("tree", token(2 * F.col("tree")), token(2 * F.col("tree") + 1)).alias("node"),
         F.lit(None).cast("long").alias("above"))
-    groups = None
+    levels = []
     for level in range(1, LEVELS + 1):
         rows.write.parquet(f"{folder}/level-{level}")
         rows = spark.read.schema("id long, node long, above long").parquet(f"{folder}/level-{level}")
         sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("above").alias("above")).where("n > 1")
         alike = F.lit(level == LEVELS) | F.coalesce(F.col("n") >= similarity * F.col("above"), F.lit(False))
-        # The side of a node's plane: 1 for small nodes, none for those that branch on. A line holds about NODE_SETS sets.
-        side = F.when(F.col("n") <= NODE_SETS, 1).when(alike, prime_from(F.ceil(F.col("n") / NODE_SETS))).cast("long")
-        nodes = rows.select("id", "node").join(sizes.select("node", "n", side.alias("side")), "node")
+        kind = F.when(F.col("n") <= NODE_SETS, "small").when(alike, "crowded").otherwise("large")
+        nodes = rows.select("id", "node").join(sizes.select("node", "n", kind.alias("kind")), "node")
         nodes.write.parquet(f"{folder}/nodes-{level}")
-        nodes = spark.read.schema("node long, id long, n long, side long").parquet(f"{folder}/nodes-{level}")
-        # Each set is at a place (x, y), through which goes one line of every slope and an upright one.
-        slopes = F.sequence(F.lit(0).cast("long"), F.when(F.col("side") > 1, F.col("side")).otherwise(0))
-        places = nodes.where("side is not null").select(
-            "id", "node", "side", F.pmod(F.xxhash64("id", "node"), "side").alias("x"),
-            F.pmod(F.xxhash64("node", "id"), "side").alias("y"), F.explode(slopes).alias("slope"))
-        line = F.when(F.col("slope") < F.col("side"), F.pmod(F.col("y") - F.col("slope") * F.col("x"), "side")).otherwise(F.col("x"))
-        compared = places.select("id", F.xxhash64("node", "slope", line).alias("node"))
-        groups = compared if groups is None else groups.unionByName(compared)
-        large = nodes.where("side is null")
+        nodes = spark.read.schema("node long, id long, n long, kind string").parquet(f"{folder}/nodes-{level}")
+        levels.append(nodes)
+        large = nodes.where("kind = 'large'")
         if large.isEmpty():
             break
         # One branch for all, and a second one at so many nodes that similar sets keep meeting.
@@ -168,15 +159,116 @@ def candidate_groups(sets: DataFrame, folder: str, trees: int = TREES, similarit
         picks = F.when(extra, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
         rows = large.join(sets, "id").withColumn("pick", F.explode(picks)).select(
             "id", F.xxhash64("node", "pick", token(F.xxhash64("node", "pick"))).alias("node"), F.col("n").alias("above"))
-    return groups.groupBy("node").agg(F.array_sort(F.collect_set("id")).alias("members")).where(
+    nodes = reduce(DataFrame.unionByName, levels)
+    return nodes.where("kind = 'small'").select("node", "id"), nodes.where("kind = 'crowded'").select("id").distinct()
+
+
+def distinct_groups(nodes: DataFrame) -> DataFrame:
+    """Rows ``group, id`` of the nodes (rows ``node, id``) with two sets or more; of nodes with the same sets one stays."""
+    return nodes.groupBy("node").agg(F.array_sort(F.collect_set("id")).alias("members")).where(
         F.size("members") > 1).select("members").distinct().select(
             F.xxhash64("members").alias("group"), F.explode("members").alias("id"))
 
 
+def rarest_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rarest shingles of each set, as many as two similar sets need to share one of them.
+
+    ``texts`` has rows ``id, text``. Gives ``shingle, id, size`` (of the set),
+    ``rest`` (its shingles from this one on, in the order from rare to common) and
+    ``common`` (how frequent its shingles are on average). The order goes by
+    counters that shingles share by hash, so their number doesn't grow with the
+    texts; any order that is the same for all sets is right. Shingles that no other set holds are left out.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for _, part in slices(batches):
+            shingles = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(part, width)])
+            total += np.bincount((shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    counts = map_batches(texts, ["id", "text"], count, "counter long, n long")
+    counted = counts.groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(1 << COUNTER_BITS, np.int64)
+    frequency[counted["counter"]] = counted["n"]
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (ids,), part in slices(batches):
+            columns = [[np.zeros(0, np.int64)] for _ in range(4)] + [[np.zeros(0)]]
+            for i, s in zip(ids, shingle_sets(part, width), strict=True):
+                if not len(s):
+                    continue
+                n = frequency[(s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
+                first = np.lexsort((s, n))[:len(s) - (percent * len(s) + 99) // 100 + 1]
+                place = np.flatnonzero(n[first] > 1)
+                own = (s[first[place]].view(np.int64), np.full(len(place), i), np.full(len(place), len(s)),
+                       len(s) - place, np.full(len(place), n.mean()))
+                for column, values in zip(columns, own, strict=True):
+                    column.append(values)
+            yield pa.record_batch([pa.array(np.concatenate(c)) for c in columns], ["shingle", "id", "size", "rest", "common"])
+
+    return map_batches(texts, ["id", "text"], rarest, "shingle long, id long, size long, rest long, common double")
+
+
+def sharing_sets(rarest: DataFrame) -> DataFrame:
+    """``rarest`` with ``n``, the number of sets that share the shingle, and ``centre``, the one of them most like the others."""
+    centre = F.min(F.struct(-F.col("common"), F.col("id").alias("centre")))["centre"]
+    shared = rarest.groupBy("shingle").agg(F.count("*").alias("n"), centre.alias("centre")).where("n > 1")
+    return rarest.drop("common").join(shared, "shingle")
+
+
+def first_nodes(sharing: DataFrame) -> DataFrame:
+    """Nodes of the sets that share a rare shingle, and of those that share a frequent one with its centre."""
+    few = sharing.where(F.col("n") <= NODE_SETS).select(F.col("shingle").alias("node"), "id")
+    around = sharing.where(F.col("n") > NODE_SETS).select("centre", "id").where("id != centre").distinct()
+    stacks = around.groupBy("centre").agg(F.ceil(F.count("*") / NODE_SETS).alias("stacks"))
+    members = join_small(around, stacks, "centre", "inner").select("centre", F.pmod(F.xxhash64("id"), "stacks").alias("stack"), "id")
+    centres = stacks.select("centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("stacks") - 1)).alias("stack"),
+                            F.col("centre").alias("id"))
+    return few.unionByName(members.unionByName(centres).select(F.xxhash64("centre", "stack").alias("node"), "id"))
+
+
+def remaining_nodes(sharing: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+    """Nodes that compare the sets not connected with their centre with all others that share the frequent shingle.
+
+    ``component`` has rows ``id, component`` of what is connected so far. If the
+    shingle is the first that two similar sets share, their sizes must suit what
+    comes after it; sets meet by bands of such sizes.
+    """
+    frequent = sharing.where(F.col("n") > NODE_SETS)
+    of_centre = frequent.select("centre").distinct().join(
+        component.select(F.col("id").alias("centre"), F.col("component").alias("main")), "centre")
+    apart = join_small(frequent.join(component, "id", "left"), of_centre, "centre").where(
+        F.coalesce("component", "id") != F.coalesce("main", "centre"))
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(1.02))
+
+    least = F.ceil(percent * F.col("size") / 100)
+    most = F.floor(F.col("rest") * (100 + percent) / percent - F.col("size"))
+    seeking = apart.where(most >= least).select("shingle", "id", F.explode(F.sequence(band(least), band(most))).alias("band"))
+    sought = frequent.select("shingle", "id", band(F.col("size")).alias("band"))
+    keys, half = ["shingle", "band"], NODE_SETS // 2
+    blocks = seeking.groupBy(*keys).agg(F.ceil(F.count("*") / half).alias("rows")).join(
+        sought.groupBy(*keys).agg(F.ceil(F.count("*") / half).alias("columns")), keys)
+
+    def placed(sets: DataFrame, own: str, other: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        return join_small(sets, blocks, keys, "inner").select(*keys, "id", F.pmod(F.xxhash64("id"), own).alias(own), every.alias(other))
+
+    both = placed(seeking, "rows", "columns").unionByName(placed(sought, "columns", "rows"))
+    return both.select(F.xxhash64(*keys, "rows", "columns").alias("node"), "id")
+
+
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows ``id, text`` of the documents named in ``ids``."""
+    return join_small(docs.select(F.col("doc_id").alias("id"), "text"), ids, "id", "inner")
+
+
 def confirmed_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect what is similar within each group, from the full sets of its texts."""
-    texts = join_small(docs.select(F.col("doc_id").alias("id"), "text"), members.select("id").distinct(), "id", "inner")
-    together = members.join(texts, "id").select("group", "id", "text")
+    together = members.join(texts_of(docs, members.select("id").distinct()), "id").select("group", "id", "text")
     together = together.repartition("group").sortWithinPartitions("group", "id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,9 +314,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     named.groupBy("mark").agg(F.min(F.struct(F.col("doc_id").alias("id"), "tokens")).alias("s")).select(
         "mark", "s.*").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    candidate_groups(sets.select("id", "tokens"), folder, similarity=percent / 100).write.parquet(f"{folder}/groups")
-    links = confirmed_links(docs, spark.read.schema("group long, id long").parquet(f"{folder}/groups"), width, percent)
-    component = connected_components(links)
+    nodes, crowded = candidate_groups(sets.select("id", "tokens"), folder, similarity=percent / 100)
+    crowded.write.parquet(f"{folder}/crowded")
+    crowded = spark.read.schema("id long").parquet(f"{folder}/crowded")
+
+    def links_within(nodes: DataFrame, name: str) -> DataFrame:
+        distinct_groups(nodes).write.parquet(f"{folder}/groups-{name}")
+        groups = spark.read.schema("group long, id long").parquet(f"{folder}/groups-{name}")
+        confirmed_links(docs, groups, width, percent).write.parquet(f"{folder}/links-{name}")
+        return spark.read.schema("a long, b long").parquet(f"{folder}/links-{name}")
+
+    if crowded.isEmpty():
+        component = connected_components(links_within(nodes, "all"))
+    else:
+        rarest_shingles(texts_of(docs, crowded), width, percent).write.parquet(f"{folder}/rarest")
+        sharing_sets(spark.read.parquet(f"{folder}/rarest")).write.parquet(f"{folder}/sharing")
+        sharing = spark.read.parquet(f"{folder}/sharing")
+        first = links_within(nodes.unionByName(first_nodes(sharing)), "first")
+        component = connected_components(first)
+        rest = links_within(remaining_nodes(sharing, component, percent), "rest")
+        if not rest.isEmpty():
+            component = connected_components(first.unionByName(rest))
     of_set = sets.select("mark", "id").join(component, "id", "left").select(
         "mark", F.coalesce("component", "id").alias("component_id"))
     found = marks.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("mark")).alias("mark")).join(

@@ -18,7 +18,6 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from stratum.llm import (byte_bpe, char_tagger, license_scan, line_dedup, near_texts, near_vectors, packing, personal_data,
                          quality_rules, secret_scan, texts, toxicity)
-from stratum.session import job_dir
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -166,16 +165,32 @@ def test_large_nodes_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
-def test_every_pair_of_a_crowded_node_shares_a_group(spark, monkeypatch):
+def test_variants_of_one_text_are_linked_as_by_comparing_all_pairs(spark, monkeypatch):
+    """Made-up variants of two templates, some cut short, with few to many words replaced, in crowded nodes only."""
     monkeypatch.setattr(near_texts, "NODE_SETS", 8)
-    sets = spark.range(60).withColumn("tokens", F.array_repeat(F.lit(5).cast("long"), near_texts.TOKENS))
-    groups = collections.defaultdict(set)
-    for r in near_texts.candidate_groups(sets, job_dir(spark, "crowded"), trees=1).collect():
-        groups[r.group].add(r.id)
-    assert {(a, b) for g in groups.values() for a in g for b in g} == {(a, b) for a in range(60) for b in range(60)}
-    assert max(map(len, groups.values())) < 30
-    sides = spark.range(2, 60).select("id", near_texts.prime_from(F.col("id")).alias("side")).collect()
-    assert all(r.side == next(p for p in range(r.id, 99) if all(p % d for d in range(2, p))) for r in sides)
+    monkeypatch.setattr(near_texts, "LEVELS", 1)
+    rng = random.Random(3)
+    template = [f"w{k}" for k in range(90)]
+    second = [*template[:70], *(f"v{k}" for k in range(14))]
+    texts = []
+    for i in range(260):
+        words = list(rng.choice([template, template, second]))[rng.choice([0, 0, 0, 3, 8]):]
+        for k in rng.sample(range(len(words)), rng.choice([0, 1, 2, 3, 4, 6, 9])):
+            words[k] = f"new{rng.choice([i, i % 7])}"
+        texts.append(words)
+    sets = [set(zip(w, w[1:], w[2:], strict=False)) for w in texts]
+    component = list(range(len(sets)))
+    before = None
+    while before != component:
+        before = list(component)
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets[:a]):
+                if 100 * len(x & y) >= 85 * len(x | y):
+                    component[a] = component[b] = min(component[a], component[b])
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_texts.near_duplicates(rows, width=3, percent=85).collect()}
+    assert got == dict(enumerate(component))
+    assert 10 < len(set(component)) < 200
 
 
 def test_vectors_equal_comparing_all_pairs(spark):
