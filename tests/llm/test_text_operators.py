@@ -268,6 +268,14 @@ def test_personal_data_patterns_and_tagger(spark, docs, none, rows):
     assert personal_data.find_personal_data(none, tagger).count() == 0
 
 
+def test_very_long_numbers_and_texts_are_scanned():
+    # Made-up addresses: one with more leading zeros than int() reads, one too large.
+    text = f"{'0' * 5_000}1.0.0.1 and {'9' * 5_000}.0.0.1"
+    assert personal_data.pattern_spans(text) == [("ip", 0, 5_007)]
+    assert char_tagger.char_classes(text).nbytes == len(text)
+    assert char_tagger.char_classes("é" + text).nbytes == len(text) + 1
+
+
 def test_sampled_lines_come_from_whole_texts_and_stay_few(spark):
     text = lambda i: "\n".join(f"line {k} of document {i}, written for this test" for k in range(300))
     few = spark.createDataFrame([(i, text(i)) for i in range(30)] + [(99, None), (None, "short")], "doc_id long, text string")
