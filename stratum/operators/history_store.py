@@ -20,7 +20,7 @@ from stratum.operators.changelog import top_per_key
 from stratum.operators.history import DAY_MS
 from stratum.operators.sequence import next_in_sequence
 from stratum.session import job_dir
-from stratum.sources.sinks import read_partitioned, replace_partitions
+from stratum.sources.sinks import overwrite_partitions, read_partitioned
 
 OPEN = "open"
 _RECORD = ["__ts_ms", "__file", "__pos", "__deleted"]
@@ -63,7 +63,7 @@ def load_history(spark: SparkSession, records: DataFrame, path: str, keys: Seque
     reached = F.col("_next_ts").isNull() | (F.col("_next_ts") > F.col("_since"))
     read = stored.where(F.col("closed_on") >= _closed_on(F.lit(earliest)))
     before = F.struct(*payload, "__deleted", "_next_ts", "loaded_dt")
-    known = read.join(since, keys).where(reached).select(*keys, *payload, *_RECORD, before.alias("_before"))
+    known = read.join(since.hint("shuffle_hash"), keys).where(reached).select(*keys, *payload, *_RECORD, before.alias("_before"))
     both = known.unionByName(fresh.withColumn("_before", F.lit(None).cast(known.schema["_before"].dataType)))
     moment = Window.partitionBy(*keys, "__ts_ms")
     standing = top_per_key(
@@ -84,9 +84,11 @@ def load_history(spark: SparkSession, records: DataFrame, path: str, keys: Seque
     if not partitions:
         return
     scope = F.col("closed_on").isin(*partitions)
-    rest = stored.where(scope).join(since, keys, "left").where(F.col("_since").isNull() | ~reached).select(*stored.columns)
-    rest.unionByName(versions.where(scope).select(*stored.columns)).write.parquet(f"{folder}/table")
-    replace_partitions(spark.read.schema(stored.schema).parquet(f"{folder}/table"), path, ["closed_on"], scope)
+    rest = (stored.where(scope).join(since.hint("shuffle_hash"), keys, "left")
+            .where(F.col("_since").isNull() | ~reached).select(*stored.columns))
+    # The old files are read while the new ones are written, and replaced once these are complete. No partition is left
+    # without rows: a record's time stays in the table, and with it the version that ends there.
+    overwrite_partitions(rest.unionByName(versions.where(scope).select(*stored.columns)), path, ["closed_on"], rebalance=False)
 
 
 def read_history(spark: SparkSession, path: str, at: str | None = None) -> DataFrame:

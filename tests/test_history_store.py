@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
 from stratum.operators.history import build_history
 from stratum.operators.history_store import load_history, read_history
+from stratum.session import shared_dir
 
 SCHEMA = "id long, v string, __ts_ms long, __file string, __pos string, __deleted string"
 DAY = 86_400_000
@@ -45,3 +47,15 @@ def test_late_records_split_shorten_and_remove_versions(spark):
     assert before == {f: os.path.getmtime(os.path.join(closed, f)) for f in os.listdir(closed)}
     assert read_history(spark, path, "1970-01-03 18:00:00").select("id").collect() == [(2,)]
     assert {(r.id, r.v) for r in read_history(spark, path, "1970-01-03 06:00:00").collect()} == {(1, "b"), (2, "x")}
+
+
+def test_a_load_copies_no_rows_of_other_keys_beside_the_table(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="stratum-history-"), "t")
+    rows = lambda ids, day: spark.createDataFrame([(i, "v", int(day * DAY) + i, "f", str(i), "false") for i in ids], SCHEMA)
+    load_history(spark, rows(range(200), 1), path, ["id"], ["v"], "d1")
+    scratch = f"{shared_dir(spark)}/history-load/*".removeprefix("file:")
+    before = set(glob.glob(scratch))
+    load_history(spark, rows([7], 2), path, ["id"], ["v"], "d2")
+    parts = [p for folder in set(glob.glob(scratch)) - before for p in glob.glob(f"{folder}/*")]
+    assert parts and {r.id for p in parts for r in spark.read.parquet(p).select("id").distinct().collect()} == {7}
+    assert read_history(spark, path).count() == 201
